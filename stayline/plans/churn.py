@@ -1,0 +1,98 @@
+"""The modelling jobs: from a raw export to a saved model, and from a saved model to risks."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stayline.features.families import MODEL_FAMILIES, choose
+from stayline.features.layout import Layout
+from stayline.features.wide import feature_table
+from stayline.model.classifier import DEFAULT_TREES, Boosting, Classifier
+from stayline.model.experiments import walk_forward
+from stayline.model.inputs import Examples
+from stayline.operators.metrics import exact_auc
+from stayline.operators.ordering import ranked
+from stayline.operators.periods import in_periods, list_periods
+from stayline.plans.ingest import ingest_export
+from stayline.plans.training import TrainingTable
+from stayline.reports.retention import rate_series
+from stayline.schema import KEY
+from stayline.sources.csv_export import Export
+from stayline.sources.store import Table
+
+
+def _report(rows: DataFrame, path: str) -> DataFrame:
+    table = Table(rows.sparkSession, path, by_period=False)
+    table.write(rows)
+    return table.read()
+
+
+def training_table_from_export(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    families: Sequence[str] = MODEL_FAMILIES,
+) -> TrainingTable:
+    """Write the tables ``events``, ``quarantine`` and ``training`` from a folder of CSV files."""
+    training = TrainingTable(spark, f"{output_folder}/training", choose(families))
+    events = ingest_export(Export.from_folder(spark, input_folder), output_folder)
+    training.build(events.read(), events.notes["periods"])
+    return training
+
+
+def churn_model_from_export(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    families: Sequence[str] = MODEL_FAMILIES,
+    n_trees: int = DEFAULT_TREES,
+    **settings,
+) -> DataFrame:
+    """Train, evaluate and explain a model from a folder of CSV files; return validation scores.
+
+    Beside the training table, the output folder gets the ``model`` and the tables ``retention``,
+    ``learning_curve`` (whose best row is the tree count kept, with its AUC), ``importances`` and
+    ``validation_scores``. ``settings`` are further fields of ``Boosting``.
+    """
+    boosting = Boosting(n_trees, **settings)
+    training = training_table_from_export(spark, input_folder, output_folder, families)
+    cases = training.cases()
+    _report(rate_series(cases, training.periods), f"{output_folder}/retention")
+
+    train, validation = Examples.pack(cases).split()
+    model = Classifier.fit(train, boosting)
+    _report(model.keep_best_trees(validation), f"{output_folder}/learning_curve")
+    model.save(f"{output_folder}/model", training.layout)
+    _report(model.importances(), f"{output_folder}/importances")
+    return _report(model.score(validation), f"{output_folder}/validation_scores")
+
+
+def newest_examples(events: DataFrame, model: Classifier, layout: Layout) -> Examples:
+    """The accounts of the newest period, with exactly the inputs that the model was fitted on."""
+    newest = in_periods(events, list_periods(events)[-1:])
+    return Examples.pack(feature_table(newest, layout), model.inputs)
+
+
+def score_newest_period(events: DataFrame, model_path: str, scores: Table) -> DataFrame:
+    """Rank the newest period's accounts by a saved model's ``churn_risk``, and store the ranking."""
+    model, layout = Classifier.load(events.sparkSession, model_path)
+    examples = newest_examples(events, model, layout)
+    risks = model.score(examples).selectExpr(*KEY, "1 - score AS churn_risk")
+    periods = list_periods(examples.rows)
+    ranking = ranked(risks, [F.desc("churn_risk"), "account_id"], "risk_rank", ["period"])
+    scores.write(ranking, periods)
+    return scores.read(periods)
+
+
+def backtest(
+    events: DataFrame,
+    output_folder: str,
+    n_periods: int = 3,
+    families: Sequence[str] = MODEL_FAMILIES,
+    boosting: Boosting = Boosting(),
+) -> DataFrame:
+    """Write walk-forward ``scores`` and each test period's ``auc``; return the scores."""
+    scores = _report(walk_forward(events, n_periods, families, boosting), f"{output_folder}/scores")
+    _report(exact_auc(scores, ["period"]), f"{output_folder}/auc")
+    return scores
