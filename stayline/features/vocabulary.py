@@ -83,10 +83,10 @@ def name_columns(
         .selectExpr(*entry, "concat(prefix, value, suffix) AS base_name")
         .unionByName(reserved, allowMissingColumns=True)
         .selectExpr("*", "translate(base_name, '.`', '__') AS safe")
-        .selectExpr("*", "regexp_replace(lower(safe), '(__[0-9]+)++$', '') AS stem")
+        .selectExpr("*", r"regexp_replace(lower(safe), r'(__\d+)++\z', '') AS stem")
         .selectExpr(
             "*",
-            """max(try_cast(regexp_extract(safe, '__([0-9]{1,30})$') AS DECIMAL(30)))
+            r"""max(try_cast(regexp_extract(safe, r'__(\d{1,30})\z') AS DECIMAL(30)))
                OVER (PARTITION BY stem) AS last_ending""",
             """row_number() OVER (
                  PARTITION BY stem, lower(safe)

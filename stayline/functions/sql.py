@@ -15,7 +15,7 @@ def text(value: str | None) -> str:
 
 
 def identifier(name: str) -> str:
-    """A column reference, whatever characters the name holds."""
+    """A column name in a form that is safe whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
 
 

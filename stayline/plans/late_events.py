@@ -31,9 +31,8 @@ def merge_late_events(table: Table, late: DataFrame) -> list[int]:
     replaced = stored.join(late.select("seq"), "seq", "left_semi").selectExpr(
         "seq", "period AS old_period", "delivery AS old_delivery"
     )
-    changes = materialize(
-        newest.join(replaced, "seq", "left").where("old_delivery IS NULL OR delivery > old_delivery")
-    )
+    is_newer = "old_delivery IS NULL OR delivery > old_delivery"
+    changes = materialize(newest.join(replaced, "seq", "left").where(is_newer))
     touched = list_periods(changes.selectExpr("explode(array(period, old_period)) period").dropna())
     if touched:
         kept = with_delivery(table.read(touched)).join(changes.select("seq"), "seq", "left_anti")

@@ -52,6 +52,14 @@ class TrainingTable:
         self.rules = rules
         self._bare_layout = Layout.of(features)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, rules: EventRules = APP_RULES) -> "TrainingTable":
+        """A table that has been built, with whichever features it holds."""
+        saved = Table(spark, path).notes.get("layout")
+        if saved is None:
+            raise FileNotFoundError(f"no training table has been written to {path}")
+        return cls(spark, path, Layout.from_dict(saved).features, rules)
+
     @property
     def periods(self) -> list[int]:
         """The finished periods, including any in which nobody was active."""

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.queries.tables import app_log, output_table
+from stayline.queries.tables import app_log
 from stayline.reports import estimates
+from stayline.sources.scratch import new_folder
+from stayline.sources.store import write_report
 
 
 def _stored_summaries(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
-    stored = output_table(spark, "period-summaries", by_period=False)
-    stored.write(estimates.period_summaries(app_log(spark, sf_dir)).select("period", *columns))
-    return stored.read()
+    summaries = estimates.period_summaries(app_log(spark, sf_dir)).select("period", *columns)
+    return write_report(summaries, new_folder(spark, "period-summaries"))
 
 
 def approx_active_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:

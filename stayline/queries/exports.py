@@ -60,6 +60,11 @@ EXPORT_DEFINITIONS = rf"""{_PERIOD_FILES}, cut AS (
 )"""
 
 
+def _export(spark: SparkSession, sf_dir: str) -> Export:
+    listing, lines = (table(spark, sf_dir, name) for name in ("export_files", "export_lines"))
+    return Export.from_tables(listing, lines)
+
+
 def csv_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The periods that an export's file names stand for, each with the one that labels it."""
     return pair_files(table(spark, sf_dir, "export_files"))
@@ -72,8 +77,7 @@ FROM files f"""
 
 def csv_file_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each period file, the columns missing or unknown and the good and malformed lines."""
-    listing, lines = (table(spark, sf_dir, name) for name in ("export_files", "export_lines"))
-    return Export.from_tables(listing, lines).audit()
+    return _export(spark, sf_dir).audit()
 
 
 CSV_FILE_AUDIT_SQL = f"""WITH {EXPORT_DEFINITIONS}, known AS (
@@ -94,3 +98,13 @@ SELECT file_name, k.period, (32 - list_unique(found))::INT AS n_missing_columns,
        count(*) FILTER (status = 'good' AND v['#account_id'] IS NULL) AS n_no_account,
        count(*) FILTER (status = 'good' AND v['#event_time'] IS NULL) AS n_no_time
 FROM known k LEFT JOIN judged USING (file_name) GROUP BY ALL"""
+
+
+def csv_malformed_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every line that loading would refuse, whole and with the reason, to send back for repair."""
+    return _export(spark, sf_dir).malformed().withColumnRenamed("seq", "line_id")
+
+
+CSV_MALFORMED_LINES_SQL = f"""WITH {EXPORT_DEFINITIONS}
+SELECT period, file_name, line_id, status AS problem, line_text
+FROM judged WHERE status IN ('bad_width', 'bad_value')"""

@@ -1,4 +1,4 @@
-"""Putting the families together: vocabularies, column names and the layouts of the feature table."""
+"""The families together: vocabularies, column names and the layouts of the feature table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,10 @@ from stayline.features.layout import Layout
 from stayline.features.long import stacked_rows
 from stayline.features.vocabulary import given_vocabulary, name_columns, observed_vocabulary
 from stayline.operators.ordering import ranked
-from stayline.queries.tables import WITH_CASES, app_log, output_table
+from stayline.queries.tables import WITH_CASES, app_log
 from stayline.schema import KEY
+from stayline.sources.scratch import new_folder
+from stayline.sources.store import write_report
 
 FIXED_VOCABULARY = {
     "click_page": ("wolf", "visitor"),
@@ -29,9 +31,8 @@ def feature_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The category values that become columns, stored so that ``Layout.of`` can take them later."""
     vocabulary = observed_vocabulary(app_log(spark, sf_dir), choose())
     numbered = ranked(vocabulary, ["value"], "position", ["event_name", "attribute"])
-    stored = output_table(spark, "vocabulary", by_period=False)
-    stored.write(numbered.withColumn("position", F.col("position").cast("int")))
-    return stored.read()
+    numbered = numbered.withColumn("position", F.col("position").cast("int"))
+    return write_report(numbered, new_folder(spark, "vocabulary"))
 
 
 FEATURE_VOCABULARY_SQL = """

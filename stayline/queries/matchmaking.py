@@ -10,9 +10,10 @@ from stayline.schema import KEY
 
 _WITH_MATCHES = """WITH matches AS (
     SELECT period, account_id, event_name, game_type, event_name = 'game_match_success' AS success,
-           IF(success, nullif(duration, 'NaN'), NULL) AS wait
+           IF(success, IF(isnan(duration), NULL, duration), NULL) AS wait
     FROM app_log
-    WHERE account_id IS NOT NULL AND (success OR event_name = 'game_match' AND game_type IS NOT NULL)
+    WHERE account_id IS NOT NULL
+      AND (success OR event_name = 'game_match' AND game_type IS NOT NULL)
 )"""
 
 

@@ -14,14 +14,14 @@ from stayline.model.classifier import Boosting, Classifier
 from stayline.model.encoding import category_codes
 from stayline.model.inputs import Examples, Inputs, side
 from stayline.model.reasons import top_reasons
-from stayline.operators.metrics import roc_points
-from stayline.plans.churn import backtest, newest_examples, score_newest_period
+from stayline.operators.metrics import risk_bands, roc_points
+from stayline.plans.modelling import backtest, newest_examples, score_newest_period
 from stayline.plans.training import build_cases
 from stayline.queries.tables import WITH_CASES, app_log, output_table
 from stayline.schema import KEY
 from stayline.sources.scratch import new_folder
 
-SHORT_ENSEMBLE = Boosting(n_trees=20, max_depth=4, learning_rate=0.2)
+SHORT_ENSEMBLE = Boosting(n_trees=20, max_depth=3, learning_rate=0.2)
 
 _CATEGORIES = (
     "province",
@@ -120,7 +120,8 @@ def roc_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 ROC_CURVE_SQL = f"""{WITH_CASES}, scored AS (
     SELECT period, account_id, retained,
-           coalesce(max(nullif(k.duration, 'NaN')) FILTER (k.event_name = 'exit_room'), 0) AS score
+           coalesce(max(k.duration) FILTER (k.event_name = 'exit_room' AND NOT isnan(k.duration)),
+                    0) AS score
     FROM cases JOIN kept k USING (period, account_id) GROUP BY ALL
 )
 SELECT DISTINCT score AS threshold, (sum(retained) OVER at_least)::BIGINT AS n_retained,
@@ -135,16 +136,25 @@ def validation_scores(
 ) -> DataFrame:
     """Each held-out case's probability of returning, from the tree count that validates best."""
     model, validation = _fitted(spark, sf_dir, boosting)
-    model.keep_best_trees(validation)
-    return model.score(validation)
+    best, _ = model.best_trees(validation)
+    return best.score(validation)
 
 
 def auc_by_iteration(
     spark: SparkSession, sf_dir: str, boosting: Boosting = SHORT_ENSEMBLE
 ) -> DataFrame:
-    """The learning curve: validation AUC after each boosting round, and the round to keep."""
+    """The learning curve: validation AUC after each further tree, and the tree count to keep."""
     model, validation = _fitted(spark, sf_dir, boosting)
-    return model.keep_best_trees(validation)
+    _, curve = model.best_trees(validation)
+    return curve
+
+
+def churn_risk_deciles(
+    spark: SparkSession, sf_dir: str, boosting: Boosting = SHORT_ENSEMBLE
+) -> DataFrame:
+    """Held-out cases in tenths by risk: whether risks come true, and whom a campaign reaches."""
+    model, validation = _fitted(spark, sf_dir, boosting)
+    return risk_bands(model.score(validation))
 
 
 def feature_importance(

@@ -76,7 +76,7 @@ RETENTION_BY_GUIDE_OUTCOME_SQL = f"""{WITH_CASES}, guides AS (
     SELECT period, account_id,
            first(CASE event_name WHEN 'ai_guide' THEN 'started'
                      WHEN 'quit_ai_guide' THEN concat('quit:', stage)
-                     ELSE CASE is_win WHEN true THEN 'won' WHEN false THEN 'lost' ELSE 'finished' END
+                     ELSE coalesce(['lost', 'won'][is_win::INT + 1], 'finished')
                  END ORDER BY {LATEST_FIRST}) AS ending
     FROM kept WHERE event_name IN ('ai_guide', 'quit_ai_guide', 'finish_ai_guide') GROUP BY 1, 2
 )

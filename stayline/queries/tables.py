@@ -19,9 +19,9 @@ def late_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_late_events(spark, f"{sf_dir}/late_events.parquet")
 
 
-def output_table(spark: SparkSession, name: str, by_period: bool = True) -> Table:
+def output_table(spark: SparkSession, name: str) -> Table:
     """A new table in the session's shared folder."""
-    return Table(spark, new_folder(spark, name), by_period)
+    return Table(spark, new_folder(spark, name))
 
 
 LATEST_FIRST = "event_time DESC NULLS FIRST, seq DESC"
@@ -64,6 +64,6 @@ def amounts_sql(prefix: str, event: str, amount: str, by: str | None = None) ->
 SELECT period, account_id, {f"{by}," if by else ""}
        coalesce(sum(x), 0) AS {prefix}_sum, avg(x) AS {prefix}_mean,
        max(x) AS {prefix}_max, min(x) AS {prefix}_min
-FROM (SELECT *, nullif({amount}, 'NaN') AS x FROM app_log)
+FROM (SELECT *, IF(isnan({amount}), NULL, {amount}) AS x FROM app_log)
 WHERE account_id IS NOT NULL AND event_name = '{event}' AND {by or "period"} IS NOT NULL
 GROUP BY ALL"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.features.families import choose, named
+from stayline.features.families import named
 from stayline.features.layout import Layout
 from stayline.features.spec import Tally, count, statistic
 from stayline.features.wide import labelled_table
@@ -64,7 +64,7 @@ TRAINING_TABLE_SQL = f"""{WITH_CASES}, features AS (
            nullif(count(*) FILTER (event_name = 'enter_room'), 0) AS CNT_enter_room,
            count(rid) FILTER (event_name = 'flow_click')
                / nullif(count(rid) FILTER (event_name = 'flow_exposure'), 0) AS RATE_click_rooms,
-           max(nullif(duration, 'NaN')) FILTER (event_name = 'ta_app_end') AS Duration_max
+           max(duration) FILTER (event_name = 'ta_app_end' AND NOT isnan(duration)) AS Duration_max
     FROM kept GROUP BY 1, 2
 )
 SELECT period, account_id, register_days, features.* EXCLUDE (period, account_id), retained,
@@ -82,7 +82,7 @@ def labelled_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 LABELLED_FEATURES_SQL = f"""{WITH_CASES}, features AS (
     SELECT period, account_id, nullif(count(*) FILTER (event_name = 'on_mic'), 0) AS CNT_on_mic,
-           sum(CASE WHEN event_name = 'game_match_success' THEN coalesce(nullif(duration, 'NaN'), 0)
+           sum(CASE WHEN event_name = 'game_match_success' THEN IF(NOT isnan(duration), duration, 0)
                     WHEN event_name = 'game_match' AND game_type IS NOT NULL THEN 0 END)
                AS DURATION_game_match_success_sum
     FROM kept GROUP BY 1, 2
@@ -115,7 +115,7 @@ SELECT features.*, retained FROM features LEFT JOIN cases USING (period, account
 
 
 def training_table_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Bring a stored training table up to date with late events, and say what became of each case."""
+    """Bring a stored training table up to date with late events; say what became of each case."""
     events = output_table(spark, "events")
     events.write(app_log(spark, sf_dir).select("seq", *KEY, "event_name"))
     training = TrainingTable(spark, new_folder(spark, "training"), named("CNT_total"))
@@ -143,7 +143,7 @@ FULL JOIN {_totals_sql(MERGED_LOG)} new USING (period, account_id)"""
 
 
 def other_log_training_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Features and labels for a shop's log, which has other columns and calendar days as periods."""
+    """Features and labels for a shop's log, with other columns and calendar days as periods."""
     log = table(spark, sf_dir, "events")
     events = adapt_log(log, account="user_id", name="event_type", time="ts", order="event_id")
     features = [
@@ -163,7 +163,7 @@ OTHER_LOG_TRAINING_TABLE_SQL = """WITH log AS (
            count(DISTINCT event_type) AS event_CNT_unique,
            nullif(count(*) FILTER (event_type = 'click'), 0) AS CNT_click,
            nullif(count(*) FILTER (event_type = 'purchase'), 0) AS CNT_purchase,
-           sum(coalesce(nullif(value, 'NaN'), 0)) FILTER (event_type = 'purchase')
+           sum(IF(NOT isnan(value), value, 0)) FILTER (event_type = 'purchase')
                AS purchase_value_sum
     FROM log WHERE user_id IS NOT NULL GROUP BY ALL
 ), pairs AS (

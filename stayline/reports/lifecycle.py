@@ -25,7 +25,7 @@ def _visits(events: DataFrame, periods: Sequence[int], rules: EventRules) -> Dat
 
 
 def cohorts(events: DataFrame, rules: EventRules = APP_RULES) -> DataFrame:
-    """For the accounts first active in each period, how many are active in it and each one after."""
+    """Of the accounts first active in each period, how many are active then and in later ones."""
     periods = list_periods(events)
     positions = position_table(events.sparkSession, periods)
     # The map of a cohort has at most one entry per period.

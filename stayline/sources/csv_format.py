@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, TimestampNTZType
 
-from stayline.functions.sql import is_one_of, text
+from stayline.functions.sql import any_of, is_one_of, text
 from stayline.schema import EVENT_FIELDS, PROFILE_FIELDS
 
 PERIOD_FILE = r"\A([0-9]{1,18})\.csv"
@@ -44,11 +44,15 @@ _SHAPES = {
 # One field and its comma. A quote only has a meaning at the start of a field.
 _FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 
+# An extra last field that no line can hold, to show that splitting got to the end.
+_END_MARK = "chr(10)"
+
 
 def _fields(line: str) -> str:
-    """A line's fields, still quoted, and then an empty one unless its quoting is broken."""
-    quoted = f"regexp_extract_all({line} || ',,', {text(_FIELD)})"
-    return f"""IF(contains({line}, '"'), {quoted}, split({line} || ',', ','))"""
+    """A line's fields, still quoted, and then the end mark unless the quoting is broken."""
+    marked = f"{line} || ',' || {_END_MARK}"
+    quoted = f"regexp_extract_all({marked} || ',', {text(_FIELD)})"
+    return f"""IF(contains({line}, '"'), {quoted}, split({marked}, ','))"""
 
 
 def _unquoted(field: str) -> str:
@@ -91,27 +95,30 @@ def describe_headers(files: DataFrame) -> DataFrame:
     )
 
 
+def _once(expression: str) -> str:
+    """Keep Spark from pushing filters below an expression and repeating it in each of them."""
+    return f"explode(array({expression}))"
+
+
 def type_lines(lines: DataFrame) -> DataFrame:
     """Add a ``status`` and the event columns to lines that carry their header's description."""
-    values = (
-        "transform("
-        f"transform(transform(positions, at -> get(fields, at)), f -> {_unquoted('f')}), "
-        f"value -> IF({is_one_of('value', NULL_TOKENS)}, NULL, value))"
-    )
-    texts = {name: f"texts[{index}]" for index, name in enumerate(HEADER_NAMES)}
-    misfits = " OR ".join(
-        f"({name} IS NULL AND {value} IS NOT NULL)"
-        for name, value in texts.items()
-        if EVENT_FIELDS[name] in _SHAPES
+    missing = [*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS)]
+    is_short = f"octet_length(f) <= {max(map(len, missing))}"
+    value = f"IF(f = '' OR {is_short} AND {is_one_of('f', missing)}, NULL, {_unquoted('f')})"
+    values = f"transform(transform(positions, at -> get(fields, at)), f -> {value})"
+    is_whole = f"get(fields, width) = {_END_MARK}"
+
+    texts = {name: f"get(texts, {index})" for index, name in enumerate(HEADER_NAMES)}
+    misfits = any_of(
+        f"{name} IS NULL AND {texts[name]} IS NOT NULL"
+        for name, kind in EVENT_FIELDS.items()
+        if kind in _SHAPES
     )
-    status = f"""CASE WHEN line_text = '' THEN 'blank'
-                      WHEN size(fields) != width + 1 OR get(fields, width) != '' THEN 'bad_width'
+    status = f"""CASE WHEN line_text = '' THEN 'blank' WHEN texts IS NULL THEN 'bad_width'
                       WHEN {misfits} THEN 'bad_value' ELSE 'good' END"""
     return (
         lines.selectExpr("*", f"{_fields('line_text')} AS fields")
-        .selectExpr("*", f"{values} AS texts")
+        .selectExpr("*", f"{_once(f'IF({is_whole}, {values}, NULL)')} AS texts")
         .selectExpr("*", *(f"{_typed(value, name)} AS {name}" for name, value in texts.items()))
-        # Spark would push a filter on the status down and split the line again for each test in
-        # it. It cannot push one through a generator.
-        .selectExpr(*lines.columns, f"explode(array({status})) AS status", *HEADER_NAMES)
+        .selectExpr(*lines.columns, f"{_once(status)} AS status", *HEADER_NAMES)
     )

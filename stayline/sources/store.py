@@ -23,24 +23,40 @@ from stayline.operators.bounded import local_table
 from stayline.sources import files
 
 
-def latest_version(spark: SparkSession, path: str) -> dict:
-    """The newest published record under ``path``; version 0 if there is none."""
-    folder = f"{path}/_versions"
-    entries = files.list_folder(spark, folder) if files.exists(spark, folder) else []
-    numbers = [int(entry.name[:-5]) for entry in entries if re.fullmatch(r"\d+\.json", entry.name)]
-    if not numbers:
-        return {"version": 0}
-    return json.loads(files.first_line(spark, f"{folder}/{max(numbers):06d}.json"))
-
-
-def version_folder(version: int) -> str:
-    """A folder name that an interrupted attempt at the same version cannot have used."""
-    return f"version={version:06d}-{uuid4().hex[:8]}"
-
-
-def publish_version(spark: SparkSession, path: str, version: int, **record) -> None:
-    line = json.dumps({"version": version, **record})
-    files.publish_line(spark, f"{path}/_versions/{version:06d}.json", line)
+class Versions:
+    """The numbered records under a path. The greatest is the current one."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._folder = f"{path}/_versions"
+        self._latest = {"version": 0}
+
+    def latest(self) -> dict:
+        """The current record; its ``version`` is 0 if none has been published."""
+        number = self._latest["version"] or self._greatest_listed()
+        while files.exists(self._spark, self._file(number + 1)):
+            number += 1
+        if number != self._latest["version"]:
+            self._latest = json.loads(files.first_line(self._spark, self._file(number)))
+        return self._latest
+
+    def publish(self, version: int, **record) -> None:
+        line = json.dumps({"version": version, **record})
+        files.publish_line(self._spark, self._file(version), line)
+
+    @staticmethod
+    def data_folder(version: int) -> str:
+        """A folder name that an interrupted attempt at the same version cannot have used."""
+        return f"version={version:06d}-{uuid4().hex[:8]}"
+
+    def _file(self, version: int) -> str:
+        return f"{self._folder}/{version:06d}.json"
+
+    def _greatest_listed(self) -> int:
+        if not files.exists(self._spark, self._folder):
+            return 0
+        names = (entry.name for entry in files.list_folder(self._spark, self._folder))
+        return max((int(n[:-5]) for n in names if re.fullmatch(r"\d+\.json", n)), default=0)
 
 
 class Table:
@@ -54,6 +70,7 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.by_period = by_period
+        self._versions = Versions(spark, self.path)
 
     @property
     def version(self) -> int:
@@ -105,11 +122,9 @@ class Table:
             for period, held in record["folders"]
             if periods is not None and period not in periods
         }
-        for period, folder in self._write_files(rows, version_folder(version), rebalance):
-            folders.setdefault(period, []).append(folder)
-        publish_version(
-            self.spark,
-            self.path,
+        for period, folder in self._write_files(rows, Versions.data_folder(version), rebalance):
+            folders[period] = [*folders.get(period, []), folder]
+        self._versions.publish(
             version,
             schema=rows.schema.toNullable().jsonValue(),
             folders=sorted(folders.items()),
@@ -128,12 +143,12 @@ class Table:
             for entry in files.list_folder(self.spark, self.path)
             if (match := re.match(r"version=(\d+)-", entry.name))
             and int(match[1]) <= record["version"]
-            for _, folder in self._folders_in(entry.name)
+            for _, folder in self._period_folders(entry.name) or [(None, entry.name)]
             if folder not in live
         ]
 
     def _record(self) -> dict:
-        return {"folders": [], "notes": {}} | latest_version(self.spark, self.path)
+        return {"folders": [], "notes": {}} | self._versions.latest()
 
     def _write_files(self, rows: DataFrame, folder: str, rebalance: bool) -> list[tuple]:
         partition = ["period"] if self.by_period else []
@@ -141,13 +156,18 @@ class Table:
             # Unlike a repartition, this splits a large period over as many tasks as it needs.
             rows = rows.hint("rebalance", *partition)
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition)
-        return self._folders_in(folder)
+        return self._period_folders(folder) if self.by_period else [(None, folder)]
 
-    def _folders_in(self, folder: str) -> list[tuple]:
-        if not self.by_period:
-            return [(None, folder)]
+    def _period_folders(self, folder: str) -> list[tuple]:
         return [
             (int(entry.name.removeprefix("period=")), f"{folder}/{entry.name}")
             for entry in files.list_folder(self.spark, f"{self.path}/{folder}")
             if entry.name.startswith("period=")
         ]
+
+
+def write_report(rows: DataFrame, path: str) -> DataFrame:
+    """Store ``rows`` as a table that is not split by period, and return what was stored."""
+    table = Table(rows.sparkSession, path, by_period=False)
+    table.write(rows)
+    return table.read()

@@ -48,9 +48,10 @@ class ExportIngest(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # A batch holds at most `files_per_batch` names.
         export = Export.from_parts(self.spark, [Part(*row) for row in batch.collect()])
+        periods = sorted({*self.events.notes.get("periods", []), *export.periods()})
         with cached(export.lines):
             append_once(self.quarantine, export.malformed(), batch_id)
-            append_once(self.events, export.events(), batch_id, rebalance=False)
+            append_once(self.events, export.events(), batch_id, rebalance=False, periods=periods)
         compact(self.quarantine)
 
     def read(self) -> DataFrame:

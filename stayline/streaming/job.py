@@ -23,10 +23,12 @@ def compact(table: Table, merge: Callable[[DataFrame], DataFrame] = lambda rows:
         table.write(merge(table.read(scattered)), scattered)
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int, rebalance: bool = True) -> None:
+def append_once(
+    table: Table, rows: DataFrame, batch_id: int, rebalance: bool = True, **notes
+) -> None:
     """Append a batch's rows, unless they went in before a restart."""
     if batch_id > table.notes.get("batch", -1):
-        table.append(rows, {"batch": batch_id}, rebalance)
+        table.append(rows, notes | {"batch": batch_id}, rebalance)
 
 
 class KeyedTable:
