@@ -1,8 +1,11 @@
 """Small event logs for tests, and comparison of results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayline.operators.bounded import local_table
 from stayline.schema import EVENT_SCHEMA
+from stayline.sources import files
 
 
 def at(clock: str, day: int = 9) -> datetime:
@@ -52,7 +56,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
     return left == right
 
 
@@ -64,3 +69,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stop_before_publishing(table_name: str) -> Iterator[None]:
+    """Stop a job at the worst moment: a table's files are written, but not yet its record."""
+    publish_line = files.publish_line
+
+    def stopping(spark: SparkSession, path: str, line: str) -> None:
+        if f"/{table_name}/_versions/" in path:
+            raise Stopped
+        publish_line(spark, path, line)
+
+    with patch.object(files, "publish_line", stopping):
+        yield
