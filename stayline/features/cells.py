@@ -39,17 +39,17 @@ _STATISTICS = {
 
 
 def _by_tally(expressions: Iterable[str | None], default: str) -> str:
-    """Pick the expression at the row's ``tally`` index."""
+    """Pick the expression at the row's ``_tally`` index."""
     indexes: dict[str, list[str]] = {}
     for index, expression in enumerate(expressions):
         if expression:
             indexes.setdefault(expression, []).append(str(index))
-    branches = [f"WHEN tally IN ({', '.join(at)}) THEN {value}" for value, at in indexes.items()]
+    branches = [f"WHEN _tally IN ({', '.join(at)}) THEN {value}" for value, at in indexes.items()]
     return f"CASE {' '.join(branches)} ELSE {default} END" if branches else default
 
 
 def fan_out(rows: DataFrame, tallies: Sequence[Tally]) -> DataFrame:
-    """One copy of each event per tally it is in, with the ``tally`` index and its ``category``.
+    """One copy of each event per tally it is in, with the ``_tally`` index and its ``_category``.
 
     The category is the empty string if the tally is not split.
     """
@@ -68,9 +68,9 @@ def fan_out(rows: DataFrame, tallies: Sequence[Tally]) -> DataFrame:
     conditions = (t.condition if t.where or t.event is None else None for t in tallies)
     categories = (tally.by and f"CAST({tally.by} AS STRING)" for tally in tallies)
     return (
-        rows.withColumn("tally", F.expr(f"explode({indexes})"))
-        .withColumn("category", F.expr(_by_tally(categories, "''")))
-        .where(f"category IS NOT NULL AND {_by_tally(conditions, 'true')}")
+        rows.withColumn("_tally", F.expr(f"explode({indexes})"))
+        .withColumn("_category", F.expr(_by_tally(categories, "''")))
+        .where(f"_category IS NOT NULL AND {_by_tally(conditions, 'true')}")
     )
 
 
@@ -92,15 +92,15 @@ class Cells:
         slots = local_table(
             rows.sparkSession,
             ((tallies.index(tally), value, slot) for (tally, value), slot in self._slots.items()),
-            "tally int, category string, slot int",
+            "_tally int, _category string, slot int",
         )
         items = _by_tally(map(self._item, tallies), "CAST(NULL AS STRING)")
         amounts = _by_tally((t.amount and measured(t.amount) for t in tallies), measured("NULL"))
         parts = (f"{value} AS {name}" for name, (value, _) in _PARTS.items())
         return (
             fan_out(rows, tallies)
-            .selectExpr(*SHUFFLE_KEY, "tally", "category", f"{items} item", f"{amounts} amount")
-            .join(slots, ["tally", "category"])
+            .selectExpr(*SHUFFLE_KEY, "_tally", "_category", f"{items} item", f"{amounts} amount")
+            .join(slots, ["_tally", "_category"])
             .selectExpr(*SHUFFLE_KEY, "slot", "item", *parts)
         )
 

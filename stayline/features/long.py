@@ -1,14 +1,14 @@
 """Long tables: categories stay in rows, so they need no vocabulary and may be of any number."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.features.direct import aggregate, relevant
-from stayline.features.spec import AnyFeature, Feature, Last, Tally
-from stayline.functions.sql import identifier, text
+from stayline.features.spec import Feature, Tally, presence
+from stayline.functions.sql import any_of, identifier, text
 from stayline.operators.cleaning import APP_RULES, EventRules, activity
 from stayline.operators.joins import spread_join
 from stayline.schema import KEY, SHUFFLE_KEY
@@ -33,57 +33,6 @@ def flag_categories(rows: DataFrame, by: str, condition: str, name: str) -> Data
     return spread_join(rows, met, ["period", by], "account_id", "left").fillna({name: False})
 
 
-def _presence(tallies: Sequence[Tally]) -> Feature:
-    """A feature that is not null exactly for the accounts with an event in any of the tallies."""
-    inputs = tuple(dict.fromkeys((replace(tally, by=None), "events") for tally in tallies))
-    places = ", ".join(f"{{{index}}}" for index in range(len(inputs)))
-    return Feature("presence", inputs, f"coalesce({places})")
-
-
-def _values(events: DataFrame, features: Sequence[Feature], rules: EventRules) -> DataFrame:
-    """The ``value`` of each ``feature`` index and ``category`` that an account has events for."""
-    splits = list(dict.fromkeys(feature.by for feature in features))
-    copies = ", ".join(
-        f"struct({index} AS split, {f'CAST({by} AS STRING)' if by else text('')} AS category)"
-        for index, by in enumerate(splits)
-    )
-    columns, entries = {}, []
-    for index, feature in enumerate(features):
-        # A category exists where the first input does. Its row cannot tell whether the account is
-        # in a zero-filled block, so the inputs are filled wherever the feature exists.
-        own = [replace(tally, by=None) for tally, _ in feature.inputs[: 1 if feature.by else None]]
-        columns[f"has{index}"] = _presence(own)
-        columns[f"value{index}"] = replace(feature, zero_for=tuple(own) if feature.zero_for else ())
-        entries.append(
-            f"struct(split = {splits.index(feature.by)} AND has{index} IS NOT NULL AS is_there, "
-            f"{index} AS feature, value{index} AS value)"
-        )
-    rows = activity(events, rules).where(relevant(features))
-    rows = rows.selectExpr("*", f"inline(array({copies}))")
-    return (
-        aggregate(rows.where("category IS NOT NULL"), [*SHUFFLE_KEY, "split", "category"], columns)
-        .selectExpr(*KEY, "category", f"inline(array({', '.join(entries)}))")
-        .where("is_there")
-        .drop("is_there")
-    )
-
-
-def _per_feature(expressions: Sequence[str]) -> str:
-    return f"array({', '.join(expressions)})[feature]"
-
-
-def _described(values: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    templates = _per_feature([text(feature.name) for feature in features])
-    is_split = _per_feature([str(feature.by is not None) for feature in features])
-    return values.selectExpr(
-        *KEY,
-        f"{_per_feature([text(feature.event) for feature in features])} AS event_name",
-        f"IF({is_split}, category, NULL) AS category",
-        f"replace({templates}, '{{}}', category) AS feature",
-        "value",
-    )
-
-
 def sparse_rows(
     events: DataFrame, features: Sequence[Feature], rules: EventRules = APP_RULES
 ) -> DataFrame:
@@ -92,7 +41,7 @@ def sparse_rows(
     The columns are the key, ``event_name``, ``category``, ``feature`` (the name with the category
     put in, unchanged) and ``value``.
     """
-    return _described(_values(events, features, rules), features)
+    return _described(_values(activity(events, rules), features), features)
 
 
 def dense_rows(
@@ -105,44 +54,66 @@ def dense_rows(
     blocks = {feature.zero_for for feature in features}
     if len(blocks) != 1 or () in blocks:
         raise ValueError("the features must all be zero-filled for the same accounts")
-    values = _values(events, [*features, _presence(*blocks)], rules)
-    is_presence = F.col("feature") == len(features)
-    accounts = values.where(is_presence).select(*KEY)
-    seen = values.where(~is_presence).select("period", "feature", "category").distinct()
-    at_zero = _per_feature([f.formula.format(*"0" * len(f.inputs)) for f in features])
+    # The accounts are found as one more feature, so all three uses of `values` share one shuffle.
+    values = _values(activity(events, rules), [*features, presence("in_block", *blocks)])
+    marks_account = F.col("feature") == len(features)
+    accounts = values.where(marks_account).select(*KEY)
+    seen = values.where(~marks_account).select("period", "feature", "_category").distinct()
+    at_zero = _per_feature(f.formula.format(*["0"] * len(f.inputs)) for f in features)
     filled = (
         spread_join(accounts, seen, ["period"], "account_id")
-        .join(values, [*SHUFFLE_KEY, "feature", "category"], "left")
+        .join(values, [*SHUFFLE_KEY, "feature", "_category"], "left")
         .withColumn("value", F.expr(f"coalesce(value, {at_zero})"))
     )
     return _described(filled, features)
 
 
-def stacked_rows(
-    events: DataFrame, blocks: Mapping[str, Sequence[AnyFeature]], rules: EventRules = APP_RULES
-) -> DataFrame:
-    """The legacy layout: one row per ``block`` of unsplit features that an account is in.
+def _per_split(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """One copy of each event per ``_split`` that the features make, with its ``_category``."""
+    copies = []
+    for by in dict.fromkeys(feature.by for feature in features):
+        needed = any_of(tally.condition for f in features if f.by == by for tally, _ in f.inputs)
+        category = f"CAST({by} AS STRING)" if by else "''"
+        copies.append(f"({text(by or '')} AS _split, IF({needed}, {category}, NULL) AS _category)")
+    copied = rows.where(relevant(features)).selectExpr("*", f"inline(array({', '.join(copies)}))")
+    return copied.where("_category IS NOT NULL")
 
-    A row fills its own block's columns and leaves the others null.
-    """
-    columns, memberships, outputs = {}, [], []
-    for index, (block, features) in enumerate(blocks.items()):
-        tests = []
-        for place, feature in enumerate(features):
-            name, has = identifier(feature.name), f"_has{index}_{place}"
-            columns[feature.name] = feature
-            columns[has] = (
-                replace(feature, value="true")
-                if isinstance(feature, Last)
-                else _presence(feature.zero_for or [tally for tally, _ in feature.inputs])
-            )
-            tests.append(f"{has} IS NOT NULL")
-            outputs.append(f"IF(block = {text(block)}, {name}, NULL) AS {name}")
-        memberships.append(f"IF({' OR '.join(tests)}, {text(block)}, NULL)")
-    rows = activity(events, rules).where(relevant(columns.values()))
+
+def _on_own_copies(tally: Tally) -> Tally:
+    return replace(tally, by=None).narrowed(f"_split = {text(tally.by or '')}")
+
+
+def _values(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """The ``value`` of each ``feature`` index and ``_category`` that an account has events for."""
+    columns, entries = {}, []
+    for index, feature in enumerate(features):
+        inputs = tuple((_on_own_copies(tally), kind) for tally, kind in feature.inputs)
+        # A category exists where the first input has it. Its row cannot tell whether the account is
+        # in a zero-filled block, so inputs are filled wherever the feature exists.
+        exists_for = tuple(tally for tally, _ in (inputs[:1] if feature.by else inputs))
+        has, value = f"has{index}", f"value{index}"
+        columns[has] = presence(has, exists_for)
+        columns[value] = Feature(value, inputs, feature.formula, feature.zero_for and exists_for)
+        entries.append(f"({has} IS NOT NULL AS is_there, {index} AS feature, {value} AS value)")
     return (
-        aggregate(rows, SHUFFLE_KEY, columns)
-        .selectExpr("*", f"explode(array({', '.join(memberships)})) AS block")
-        .where("block IS NOT NULL")
-        .selectExpr(*KEY, "block", *outputs)
+        aggregate(_per_split(rows, features), [*SHUFFLE_KEY, "_split", "_category"], columns)
+        .selectExpr(*KEY, "_category", f"inline(array({', '.join(entries)}))")
+        .where("is_there")
+        .drop("is_there")
+    )
+
+
+def _per_feature(expressions: Iterable[str]) -> str:
+    return f"array({', '.join(expressions)})[feature]"
+
+
+def _described(values: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    templates = _per_feature(text(feature.name) for feature in features)
+    is_split = _per_feature(str(feature.by is not None) for feature in features)
+    return values.selectExpr(
+        *KEY,
+        f"{_per_feature(text(feature.event) for feature in features)} AS event_name",
+        f"IF({is_split}, _category, NULL) AS category",
+        f"replace({templates}, '{{}}', _category) AS feature",
+        "value",
     )

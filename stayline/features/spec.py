@@ -41,6 +41,9 @@ class Tally:
     def per(self, column: str) -> "Tally":
         return replace(self, by=column)
 
+    def narrowed(self, condition: str) -> "Tally":
+        return replace(self, where=f"({self.where}) AND ({condition})" if self.where else condition)
+
 
 @dataclass(frozen=True)
 class Feature:
@@ -153,5 +156,12 @@ def rate(name: str, taken: Tally, offered: Tally, kind: Statistic) -> Feature:
     return Feature(name, ((taken, kind), (offered, kind)), "try_divide({0}, {1})")
 
 
+def presence(name: str, tallies: Iterable[Tally]) -> Feature:
+    """A feature that is not null exactly for the accounts with an event in any of the tallies."""
+    inputs = tuple((tally, "events") for tally in dict.fromkeys(tallies))
+    places = ", ".join(f"{{{index}}}" for index in range(len(inputs)))
+    return Feature(name, inputs, f"coalesce({places})")
+
+
 def zero_filled(members: Iterable[Tally], *features: Feature) -> list[Feature]:
     return [replace(feature, zero_for=tuple(members)) for feature in features]

@@ -35,14 +35,14 @@ def observed_vocabulary(
     sources = local_table(
         events.sparkSession,
         ((index, *source_of(split)) for index, split in enumerate(splits)),
-        "tally int, event_name string, attribute string",
+        "_tally int, event_name string, attribute string",
     )
     return (
         fan_out(activity(events, rules), splits)
-        .groupBy("tally", "category")
+        .groupBy("_tally", "_category")
         .agg(F.count("*").alias("n_events"), F.min("period").alias("first_period"))
-        .join(sources, "tally")
-        .selectExpr("event_name", "attribute", "category AS value", "n_events", "first_period")
+        .join(sources, "_tally")
+        .selectExpr("event_name", "attribute", "_category AS value", "n_events", "first_period")
     )
 
 

@@ -17,6 +17,8 @@ def spread_join(
     many-valued column ``spread_by`` shares each key's rows among tasks.
     """
     salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    salted = rows.withColumn("_salt", F.expr(f"CAST(pmod(xxhash64({spread_by}), {salts}) AS INT)"))
+    # A salt that cannot be null adds no filter to `rows`, whose shuffle may be shared with others.
+    salt = f"coalesce(int(pmod(xxhash64({spread_by}), {salts})), 0)"
+    salted = rows.withColumn("_salt", F.expr(salt))
     copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")

@@ -42,6 +42,7 @@ def position_table(spark: SparkSession, periods: Sequence[int]) -> DataFrame:
 
 def period_sizes(events: DataFrame) -> DataFrame:
     """Each period but the last beside the next one, with the row counts of both."""
+    # The window sees one row per period.
     in_order = Window.orderBy("period")
     return (
         events.groupBy("period")

@@ -17,6 +17,8 @@ def ingest_export(export: Export, folder: str) -> Table:
     """
     spark = export.lines.sparkSession
     events = Table(spark, f"{folder}/events")
+    if "batch" in events.notes:
+        raise ValueError(f"{folder} is kept by a streaming job")
     with cached(export.lines):
         Table(spark, f"{folder}/quarantine", by_period=False).write(export.malformed())
         # Lines are read file by file, so they are already grouped by period.

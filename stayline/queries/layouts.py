@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stayline.features import wide
 from stayline.features.families import FAMILIES, choose, named
 from stayline.features.layout import Layout
-from stayline.features.long import stacked_rows
+from stayline.features.stacked import stacked_table
 from stayline.features.vocabulary import given_vocabulary, name_columns, observed_vocabulary
 from stayline.operators.ordering import ranked
 from stayline.queries.tables import WITH_CASES, app_log
@@ -96,7 +96,7 @@ def stacked_blocks(spark: SparkSession, sf_dir: str) -> DataFrame:
         "shop": named("VIEW_page_shop"),
         "enter": named("CNT_enter_room"),
     }
-    return stacked_rows(app_log(spark, sf_dir), blocks)
+    return stacked_table(app_log(spark, sf_dir), blocks)
 
 
 STACKED_BLOCKS_SQL = f"""{WITH_CASES}

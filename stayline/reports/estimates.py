@@ -61,6 +61,7 @@ def period_summaries(events: DataFrame, rules: EventRules = APP_RULES) -> DataFr
 
 def active_account_counts(summaries: DataFrame, span: int = 7) -> DataFrame:
     """Distinct accounts in each period, over the last ``span`` periods and to date."""
+    # The window sees one summary per period.
     in_order = Window.orderBy("period")
     starts = {
         "accounts_1": 0,

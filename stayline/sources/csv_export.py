@@ -55,6 +55,7 @@ def list_parts(spark: SparkSession, folder: str) -> list[Part]:
 def pair_files(listing: DataFrame) -> DataFrame:
     """The period files in a listing of ``file_name``, each with the period that labels it."""
     numbered = period_files(listing.select("file_name"))
+    # The window sees one row per period.
     following = F.lead("period").over(Window.orderBy("period"))
     pairs = numbered.select("period").distinct().withColumn("next_period", following)
     return numbered.join(pairs, "period").select("file_name", "period", "next_period")
@@ -69,10 +70,9 @@ def _header(spark: SparkSession, part: Part) -> tuple[str, str, str | None]:
 def _read_lines(spark: SparkSession, parts: Sequence[Part]) -> DataFrame:
     if not parts:
         return local_table(spark, [], _LINES)
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", part.path) for part in parts]
     source = "substring_index(_metadata.file_path, '/', -2) AS source"
     place = "_metadata.file_block_start AS offset, monotonically_increasing_id() AS line"
-    return spark.read.text(literal_paths).selectExpr(
+    return spark.read.text([files.literal(part.path) for part in parts]).selectExpr(
         source, f"struct({source}, {place}) AS seq", "value AS line_text"
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, TimestampNTZType
 
 from stayline.functions.sql import any_of, is_one_of, text
-from stayline.schema import EVENT_FIELDS, PROFILE_FIELDS
+from stayline.schema import EVENT_FIELDS
 
 PERIOD_FILE = r"\A([0-9]{1,18})\.csv"
 
@@ -20,10 +20,19 @@ BYTE_ORDER_MARK = "\ufeff"
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 
 # Each event column's name in a header. The analytics kit marks its own fields with "#".
-HEADER_NAMES = {
-    **{name: name for name in EVENT_FIELDS},
-    **{name: f"#{name}" for name in ("account_id", "event_name", "event_time", *PROFILE_FIELDS)},
-    "register_time": "register_time",
+HEADER_NAMES = {name: name for name in EVENT_FIELDS} | {
+    "account_id": "#account_id",
+    "event_name": "#event_name",
+    "event_time": "#event_time",
+    "province": "#province",
+    "city": "#city",
+    "manufacturer": "#manufacturer",
+    "app_version": "#app_version",
+    "os": "#os",
+    "carrier": "#carrier",
+    "screen_width": "#screen_width",
+    "screen_height": "#screen_height",
+    "network_type": "#network_type",
     "channel": "qudao",
     "duration": "#duration",
     "mic_duration": "duration",

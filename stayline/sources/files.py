@@ -1,5 +1,6 @@
 """Listings and small text files on any file system that Spark can reach."""
 
+import re
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -17,6 +18,11 @@ def hadoop_path(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def literal(path: str) -> str:
+    """Escape a path for Spark's readers, which would take brackets or a star for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, located = hadoop_path(spark, path)
     return system.exists(located)

@@ -93,7 +93,7 @@ class Table:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         schema = StructType.fromJson(record["schema"])
         paths = [
-            f"{self.path}/{folder}"
+            files.literal(f"{self.path}/{folder}")
             for period, folders in record["folders"]
             if periods is None or period in periods
             for folder in folders

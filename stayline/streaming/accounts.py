@@ -33,15 +33,16 @@ class ActiveAccounts(StreamJob):
         return activity(stream).select(*KEY)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as unseen:
-            if self.table.version:
-                unseen = unseen.join(self.table.read(list_periods(unseen)), list(KEY), "left_anti")
-            self.table.append(unseen)
+        with cached(batch.distinct()) as present:
+            self.table.append(self._unseen(present) if self.table.version else present)
         compact(self.table)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _unseen(self, present: DataFrame) -> DataFrame:
+        return present.join(self.table.read(list_periods(present)), list(KEY), "left_anti")
+
 
 class Profiles(StreamJob):
     """Keeps each account's profile from the latest event of its greatest period."""

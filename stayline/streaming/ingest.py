@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stayline.functions.sql import text
 from stayline.sources.csv_export import Export, Part
 from stayline.sources.csv_format import PERIOD_FILE
-from stayline.sources.files import hadoop_path
+from stayline.sources.files import hadoop_path, literal
 from stayline.sources.scratch import cached
 from stayline.sources.store import Table
 from stayline.streaming.job import StreamJob, append_once, compact
@@ -31,7 +31,7 @@ def watch_export(spark: SparkSession, folder: str, files_per_batch: int = 1000)
         .option("maxFilesPerTrigger", files_per_batch)
         # By default Spark skips a file that is a week older than the newest one it has seen.
         .option("maxFileAge", "36500d")
-        .load(folder)
+        .load(literal(folder))
         .selectExpr(f"{file_name} AS file_name", "path")
         .where("file_name != ''")
     )
@@ -44,6 +44,8 @@ class ExportIngest(StreamJob):
         super().__init__(spark, folder)
         self.events = Table(spark, f"{folder}/events")
         self.quarantine = Table(spark, f"{folder}/quarantine", by_period=False)
+        if self.events.version and "batch" not in self.events.notes:
+            raise ValueError(f"{folder} was loaded at once; watching would add its files again")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # A batch holds at most `files_per_batch` names.

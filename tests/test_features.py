@@ -6,12 +6,15 @@ import pytest
 from stayline.features import layout as layout_module
 from stayline.features.families import FAMILIES, PROFILE, choose, named
 from stayline.features.layout import Layout
-from stayline.features.long import dense_rows, sparse_rows, stacked_rows
-from stayline.features.spec import Feature, Tally, count, is_split
+from stayline.features.long import dense_rows, sparse_rows
+from stayline.features.spec import Feature, Tally, count, is_split, statistic
+from stayline.features.stacked import stacked_table
 from stayline.features.vocabulary import given_vocabulary
 from stayline.features.wide import feature_block, feature_table, labelled_table
+from stayline.operators.bounded import local_table
 from stayline.queries import layouts
 from stayline.queries.tables import app_log
+from stayline.sources.logs import adapt_log
 from tests import brute_force
 from tests.samples import WORKED_LOG, awkward_events
 from tests.support import assert_same_rows, at, by_key, event, log
@@ -112,10 +115,33 @@ def test_scrolling_takes_more_than_five_different_rooms(spark):
     }
 
 
-def test_a_stacked_block_keeps_an_account_whose_values_are_null(spark):
-    blocks = {"guide": FAMILIES["ai"], "stay": named("DURATION_room_max")}
-    rows = stacked_rows(log(spark, [event(1, "A", "ai_guide"), event(1, "B", "exit_room")]), blocks)
-    assert set(by_key(rows, "account_id", "block")) == {("A", "guide"), ("B", "stay")}
+def test_stacked_blocks_hold_their_own_accounts_and_columns(spark):
+    blocks = {
+        "guide": named("ai_guide_LAST_from"),
+        "stay": named("DURATION_room_sum"),
+        "pages": named("VIEW_page_{}"),
+    }
+    events = [
+        event(1, "A", "ai_guide"),
+        event(1, "A", "view_page"),
+        event(1, "B", "exit_room"),
+        event(1, "B", "view_page", page_name="help"),
+    ]
+    assert sorted(map(tuple, stacked_table(log(spark, events), blocks).collect())) == [
+        (1, "A", "guide", None, None, None),
+        (1, "B", "pages", None, None, 1),
+        (1, "B", "stay", None, 0.0, None),
+    ]
+
+
+def test_another_log_may_use_any_column_names(spark):
+    rows = [(7, "buy", at("10:00:00"), n, "books", 2.5) for n in (1, 2)]
+    columns = "who int, slot string, tally timestamp_ntz, split int, category string, amount double"
+    events = adapt_log(local_table(spark, rows, columns), "who", "slot", "tally", "split")
+    features = [statistic("spend_{}", Tally("buy", by="category", amount="amount"), "sum")]
+    wide = feature_table(events, Layout.discover(events, features))
+    assert wide.first().asDict() == {"period": 20200609, "account_id": 7, "spend_books": 5.0}
+    assert tuple(sparse_rows(events, features).first())[-2:] == ("spend_books", 5.0)
 
 
 def test_event_names_are_never_read_as_sql(spark):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stayline.features.families import FAMILIES, choose, named
 from stayline.features.layout import Layout
+from stayline.features.long import dense_rows
 from stayline.features.wide import feature_block, labelled_table
 from stayline.operators.joins import spread_join
 from stayline.operators.periods import in_periods
@@ -49,6 +50,12 @@ def test_a_single_family_reads_only_its_events_and_columns(spark, awkward_dir, p
     assert plan.count("Exchange") == 1
 
 
+def test_a_dense_layout_scans_the_log_once(spark, awkward_dir, plan_of):
+    flags = dense_rows(app_log(spark, awkward_dir), named("is_slide_TAB_{}"))
+    flags.collect()
+    assert plan_of(flags).partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_choosing_periods_prunes_a_stored_table(spark, awkward_dir, tmp_path, plan_of):
     table = Table(spark, str(tmp_path))
     table.write(app_log(spark, awkward_dir).select("period", "seq"))

@@ -20,7 +20,7 @@ def _content(table: Table) -> list[tuple]:
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = Table(spark, f"{tmp_path}/table")
+    stored = Table(spark, f"{tmp_path}/odd [name]/table")
     stored.write(_rows(spark, (1, "a"), (2, "b"), (3, "c")), notes={"step": 1})
     return stored
 

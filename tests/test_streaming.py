@@ -10,6 +10,7 @@ from stayline.features.families import PROFILE, choose
 from stayline.features.layout import Layout
 from stayline.features.wide import feature_block, feature_table, labelled_table
 from stayline.operators.labels import active_accounts
+from stayline.plans.ingest import ingest_export
 from stayline.schema import EVENT_SCHEMA
 from stayline.sources.csv_export import Export
 from stayline.streaming import job as job_module
@@ -129,3 +130,15 @@ def test_each_file_is_ingested_once_however_old(spark, tmp_path):
     refused = job.quarantine.read().select("file_name", "line_text").collect()
     assert [tuple(row) for row in refused] == [("9.csv", "cut,short")]
     assert by_key(job.overview(), "period")[9]["n_accounts"] == 4
+
+
+def test_loading_at_once_and_watching_never_share_a_folder(spark, tmp_path):
+    inbox = write_files(tmp_path / "inbox", {"1.csv": ["#account_id", "A"]})
+    export = Export.from_folder(spark, inbox)
+    ingest_export(export, f"{tmp_path}/loaded")
+    with pytest.raises(ValueError, match="loaded at once"):
+        ExportIngest(spark, f"{tmp_path}/loaded")
+
+    _catch_up(lambda: ExportIngest(spark, f"{tmp_path}/watched"), watch_export(spark, inbox))
+    with pytest.raises(ValueError, match="streaming job"):
+        ingest_export(export, f"{tmp_path}/watched")
