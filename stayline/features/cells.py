@@ -1,7 +1,7 @@
 """Hundreds of features at a time, by aggregating narrow and widening last.
 
 A *cell* is one account's statistics for one tally and category. An event is copied only to the
-two or three cells it feeds, so its cost does not grow with the number of columns. Cells are
+few cells that it feeds, so its cost does not grow with the number of columns. Cells are
 aggregated in two steps, first per counted item and then per cell. Both combine before their
 shuffle, so no task ever holds all the events or all the distinct items of a very busy account.
 """
@@ -89,6 +89,7 @@ class Cells:
     def parts(self, rows: DataFrame) -> DataFrame:
         """What each event of the activity adds to each ``slot``, and the ``item`` it counts."""
         tallies = list(self._kinds)
+        # A few rows per column, and layouts bound their columns.
         slots = local_table(
             rows.sparkSession,
             ((tallies.index(tally), value, slot) for (tally, value), slot in self._slots.items()),
@@ -100,7 +101,7 @@ class Cells:
         return (
             fan_out(rows, tallies)
             .selectExpr(*SHUFFLE_KEY, "_tally", "_category", f"{items} item", f"{amounts} amount")
-            .join(slots, ["_tally", "_category"])
+            .join(F.broadcast(slots), ["_tally", "_category"])
             .selectExpr(*SHUFFLE_KEY, "slot", "item", *parts)
         )
 

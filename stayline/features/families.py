@@ -74,14 +74,14 @@ def _clicks() -> list[Feature]:
 
 
 def _page_views() -> list[Feature]:
-    homepage = "view_user_homepage"
+    visits = Tally("view_user_homepage", where="NOT myself", item="target_uid")
     return [
         count("VIEW_page_{}", "view_page", by="page_name"),
         count("VIEW_page_shop", "view_shop_page"),
         count("VIEW_page_skill", "view_skill_page"),
-        count("VIEW_page_my_home", homepage, where="myself"),
-        count("VIEW_page_others_home", homepage, where="NOT myself"),
-        distinct("VIEW_page_others_home_nunique", homepage, "target_uid", where="NOT myself"),
+        count("VIEW_page_my_home", "view_user_homepage", where="myself"),
+        statistic("VIEW_page_others_home", visits, "events"),
+        statistic("VIEW_page_others_home_nunique", visits, "distinct_items"),
     ]
 
 

@@ -10,8 +10,9 @@ from stayline.features.direct import aggregate, relevant
 from stayline.features.spec import Feature, Tally, presence
 from stayline.functions.sql import any_of, identifier, text
 from stayline.operators.cleaning import APP_RULES, EventRules, activity
-from stayline.operators.joins import spread_join
+from stayline.operators.joins import lookup_join
 from stayline.schema import KEY, SHUFFLE_KEY
+from stayline.sources.scratch import materialize
 
 
 def category_rows(
@@ -29,8 +30,9 @@ def category_rows(
 
 def flag_categories(rows: DataFrame, by: str, condition: str, name: str) -> DataFrame:
     """Add a flag: whether any account's row of this period and category meets the condition."""
+    rows = materialize(rows)
     met = rows.where(condition).select("period", by).distinct().withColumn(name, F.lit(True))
-    return spread_join(rows, met, ["period", by], "account_id", "left").fillna({name: False})
+    return lookup_join(rows, met, ["period", by], "account_id", "left").fillna({name: False})
 
 
 def sparse_rows(
@@ -54,14 +56,15 @@ def dense_rows(
     blocks = {feature.zero_for for feature in features}
     if len(blocks) != 1 or () in blocks:
         raise ValueError("the features must all be zero-filled for the same accounts")
-    # The accounts are found as one more feature, so all three uses of `values` share one shuffle.
-    values = _values(activity(events, rules), [*features, presence("in_block", *blocks)])
+    # The block's accounts are found as one more feature, in the same pass over the log.
+    marked = [*features, presence("in_block", *blocks)]
+    values = materialize(_values(activity(events, rules), marked))
     marks_account = F.col("feature") == len(features)
     accounts = values.where(marks_account).select(*KEY)
     seen = values.where(~marks_account).select("period", "feature", "_category").distinct()
     at_zero = _per_feature(f.formula.format(*["0"] * len(f.inputs)) for f in features)
     filled = (
-        spread_join(accounts, seen, ["period"], "account_id")
+        lookup_join(accounts, seen, ["period"], "account_id")
         .join(values, [*SHUFFLE_KEY, "feature", "_category"], "left")
         .withColumn("value", F.expr(f"coalesce(value, {at_zero})"))
     )

@@ -41,7 +41,7 @@ def observed_vocabulary(
         fan_out(activity(events, rules), splits)
         .groupBy("_tally", "_category")
         .agg(F.count("*").alias("n_events"), F.min("period").alias("first_period"))
-        .join(sources, "_tally")
+        .join(F.broadcast(sources), "_tally")
         .selectExpr("event_name", "attribute", "_category AS value", "n_events", "first_period")
     )
 
@@ -79,7 +79,7 @@ def name_columns(
     reserved = local_table(spark, ((name,) for name in fixed), "base_name string")
     entry = ("feature", "event_name", "attribute", "value")
     return (
-        vocabulary.join(templates, ["event_name", "attribute"])
+        vocabulary.join(F.broadcast(templates), ["event_name", "attribute"])
         .selectExpr(*entry, "concat(prefix, value, suffix) AS base_name")
         .unionByName(reserved, allowMissingColumns=True)
         .selectExpr("*", "translate(base_name, '.`', '__') AS safe")

@@ -19,7 +19,7 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
 def local_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
-    """A table of known size, so Spark broadcasts it if it is small enough and not otherwise."""
+    """A DataFrame of Python rows. Going through Arrow spares it any Python worker."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

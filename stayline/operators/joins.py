@@ -5,20 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_SALTS = 512
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_SALTS = 256
 
 
-def spread_join(
+def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Inner, left or semi join to a much smaller ``lookup``, without sending a key to one task.
 
-    Spark broadcasts ``lookup`` if it measures small enough. If not, a salt drawn from the
-    many-valued column ``spread_by`` shares each key's rows among tasks.
+    ``lookup`` is measured first, so it should be cheap to compute. If it is small it is broadcast.
+    If not, a salt drawn from the many-valued column ``spread_by`` shares each key among tasks.
     """
+    (size,) = lookup.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(on), how)
+
     salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    # A salt that cannot be null adds no filter to `rows`, whose shuffle may be shared with others.
-    salt = f"coalesce(int(pmod(xxhash64({spread_by}), {salts})), 0)"
-    salted = rows.withColumn("_salt", F.expr(salt))
+    salted = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({spread_by}), {salts}))"))
     copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    # Spark's size estimate overlooks the copying, so left to itself it might still broadcast.
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -24,7 +24,7 @@ def attach_labels(
     maps a period to the one that labels it. All three columns are null in an unpaired period.
     """
     pairs = {period: label for period, label in pairs.items() if label is not None}
-    paired = pair_table(table.sparkSession, pairs)
+    paired = F.broadcast(pair_table(table.sparkSession, pairs))
     # Moving presence to the period it labels before removing repeats leaves it partitioned like
     # an aggregated `table`, so the join between them needs no further shuffle.
     returned = (

@@ -1,13 +1,13 @@
 """Periods: the numbered exports of a log. Only their order matters, never the gaps between."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayline.operators.bounded import collect_at_most, local_table
 
-# Over eleven years of hourly exports. Every table with one row per period is bounded by this.
+# Over eleven years of hourly exports. It makes a table with a row per period safe to broadcast.
 MAX_PERIODS = 100_000
 
 
@@ -31,13 +31,19 @@ def in_periods(rows: DataFrame, periods: Iterable[int]) -> DataFrame:
     return rows.where(f"period IN ({listed})" if listed else "false")
 
 
+def _per_period(spark: SparkSession, rows: Collection[tuple], schema: str) -> DataFrame:
+    if len(rows) > MAX_PERIODS:
+        raise ValueError(f"more than {MAX_PERIODS:,} periods")
+    return local_table(spark, rows, schema)
+
+
 def pair_table(spark: SparkSession, pairs: Mapping[int, int]) -> DataFrame:
-    return local_table(spark, pairs.items(), "period long, label_period long")
+    return _per_period(spark, pairs.items(), "period long, label_period long")
 
 
 def position_table(spark: SparkSession, periods: Sequence[int]) -> DataFrame:
     """Each period's ``position`` in the list, from 0, for counting distances across gaps."""
-    return local_table(spark, enumerate(periods), "position int, period long")
+    return _per_period(spark, list(enumerate(periods)), "position int, period long")
 
 
 def period_sizes(events: DataFrame) -> DataFrame:

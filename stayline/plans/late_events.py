@@ -28,7 +28,7 @@ def merge_late_events(table: Table, late: DataFrame) -> list[int]:
         .select("event.*")
     )
     # A correction may move an event to another period, so its old row is looked for everywhere.
-    replaced = stored.join(late.select("seq"), "seq", "left_semi").selectExpr(
+    replaced = stored.join(late.select("seq").distinct(), "seq", "left_semi").selectExpr(
         "seq", "period AS old_period", "delivery AS old_delivery"
     )
     is_newer = "old_delivery IS NULL OR delivery > old_delivery"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.operators.cleaning import APP_RULES, EventRules, activity
-from stayline.operators.joins import spread_join
+from stayline.operators.joins import lookup_join
 from stayline.sources.scratch import materialize
 
 WATCHED_ATTRIBUTES = (
@@ -39,7 +39,7 @@ def category_shifts(
     totals = counts.groupBy("attribute").agg(
         F.sum("n_old").alias("all_old"), F.sum("n_new").alias("all_new")
     )
-    return spread_join(counts, totals, ["attribute"], "value").selectExpr(
+    return lookup_join(counts, totals, ["attribute"], "value").selectExpr(
         *counts.columns,
         "try_divide(n_old, all_old) AS share_old",
         "try_divide(n_new, all_new) AS share_new",

@@ -79,17 +79,28 @@ def active_account_counts(summaries: DataFrame, span: int = 7) -> DataFrame:
     )
 
 
-def period_overlaps(summaries: DataFrame) -> DataFrame:
-    """For each period and each later one, the accounts active in both."""
+def period_overlaps(summaries: DataFrame, block_size: int = 8) -> DataFrame:
+    """For each period and each later one, the accounts active in both.
+
+    Periods are compared block against block, so a sketch is shuffled once per block, not per pair.
+    """
     periods = list_periods(summaries)
-    last = len(periods) - 1
-    placed = summaries.join(position_table(summaries.sparkSession, periods), "period")
-    later = placed.selectExpr("position AS later", "period AS later_period", "theta AS later_theta")
+    positions = F.broadcast(position_table(summaries.sparkSession, periods))
+    placed = summaries.join(positions, "period")
+    own, last = f"int(position DIV {block_size})", (len(periods) - 1) // block_size
+    earlier = placed.selectExpr(
+        "*", f"{own} AS block", f"explode(sequence({own}, {last})) AS later_block"
+    )
+    later = placed.selectExpr(
+        "period AS later_period",
+        "theta AS later_theta",
+        f"explode(sequence(0, {own})) AS block",
+        f"{own} AS later_block",
+    )
     both = "zeroifnull(theta_sketch_estimate(theta_intersection(theta, later_theta)))"
     return (
-        placed.where(f"position < {last}")
-        .selectExpr("*", f"explode(sequence(position + 1, {last})) AS later")
-        .join(later, "later")
+        earlier.join(later.hint("merge"), ["block", "later_block"])
+        .where("period < later_period")
         .selectExpr("period", "later_period", "n_active", f"{both} AS n_both")
         .selectExpr("*", "try_divide(least(n_both, n_active), n_active) AS return_rate")
     )

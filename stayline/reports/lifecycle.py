@@ -20,14 +20,14 @@ def _visits(events: DataFrame, periods: Sequence[int], rules: EventRules) -> Dat
         activity(events, rules)
         .groupBy(*SHUFFLE_KEY)
         .agg(F.count("*").alias("n_events"))
-        .join(position_table(events.sparkSession, periods), "period")
+        .join(F.broadcast(position_table(events.sparkSession, periods)), "period")
     )
 
 
 def cohorts(events: DataFrame, rules: EventRules = APP_RULES) -> DataFrame:
     """Of the accounts first active in each period, how many are active then and in later ones."""
     periods = list_periods(events)
-    positions = position_table(events.sparkSession, periods)
+    positions = F.broadcast(position_table(events.sparkSession, periods))
     # The map of a cohort has at most one entry per period.
     per_cohort = (
         _visits(events, periods, rules)

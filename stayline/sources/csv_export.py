@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayline.operators.bounded import local_table
-from stayline.operators.joins import spread_join
+from stayline.operators.joins import lookup_join
 from stayline.operators.periods import list_periods
 from stayline.schema import EVENT_FIELDS
 from stayline.sources import files
@@ -94,7 +94,7 @@ class Export:
         is_header = "line_text = header_line" if with_header_lines else "false"
         status = "IF(is_header AND status = 'good', 'bad_value', status)"
         self.lines = (
-            type_lines(spread_join(lines, readable, ["source"], "seq"))
+            type_lines(lookup_join(lines, readable, ["source"], "seq"))
             .withColumn("is_header", F.expr(is_header))
             .withColumn("status", F.expr(status))
             .selectExpr(

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from stayline.operators import joins
 from stayline.session import build_session
 from tests.samples import write_awkward_tables
 
@@ -50,8 +51,9 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_if_large(settings):
-    """Plan as for large data: nothing is broadcast and small partitions are not merged."""
+def as_if_large(settings, monkeypatch):
+    """Plan as for large data: nothing measures small enough to broadcast, or to merge."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

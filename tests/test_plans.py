@@ -9,7 +9,7 @@ from stayline.features.families import FAMILIES, choose, named
 from stayline.features.layout import Layout
 from stayline.features.long import dense_rows
 from stayline.features.wide import feature_block, labelled_table
-from stayline.operators.joins import spread_join
+from stayline.operators.joins import lookup_join
 from stayline.operators.periods import in_periods
 from stayline.queries.tables import app_log
 from stayline.sources.store import Table
@@ -27,7 +27,7 @@ def plan_of(capsys, settings):
 
 
 @pytest.mark.parametrize("families", [["vcr"], list(FAMILIES)])
-def test_more_families_add_no_scans_or_shuffles(spark, awkward_dir, plan_of, families):
+def test_more_families_add_no_scans_or_shuffles(spark, awkward_dir, plan_of, as_if_large, families):
     events = app_log(spark, awkward_dir)
     plan = plan_of(labelled_table(events, Layout.discover(events, choose(families))))
     assert plan.count("FileScan") == 3
@@ -50,10 +50,9 @@ def test_a_single_family_reads_only_its_events_and_columns(spark, awkward_dir, p
     assert plan.count("Exchange") == 1
 
 
-def test_a_dense_layout_scans_the_log_once(spark, awkward_dir, plan_of):
+def test_a_dense_layout_does_not_go_back_to_the_log(spark, awkward_dir, plan_of):
     flags = dense_rows(app_log(spark, awkward_dir), named("is_slide_TAB_{}"))
-    flags.collect()
-    assert plan_of(flags).partition("== Initial Plan ==")[0].count("FileScan") == 1
+    assert "FileScan" not in plan_of(flags)
 
 
 def test_choosing_periods_prunes_a_stored_table(spark, awkward_dir, tmp_path, plan_of):
@@ -65,7 +64,7 @@ def test_choosing_periods_prunes_a_stored_table(spark, awkward_dir, tmp_path, pl
 def test_a_join_on_one_hot_key_is_shared_among_tasks(spark, as_if_large):
     rows = spark.range(20_000).selectExpr("id", "id DIV 19999 AS period")
     lookup = spark.range(2).selectExpr("id AS period", "'x' AS value")
-    joined = spread_join(rows, lookup, ["period"], "id").select(F.spark_partition_id().alias("at"))
+    joined = lookup_join(rows, lookup, ["period"], "id").select(F.spark_partition_id().alias("at"))
     sizes = [row["count"] for row in joined.groupBy("at").count().collect()]
     assert sum(sizes) == 20_000
     assert max(sizes) < 10_000

@@ -42,7 +42,7 @@ def test_on_the_sample_tables(spark, data_dir, query, sql):
 
 
 @pytest.mark.parametrize(("query", "sql"), QUERIES)
-def test_on_awkward_rows_without_broadcasts(spark, awkward_dir, as_if_large, query, sql):
+def test_on_awkward_rows_planned_as_if_large(spark, awkward_dir, as_if_large, query, sql):
     assert_same_rows(query(spark, awkward_dir), run_sql(sql, awkward_dir))
 
 
