@@ -1,5 +1,7 @@
 """The families together: vocabularies, column names and the layouts of the feature table."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,12 @@ FIXED_VOCABULARY = {
 }
 
 
-def feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One row per period and account with all twelve families and a column per category seen."""
+def feature_table(
+    spark: SparkSession, sf_dir: str, families: Iterable[str] = tuple(FAMILIES)
+) -> DataFrame:
+    """One row per period and account with a column per category seen; all families by default."""
     events = app_log(spark, sf_dir)
-    return wide.feature_table(events, Layout.discover(events, choose(FAMILIES, profile=False)))
+    return wide.feature_table(events, Layout.discover(events, choose(families, profile=False)))
 
 
 def feature_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ SETTINGS = {
     # Event times have no zone; this keeps any zoned log from shifting with the host.
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # With the default of 100, repeated steps find their generated code evicted and start cold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming state has a row per account and never expires, so it must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -57,6 +57,8 @@ class ExportIngest(StreamJob):
         compact(self.quarantine)
 
     def read(self) -> DataFrame:
+        if not self.events.version:
+            return Export.from_parts(self.spark, []).events()
         return self.events.read()
 
     def overview(self) -> DataFrame:

@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -67,7 +68,7 @@ def test_collecting_too_much_fails(spark):
 
 
 def _session_on_a_cluster(settings: dict) -> SimpleNamespace:
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=id)
+    context = Mock(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
