@@ -1,7 +1,7 @@
 """Training, judging and using the churn model.
 
-The library's jobs fit 3000 trees by default, which takes hours. These queries are meant to be
-waited for, so they fit a short ensemble unless they are given other ``boosting`` settings.
+The library's jobs fit 3000 trees by default, at one Spark job per tree level. These queries are
+meant to be waited for, so they fit a short ensemble unless given other ``boosting`` settings.
 """
 
 from pyspark.sql import DataFrame, SparkSession

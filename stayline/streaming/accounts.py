@@ -79,22 +79,32 @@ class Features(StreamJob):
         self.cells = Cells([*layout.columns, BEHAVIOUR])
         self.partials = Table(spark, f"{folder}/partials")
         self.table = KeyedTable(spark, f"{folder}/features", SHUFFLE_KEY)
+        saved = self.partials.notes.get("layout")
+        if saved and Layout.from_dict(saved) != layout:
+            raise ValueError(f"{folder} holds the cells of another layout")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return self.cells.parts(activity(stream))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        outputs = (f"{self.cells.sql(c)} AS {identifier(c.name)}" for c in self.layout.columns)
         with cached(Cells.combine(batch)) as added:
-            append_once(self.partials, added, batch_id)
-            stored = self.partials.read(list_periods(added))
-            touched = stored.join(added.select(*KEY).distinct(), list(KEY), "left_semi")
-            self.table.upsert(
-                self.cells.gather(Cells.combine(touched))
-                .where(f"{self.cells.sql(BEHAVIOUR)} IS NOT NULL")
-                .selectExpr(*KEY, *outputs)
-            )
+            append_once(self.partials, added, batch_id, layout=self.layout.to_dict())
+            self.table.upsert(self.recompute(self.partials.read(list_periods(added)), added))
         compact(self.partials, Cells.combine)
 
+    def recompute(self, partials: DataFrame, touched: DataFrame) -> DataFrame:
+        """The feature rows of the periods and accounts in ``touched``.
+
+        They are picked after gathering, when even the busiest account is one row. Spark picks them
+        earlier by itself if they are few enough to broadcast.
+        """
+        outputs = (f"{self.cells.sql(c)} AS {identifier(c.name)}" for c in self.layout.columns)
+        return (
+            self.cells.gather(Cells.combine(partials))
+            .join(touched.select(*SHUFFLE_KEY).distinct(), list(SHUFFLE_KEY), "left_semi")
+            .where(f"{self.cells.sql(BEHAVIOUR)} IS NOT NULL")
+            .selectExpr(*KEY, *outputs)
+        )
+
     def read(self) -> DataFrame:
         return self.table.read()

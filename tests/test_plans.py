@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs hold up on a large log."""
 
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from stayline.operators.joins import lookup_join
 from stayline.operators.periods import in_periods
 from stayline.queries.tables import app_log
 from stayline.sources.store import Table
+from stayline.streaming.accounts import Features
 
 
 @pytest.fixture
@@ -35,14 +37,26 @@ def test_more_families_add_no_scans_or_shuffles(spark, awkward_dir, plan_of, as_
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|Window|Expand", plan)
 
 
-def test_every_shuffle_of_the_training_table_follows_an_aggregate(spark, awkward_dir, plan_of):
-    events = app_log(spark, awkward_dir)
-    lines = plan_of(labelled_table(events, Layout.discover(events, choose()))).splitlines()
-    inputs = [below for line, below in zip(lines, lines[1:]) if "Exchange hash" in line]
+def _assert_combines_before_every_shuffle(plan: str) -> None:
+    inputs = [below for line, below in pairwise(plan.splitlines()) if "Exchange hash" in line]
     assert inputs
     assert all("Aggregate" in line for line in inputs)
 
 
+def test_the_training_table_never_shuffles_raw_rows(spark, awkward_dir, plan_of, as_if_large):
+    events = app_log(spark, awkward_dir)
+    table = labelled_table(events, Layout.discover(events, choose()))
+    _assert_combines_before_every_shuffle(plan_of(table))
+
+
+def test_streamed_features_never_shuffle_raw_rows(
+    spark, awkward_dir, tmp_path, plan_of, as_if_large
+):
+    job = Features(spark, str(tmp_path), Layout.of(named("VIEW_rooms_uniqueRoomCnt")))
+    parts = job.changes(app_log(spark, awkward_dir))
+    _assert_combines_before_every_shuffle(plan_of(job.recompute(parts, parts)))
+
+
 def test_a_single_family_reads_only_its_events_and_columns(spark, awkward_dir, plan_of):
     plan = plan_of(feature_block(app_log(spark, awkward_dir), named("DURATION_room_sum")))
     assert "EqualTo(event_name,exit_room)" in plan

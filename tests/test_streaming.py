@@ -70,6 +70,8 @@ def test_features_count_a_repeated_batch_once(spark, tmp_path):
     layout = Layout.discover(events, choose(["cte", "vcr", "dur"], profile=False))
     stored = _after_two_batches(Feed(spark, tmp_path, Features, layout), "features")
     assert_same_rows(stored, feature_table(events, layout))
+    with pytest.raises(ValueError, match="another layout"):
+        Features(spark, f"{tmp_path}/job", Layout.of(layout.features))
 
 
 def test_an_older_event_never_replaces_a_profile(spark, tmp_path):
