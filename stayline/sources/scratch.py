@@ -1,23 +1,29 @@
 """Working storage that outlives executors, in the folder named by ``spark.checkpoint.dir``."""
 
+import os
 import re
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+LOCAL_FOLDER_VARIABLE = "STAYLINE_LOCAL_SCRATCH"
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-process session may go without one."""
+    """The session's checkpoint folder.
+
+    A single-process session without one may name it in ``STAYLINE_LOCAL_SCRATCH`` instead.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    if not folder and re.fullmatch(r"local(\[.*\])?", context.master):
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="stayline-")
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -29,9 +35,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, for use by several later steps."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once, into the shared folder, for use by several later steps.
+
+    Nothing can need the shuffle files behind a checkpoint, so Spark is told to drop them at once.
+    A job then takes the disk of its largest step rather than that of all its steps together.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        # The setting binds to a plan when it is made, which also leaves the caller's plan alone.
+        return rows.select("*").checkpoint()
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
 
 
 @contextmanager
