@@ -7,15 +7,26 @@ carries the lines within a window's reach: the next one is never farther away, s
 matches overlap and merge into the whole run, and no row grows with its document.
 """
 
+from hashlib import blake2b
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.llm.groups import with_group_totals
-from stayline.llm.texts import document_key
-from stayline.llm.units import cut_repeats, unit_digests
+from stayline.llm.texts import document_key, text_udf, whole_text
+from stayline.llm.units import UNITS, cut_repeats
 from stayline.sources.scratch import materialize
 
 
+def _hash_lines(texts: pa.Array) -> pa.Array:
+    def hash_of(line: str) -> int:
+        return int.from_bytes(blake2b(line.strip().encode(), digest_size=8).digest(), signed=True)
+
+    hashes = [[*map(hash_of, UNITS["line"].findall(text))] for text in texts.to_pylist()]
+    return pa.array(hashes, pa.list_(pa.int64()))
+
+
 def _place_of_minimum(hashes: str, start: str, window: int) -> str:
     """The index of the least hash in the window that begins at index ``start``; first on ties."""
     lines = f"slice({hashes}, {start} + 1, {window})"
@@ -74,10 +85,10 @@ def _extend(matches: DataFrame, window: int) -> DataFrame:
         .where(f"back + 1 + ahead >= {window}")
         .selectExpr(
             "doc",
-            "line - back AS first_unit",
-            "line + ahead AS last_unit",
+            "line - back AS first",
+            "line + ahead AS last",
             "source.doc.doc_id AS source_id",
-            "source.line - back AS source_unit",
+            "source.line - back AS source_first",
         )
     )
 
@@ -92,10 +103,9 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    lines = unit_digests(docs, document_key(), "line", str.strip).selectExpr(
-        "doc", "transform(digests, digest -> xxhash64(digest)) AS hashes"
-    )
+    hashes = text_udf(_hash_lines, "array<long>")(whole_text())
+    lines = materialize(docs.select(document_key().alias("doc"), hashes.alias("hashes")))
     marks = fingerprints(lines, min_lines)
     shared = materialize(with_group_totals(marks, ["fingerprint"], ["doc", "line"], min_size=2))
     repeats = _extend(_join_to_earlier(shared, min_lines), min_lines)
-    return cut_repeats(docs, document_key(), repeats, "line")
+    return cut_repeats(docs, document_key(), repeats, "line", min_lines)

@@ -1,47 +1,110 @@
-"""Repeated passages, found by hashing normalised lines or paragraphs across the whole corpus."""
+"""Repeated passages, found by hashing normalised lines or paragraphs across the whole corpus.
+
+Digests are grouped, the earliest occurrence of each is kept, and the others are removed. A passage
+pasted into the middle of a line changes that line's digest, so overlapping *fragments* of the text
+are units too. They start where the words themselves say, hence at the same places in every copy.
+Digests have 64 bits: among 10^12 units, about one in twenty million is taken for another.
+"""
 
 import unicodedata
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayline.llm.arrays import hash_strings, lists_by_owner, mix, places_of, structs
 from stayline.llm.groups import with_group_totals
-from stayline.llm.texts import document_key
-from stayline.llm.units import cut_repeats, unit_digests
+from stayline.llm.texts import NON_SPACE, Words, document_key, ngram_hashes, text_udf, whole_text
+from stayline.llm.units import cut_repeats
+from stayline.sources.scratch import materialize
+
+# How many line breaks between two words end a unit.
+LINE_BREAKS = {"line": 1, "paragraph": 2}
+
+
+def _normalised_hashes(words: Words) -> np.ndarray:
+    coded = words.strings().dictionary_encode()
+    distinct = coded.dictionary.cast(pa.string()).to_pylist()
+    folded = [unicodedata.normalize("NFKC", word).casefold() for word in distinct]
+    return hash_strings(pa.array(folded, pa.string()))[coded.indices.to_numpy()]
+
+
+def _whole_units(words: Words, hashes: np.ndarray, unit: str) -> tuple[np.ndarray, ...]:
+    breaks_before = np.searchsorted(np.flatnonzero(words.data == ord("\n")), words.starts)
+    opens = np.diff(breaks_before, prepend=0) >= LINE_BREAKS[unit]
+    bounds = np.append(np.flatnonzero(opens | (places_of(words.offsets) == 0)), len(hashes))
+    digests = np.add.reduceat(mix(hashes + mix(places_of(bounds))), bounds[:-1])
+    return digests, bounds[:-1], bounds[1:] - 1
 
 
-def normalise(unit: str) -> str:
-    """Fold Unicode form, case and spacing, which copying and pasting tend to change."""
-    return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
+def _fragments(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Of every ``size`` consecutive stretches of ``size`` words, the one with the least digest."""
+    digests = ngram_hashes(hashes, words.offsets, size)
+    padded = np.append(np.zeros(size, np.uint64), digests)
+    least = sliding_window_view(padded, size)[1:].argmin(axis=1) + np.arange(len(digests)) - size + 1
+    lasts = least[places_of(words.offsets) >= 2 * size - 2]
+    lasts = lasts[np.diff(lasts, prepend=-1) > 0]
+    return digests[lasts], lasts - size + 1, lasts
+
+
+def _hash_units(unit: str, fragment_words: int | None, texts: pa.Array) -> pa.Array:
+    words = Words.split(texts, NON_SPACE)
+    hashes = _normalised_hashes(words)
+    kinds = [_whole_units(words, hashes, unit)]
+    if fragment_words:
+        kinds.append(_fragments(words, hashes, fragment_words))
+    digests, firsts, lasts = map(np.concatenate, zip(*kinds))
+    order = np.argsort(firsts, kind="stable")
+    owners = words.text_of(firsts[order])
+    units = structs(
+        digest=digests[order].view(np.int64),
+        first=firsts[order] - words.offsets[owners],
+        last=lasts[order] - words.offsets[owners],
+    )
+    return lists_by_owner(units, owners, len(texts))
 
 
 def remove_repeated_passages(
-    docs: DataFrame, unit: str = "line", min_words: int = 20, rank: Column | None = None
+    docs: DataFrame,
+    unit: str = "line",
+    fragment_words: int | None = 16,
+    min_words: int = 20,
+    rank: Column | None = None,
 ) -> DataFrame:
-    """Keep the earliest occurrence of each ``unit`` (line, paragraph or sentence); remove the rest.
+    """Keep the earliest occurrence of each line (or paragraph) and fragment; remove the rest.
 
-    Occurrences are ordered by ``rank`` (least first, nulls last), then by id and place in the text.
-    Repeated units that follow one another form a passage. One of fewer than ``min_words`` words,
-    such as a heading or a greeting, is no sign of copying and stays; 0 removes every repeat. Blank
-    units are never repeats, and a null text comes back empty. Rows equal in id, text and rank are
-    one document and get the same result. The columns are those of ``units.cut_repeats``, whose
+    Units are compared with Unicode form, case and ASCII spacing folded. Occurrences are ordered by
+    ``rank`` (least first, nulls last), then by id and place in the text. Repeats that touch form a
+    passage. One of fewer than ``min_words`` words, such as a heading, is no sign of copying and
+    stays. Fragments leave fewer than ``fragment_words`` words at either end of a copy, so by
+    default every repeat of 50 words is caught; None compares whole units only.
+
+    Blank units are never repeats, and a null text comes back empty. Rows equal in id, text and rank
+    are one document and get the same result. The columns are those of ``units.cut_repeats``, whose
     offsets refer to the text before it was normalised.
     """
-    rank = F.lit(0) if rank is None else rank
-    key = F.struct(rank.isNull().alias("unranked"), rank.alias("rank"), document_key().alias("key"))
-    units = unit_digests(docs, key, unit, normalise).select(
-        "doc", F.posexplode("digests").alias("unit", "digest")
+    if unit not in LINE_BREAKS:
+        raise ValueError(f"unit must be one of {', '.join(LINE_BREAKS)}")
+    ranking = [] if rank is None else [rank.isNull().alias("unranked"), rank.alias("rank")]
+    key = F.struct(*ranking, document_key().alias("key"))
+    hash_units = text_udf(
+        partial(_hash_units, unit, fragment_words),
+        "array<struct<digest: long, first: int, last: int>>",
     )
-    earliest = F.min(F.struct("doc", "unit")).alias("source")
+    hashed = materialize(docs.select(key.alias("doc"), hash_units(whole_text()).alias("units")))
+    units = hashed.select("doc", F.inline("units"))
+
+    # Most digests occur once, and a bare count sets them aside far more cheaply than ranking would.
+    # Stored, it is shuffled afresh for the join, which lets adaptive execution split a hot digest.
+    recurring = materialize(units.groupBy("digest").count().where("count > 1").select("digest"))
+    occurrences = materialize(units.join(recurring, "digest", "left_semi"))
+    earliest = F.min(F.struct("doc", "first")).alias("source")
     repeats = (
-        with_group_totals(units, ["digest"], ["doc", "unit"], earliest, min_size=2)
-        .where("doc != source.doc OR unit != source.unit")
-        .selectExpr(
-            "doc",
-            "unit AS first_unit",
-            "unit AS last_unit",
-            "source.doc.key.doc_id AS source_id",
-            "source.unit AS source_unit",
-        )
+        with_group_totals(occurrences, ["digest"], ["doc", "first"], earliest)
+        .where("doc != source.doc OR first != source.first")
+        .selectExpr("*", "source.doc.key.doc_id AS source_id", "source.first AS source_first")
     )
-    return cut_repeats(docs, key, repeats, unit, min_words)
+    return cut_repeats(docs, key, repeats, "word", min_words)

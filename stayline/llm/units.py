@@ -1,25 +1,19 @@
-"""Lines, paragraphs or sentences of a text: hashing them, and cutting repeated ones out again."""
+"""Cutting repeated lines or words out of texts, with a record of where they stood."""
 
 import re
-from collections.abc import Callable
 from functools import partial
-from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.llm.texts import text_udf, whole_text
-from stayline.sources.scratch import materialize
 
-# What ends a unit of each kind.
-UNIT_ENDS = {"line": r"\n", "paragraph": r"\n\s*\n", "sentence": r"\n|[.!?]\s"}
-
-
-def unit_spans(text: str, unit: str) -> list[tuple[int, int]]:
-    """The character ranges of the units that are not blank, each with its ending."""
-    cuts = [0, *(ending.end() for ending in re.finditer(UNIT_ENDS[unit], text)), len(text)]
-    return [(start, end) for start, end in zip(cuts, cuts[1:]) if text[start:end].strip()]
+# A line that is not blank, with its line break, and a word with the white space after it.
+UNITS = {
+    "line": re.compile(r"^[^\S\n]*+\S.*\n?", re.MULTILINE),
+    "word": re.compile(r"\S+\s*", re.ASCII),
+}
 
 
 def text_without(text: str, spans: list[dict]) -> str:
@@ -29,44 +23,28 @@ def text_without(text: str, spans: list[dict]) -> str:
     return "".join(text[start:end] for start, end in zip(kept_from, kept_to))
 
 
-def _digest_units(unit: str, normalise: Callable[[str], str], texts: pa.Array) -> pa.Array:
-    digests = [
-        [
-            blake2b(normalise(text[start:end]).encode(), digest_size=16).digest()
-            for start, end in unit_spans(text, unit)
-        ]
-        for text in texts.to_pylist()
-    ]
-    return pa.array(digests, pa.list_(pa.binary()))
-
-
-def unit_digests(
-    docs: DataFrame, key: Column, unit: str, normalise: Callable[[str], str]
-) -> DataFrame:
-    """A stored table of ``doc`` (the key) and the 128-bit ``digests`` of its normalised units."""
-    if unit not in UNIT_ENDS:
-        raise ValueError(f"unit must be one of {', '.join(UNIT_ENDS)}")
-    digests = text_udf(partial(_digest_units, unit, normalise), "array<binary>")
-    return materialize(docs.select(key.alias("doc"), digests(whole_text()).alias("digests")))
-
-
-def _merge_runs(text: str, repeats: list[dict], unit: str, min_words: int) -> list[dict]:
+def _merge_runs(text: str, repeats: list[dict], unit: str, min_units: int) -> list[dict]:
     runs = []
     for repeat in repeats:
-        if runs and repeat["first_unit"] <= runs[-1]["last_unit"] + 1:
-            runs[-1]["last_unit"] = max(runs[-1]["last_unit"], repeat["last_unit"])
+        if runs and repeat["first"] <= runs[-1]["last"] + 1:
+            runs[-1]["last"] = max(runs[-1]["last"], repeat["last"])
         else:
             runs.append(repeat)
-    spans = unit_spans(text, unit)
+    runs = [run for run in runs if run["last"] - run["first"] + 1 >= min_units]
+    units = list(UNITS[unit].finditer(text)) if runs else []
     for run in runs:
-        run["start"], run["end"] = spans[run["first_unit"]][0], spans[run["last_unit"]][1]
-    return [run for run in runs if len(text[run["start"] : run["end"]].split()) >= min_words]
+        start, end = units[run["first"]].start(), units[run["last"]].end()
+        if start and text[start - 1] != "\n":
+            # What is left of the line keeps its ending.
+            end = start + len(text[start:end].rstrip("\r\n"))
+        run.update(start=start, end=end)
+    return runs
 
 
-def _cut_runs(unit: str, min_words: int, texts: pa.Array, repeats: pa.Array) -> pa.Array:
+def _cut_runs(unit: str, min_units: int, texts: pa.Array, repeats: pa.Array) -> pa.Array:
     cleaned, removed = [], []
     for text, found in zip(texts.to_pylist(), repeats.to_pylist()):
-        removed.append(_merge_runs(text, found, unit, min_words) if found else [])
+        removed.append(_merge_runs(text, found or [], unit, min_units))
         cleaned.append(text_without(text, removed[-1]))
     run_type = pa.struct([("start", pa.int32()), ("end", pa.int32()), *repeats.type.value_type])
     return pa.StructArray.from_arrays(
@@ -75,24 +53,25 @@ def _cut_runs(unit: str, min_words: int, texts: pa.Array, repeats: pa.Array) ->
 
 
 def cut_repeats(
-    docs: DataFrame, key: Column, repeats: DataFrame, unit: str, min_words: int = 0
+    docs: DataFrame, key: Column, repeats: DataFrame, unit: str, min_units: int
 ) -> DataFrame:
-    """Take ``repeats`` (doc, first_unit, last_unit, source_id, source_unit) out of the texts.
+    """Take ``repeats`` (doc, first, last, source_id, source_first) out of the texts.
 
-    Repeats that touch form a run, and runs of fewer than ``min_words`` words stay. Per row:
-    ``doc_id``, the remaining ``text``, ``n_units_removed``, ``n_chars_removed`` and ``removed``,
-    which lists each run's character range in the original text, its units (counted from 0 without
-    blank ones), and the document and unit where its beginning was seen before.
+    Places are in ``unit``s, counted from 0. Repeats that touch form a run, and runs of fewer than
+    ``min_units`` stay. Per row: ``doc_id``, the remaining ``text``, ``n_lines_removed`` or
+    ``n_words_removed``, ``n_chars_removed`` and ``removed``. That lists each run's characters in
+    the original text, its first and last unit, and where its beginning was seen before.
     """
-    fields = ["first_unit", "last_unit", "source_id", "source_unit"]
+    fields = ["first", "last", "source_id", "source_first"]
     by_document = repeats.groupBy("doc").agg(
         F.sort_array(F.collect_set(F.struct(*fields))).alias("repeats")
     )
     run_type = ", ".join(f"{name}: {dict(repeats.dtypes)[name]}" for name in fields)
     cut = text_udf(
-        partial(_cut_runs, unit, min_words),
+        partial(_cut_runs, unit, min_units),
         f"struct<text: string, removed: array<struct<start: int, end: int, {run_type}>>>",
     )
+    total = "aggregate(cut.removed, 0L, (n, run) -> n + {})"
     return (
         docs.select(key.alias("doc"), "doc_id", whole_text().alias("text"))
         .join(by_document, "doc", "left")
@@ -100,9 +79,8 @@ def cut_repeats(
         .selectExpr(
             "doc_id",
             "cut.text",
-            """aggregate(cut.removed, 0L, (n, run) -> n + run.last_unit - run.first_unit + 1)
-               AS n_units_removed""",
-            "aggregate(cut.removed, 0L, (n, run) -> n + run.end - run.start) AS n_chars_removed",
+            f"{total.format('run.last - run.first + 1')} AS n_{unit}s_removed",
+            f"{total.format('run.end - run.start')} AS n_chars_removed",
             "cut.removed",
         )
     )
