@@ -84,7 +84,8 @@ def _describe_sets(similarity: Similarity, block: Block, joined: pa.Table) -> pa
     part, whole = similarity.ratio
     sizes = np.bincount(owners, minlength=n_docs)
     shared = counts > own_counts
-    prefixes = np.bincount(owners[shared], minlength=n_docs) + (-sizes * part // whole) + 1
+    least_overlaps = np.maximum((sizes * part + whole - 1) // whole, 1)
+    prefixes = np.bincount(owners[shared], minlength=n_docs) - least_overlaps + 1
     kept = np.flatnonzero(shared & (prefixes > 0)[owners])
     kept = kept[np.lexsort((which[kept], counts[kept], owners[kept]))]
     owners, counts = owners[kept], counts[kept]
