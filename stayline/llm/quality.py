@@ -89,12 +89,13 @@ class Lines:
         numbers = filled - np.searchsorted(bounds, words.text_offsets)[owners]
         return cls(np.searchsorted(owners, np.arange(len(texts) + 1)), numbers, lengths, measures)
 
-    def features(self) -> np.ndarray:
-        """Each line's measures beside its neighbours'; at an end of the text, beside its own."""
-        at, owners = np.arange(len(self.lengths)), owners_of(self.offsets)
-        before = np.maximum(at - 1, self.offsets[owners])
-        after = np.minimum(at + 1, self.offsets[owners + 1] - 1)
-        return np.hstack([self.measures, self.measures[before], self.measures[after]])
+
+def _with_neighbours(measures: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A bias, and each line's measures beside its neighbours'; at a chain's end, beside its own."""
+    at, owners = np.arange(len(measures)), owners_of(offsets)
+    before = np.maximum(at - 1, offsets[owners])
+    after = np.minimum(at + 1, offsets[owners + 1] - 1)
+    return np.hstack([np.ones_like(measures[:, :1]), measures, measures[before], measures[after]])
 
 
 def _ends_repeated_phrase(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -104,25 +105,17 @@ def _ends_repeated_phrase(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray
     return counts[which] > 1
 
 
-def _stretch_features(texts: pa.Array) -> pa.Array:
+def _stretch_measures(texts: pa.Array) -> pa.Array:
     lines = Lines.of(texts)
-    features = lines.features().astype(np.float32)
+    measures = lines.measures.astype(np.float32)
     starts = np.flatnonzero(places_of(lines.offsets) % STRETCH_LINES == 0)
-    stretches = packed(features.ravel(), np.append(starts, len(features)) * features.shape[1])
+    stretches = packed(measures.ravel(), np.append(starts, len(measures)) * _N_MEASURES)
     return lists_by_owner(stretches, owners_of(lines.offsets)[starts], len(texts))
 
 
-def _standardised(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
-    """Features in standard units, and a column of ones for the bias."""
-    scaled = np.ones((len(features), features.shape[1] + 1), features.dtype)
-    np.subtract(features, centre, out=scaled[:, 1:])
-    scaled[:, 1:] /= spread
-    return scaled
-
-
 @dataclass(frozen=True)
 class QualityModel:
-    """A fitted field, with the ``centre`` and ``spread`` of the features it was fitted on."""
+    """A fitted field, with the ``centre`` and ``spread`` of the measures it was fitted on."""
 
     field: ChainCRF
     centre: np.ndarray
@@ -137,27 +130,27 @@ class QualityModel:
         documents and as many stretches, which bounds the lines that are gathered for fitting.
         With no usable label, every line is as likely good as bad.
         """
-        stretches = text_udf(_stretch_features, "array<binary>")
+        stretches = text_udf(_stretch_measures, "array<binary>")
         sample = (
             labelled_sample(docs, labels, max_examples)
-            .select("label", F.explode(stretches("text")).alias("features"))
-            .orderBy(F.xxhash64("features"), "label")
+            .select("label", F.explode(stretches("text")).alias("measures"))
+            .orderBy(F.xxhash64("measures"), "label")
             .limit(max_examples)
             .toArrow()
         )
-        values, offsets = unpacked(sample["features"], np.float32)
-        features, offsets = values.reshape(-1, 3 * _N_MEASURES), offsets // (3 * _N_MEASURES)
+        values, offsets = unpacked(sample["measures"], np.float32)
+        measures, offsets = values.reshape(-1, _N_MEASURES), offsets // _N_MEASURES
         line_labels = np.repeat(sample["label"].to_numpy(), np.diff(offsets))
         chains = np.append(offsets[:-1:STRETCHES_PER_CHAIN], offsets[-1])
 
-        known = features if len(features) else np.zeros((1, features.shape[1]), np.float32)
+        known = measures if len(measures) else np.zeros((1, _N_MEASURES), np.float32)
         centre, spread = known.mean(axis=0), known.std(axis=0) + 0.01
-        field = ChainCRF.fit(_standardised(features, centre, spread), line_labels, chains)
-        return cls(field, centre, spread)
+        features = _with_neighbours((measures - centre) / spread, chains)
+        return cls(ChainCRF.fit(features, line_labels, chains), centre, spread)
 
     def _judge_lines(self, texts: pa.Array) -> pa.Array:
         lines = Lines.of(texts)
-        features = _standardised(lines.features(), self.centre, self.spread)
+        features = _with_neighbours((lines.measures - self.centre) / self.spread, lines.offsets)
         good, owners = self.field.marginals(features, lines.offsets), owners_of(lines.offsets)
         total = np.maximum(np.bincount(owners, lines.lengths, len(texts)), 1)
         judged = structs(line=lines.numbers, n_chars=lines.lengths, p_good=good, good=good >= 0.5)
