@@ -4,12 +4,14 @@ import os
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 LOCAL_FOLDER_VARIABLE = "STAYLINE_LOCAL_SCRATCH"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_changing_settings = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,13 +44,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     shared_folder(spark)
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
-        # The setting binds to a plan when it is made, which also leaves the caller's plan alone.
-        return rows.select("*").checkpoint()
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+    # The setting binds to a plan when it is made, so it is on only while this one is.
+    with _changing_settings:
+        before = spark.conf.get(_DROP_SHUFFLE_FILES)
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+        try:
+            planned = rows.select("*")
+        finally:
+            spark.conf.set(_DROP_SHUFFLE_FILES, before)
+    return planned.checkpoint()
 
 
 @contextmanager
