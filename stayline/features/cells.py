@@ -77,7 +77,8 @@ def fan_out(rows: DataFrame, tallies: Sequence[Tally]) -> DataFrame:
 class Cells:
     """The cells behind a list of feature columns, each numbered by a ``slot``."""
 
-    def __init__(self, columns: Collection[FeatureColumn]):
+    def __init__(self, columns: Collection[FeatureColumn], keys: Sequence[str] = SHUFFLE_KEY):
+        self._keys = keys
         reads = [(column, *read) for column in columns for read in column.feature.reads]
         cells = dict.fromkeys(self._cell(column, tally) for column, tally, _ in reads)
         self._slots: Mapping[tuple[Tally, str], int] = {c: slot for slot, c in enumerate(cells)}
@@ -100,16 +101,16 @@ class Cells:
         parts = (f"{value} AS {name}" for name, (value, _) in _PARTS.items())
         return (
             fan_out(rows, tallies)
-            .selectExpr(*SHUFFLE_KEY, "_tally", "_category", f"{items} item", f"{amounts} amount")
+            .selectExpr(*self._keys, "_tally", "_category", f"{items} item", f"{amounts} amount")
             .join(F.broadcast(slots), ["_tally", "_category"])
-            .selectExpr(*SHUFFLE_KEY, "slot", "item", *parts)
+            .selectExpr(*self._keys, "slot", "item", *parts)
         )
 
     @staticmethod
     def combine(parts: DataFrame) -> DataFrame:
         """Partial cells: one row per period, account, slot and item. They can be combined again."""
         merged = (F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in _PARTS.items())
-        return parts.groupBy(*SHUFFLE_KEY, "slot", "item").agg(*merged)
+        return parts.groupBy(*parts.drop(*_PARTS).columns).agg(*merged)
 
     def gather(self, partials: DataFrame) -> DataFrame:
         """One row per period and account with a map of ``cells``, at most one per slot."""
@@ -121,9 +122,9 @@ class Cells:
             for index, block in enumerate(self._blocks)
         )
         return (
-            partials.groupBy(*SHUFFLE_KEY, "slot")
+            partials.groupBy(*self._keys, "slot")
             .agg(F.expr(f"struct({cell}) AS cell"))
-            .groupBy(*SHUFFLE_KEY)
+            .groupBy(*self._keys)
             .agg(F.expr("map_from_entries(collect_list(struct(slot, cell))) AS cells"))
             .selectExpr("*", *in_blocks)
         )

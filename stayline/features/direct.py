@@ -5,11 +5,13 @@ For hundreds, see ``cells``.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.features.spec import AnyFeature, Last, Statistic, Tally
+from stayline.features.cells import Cells
+from stayline.features.spec import AnyFeature, Feature, FeatureColumn, Last, Statistic, Tally
 from stayline.functions.scalars import RECENCY, measured
 from stayline.functions.sql import any_of, identifier
 
@@ -44,11 +46,33 @@ def relevant(features: Iterable[AnyFeature]) -> str:
     return any_of(conditions)
 
 
+def _through_cells(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, Feature]) -> DataFrame:
+    """Count distinct items in two steps, where Spark would copy every row for each such count."""
+
+    def unsplit(feature: Feature) -> Feature:
+        inputs = tuple((replace(tally, by=None), kind) for tally, kind in feature.inputs)
+        return replace(feature, name="", inputs=inputs)
+
+    wanted = [FeatureColumn(name, unsplit(feature)) for name, feature in columns.items()]
+    aliases = {f"_key{at}": key for at, key in enumerate(keys)}
+    cells = Cells(wanted, list(aliases))
+    parts = cells.parts(rows.withColumns({alias: F.col(key) for alias, key in aliases.items()}))
+    return cells.gather(Cells.combine(parts)).selectExpr(
+        *(f"{alias} AS {key}" for alias, key in aliases.items()),
+        *(f"{cells.sql(column)} AS {identifier(column.name)}" for column in wanted),
+    )
+
+
 def aggregate(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, AnyFeature]) -> DataFrame:
     """Group activity by ``keys`` and compute each feature under its name in ``columns``.
 
-    Splitting is left to the caller, who puts the category among the keys.
+    Splitting is left to the caller, who puts the category among the keys. Every row must be
+    ``relevant`` to some feature.
     """
+    if all(isinstance(feature, Feature) for feature in columns.values()):
+        reads = {read for feature in columns.values() for read in feature.inputs}
+        if sum(kind == "distinct_items" for _, kind in reads) > 1:
+            return _through_cells(rows, keys, columns)
     aggregates, outputs = [], []
     latest: dict[str, list[str]] = {}
     for index, (name, feature) in enumerate(columns.items()):

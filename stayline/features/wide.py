@@ -10,7 +10,7 @@ from stayline.features.layout import Layout
 from stayline.features.spec import AnyFeature, Feature, FeatureColumn, Last, count, is_split
 from stayline.functions.sql import identifier
 from stayline.operators.cleaning import APP_RULES, EventRules, activity
-from stayline.operators.labels import attach_labels
+from stayline.operators.labels import attach_labels, labelled_accounts
 from stayline.operators.periods import in_periods, list_periods, pair_periods
 from stayline.schema import KEY, LABEL_COLUMNS, SHUFFLE_KEY
 
@@ -69,6 +69,8 @@ def labelled_table(
     if pairs is None:
         pairs = pair_periods(list_periods(events))
     rows = activity(events, rules)
+    if not layout.columns:
+        return labelled_accounts(rows, pairs)
     table, outputs = _aggregated(in_periods(rows, pairs), layout)
     return attach_labels(table, rows, pairs).selectExpr(*KEY, *outputs, *LABEL_COLUMNS)
 

@@ -41,3 +41,23 @@ def attach_labels(
         .withColumn("retained", F.expr("IF(label_period IS NULL, NULL, coalesce(retained, 0))"))
         .withColumn("churned", F.expr("1 - retained"))
     )
+
+
+def labelled_accounts(rows: DataFrame, pairs: Mapping[int, int | None]) -> DataFrame:
+    """The key and labels of each case in the activity ``rows``, from one pass and one shuffle.
+
+    An event goes to its own period as behaviour, and to any period that it labels as a return.
+    """
+    paired = pair_table(rows.sparkSession, pairs).selectExpr("period AS own", "label_period")
+    roles = paired.selectExpr("*", "posexplode(array(own, label_period)) AS (is_return, period)")
+    return (
+        in_periods(rows, {*pairs, *pairs.values()} - {None})
+        .join(F.broadcast(roles), "period")
+        .groupBy("account_id", F.col("own").alias("period"), "label_period")
+        .agg(
+            F.expr("bool_or(is_behaviour AND is_return = 0) AS is_case"),
+            F.expr("IF(label_period IS NULL, NULL, max(is_return)) AS retained"),
+        )
+        .where("is_case")
+        .selectExpr(*KEY, "label_period", "retained", "1 - retained AS churned")
+    )

@@ -87,6 +87,7 @@ class Export:
     """
 
     def __init__(self, listing: DataFrame, lines: DataFrame, with_header_lines: bool):
+        self._with_header_lines = with_header_lines
         self.headers = describe_headers(period_files(listing))
         readable = self.headers.where("header_line IS NOT NULL")
         # Lines are read in parallel splits, so a file's first line cannot be told from a repeat of
@@ -138,10 +139,10 @@ class Export:
     def malformed(self) -> DataFrame:
         """The lines that were refused, whole, with their file and the ``problem``."""
         refused = self.lines.where("status IN ('bad_width', 'bad_value')")
-        first_lines = refused.where("is_header").groupBy("source").agg(F.min("seq").alias("seq"))
-        return refused.join(first_lines.select("seq"), "seq", "left_anti").selectExpr(
-            "period", "file_name", "seq", "status AS problem", "line_text"
-        )
+        if self._with_header_lines:
+            firsts = refused.where("is_header").groupBy("source").agg(F.min("seq").alias("seq"))
+            refused = refused.join(firsts.select("seq"), "seq", "left_anti")
+        return refused.selectExpr("period", "file_name", "seq", "status AS problem", "line_text")
 
     def audit(self) -> DataFrame:
         """Per period file: columns missing and unknown, and its lines counted by status."""
