@@ -1,5 +1,7 @@
 """Merging lost and corrected events into a stored event table."""
 
+from bisect import bisect_left
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ from stayline.operators.periods import list_periods
 from stayline.sources.scratch import materialize
 from stayline.sources.store import Table
 
+# A delivery is summarised as at most about 2 ** RANGE_BITS ranges of seq.
+RANGE_BITS = 14
+
 
 def with_delivery(events: DataFrame) -> DataFrame:
     """Events with a ``delivery`` column, null for those that came with the export."""
@@ -15,19 +20,50 @@ def with_delivery(events: DataFrame) -> DataFrame:
     return events.withColumn("delivery", F.lit(None).cast("int"))
 
 
+def _periods_that_may_hold(table: Table, late: DataFrame) -> list[int]:
+    """The periods with a folder whose recorded range of ``seq`` meets the delivery's."""
+    ranges = table.seq_ranges
+    if not ranges:
+        return list(table.folders)
+    least, greatest = min(map(min, ranges.values())), max(map(max, ranges.values()))
+    shift = max((greatest - least).bit_length() - RANGE_BITS, 0)
+    delivered = sorted(
+        late.where(F.col("seq").between(least, greatest))
+        .groupBy(F.shiftright("seq", shift))
+        .agg(F.min("seq").alias("low"), F.max("seq").alias("high"))
+        .collect()
+    )
+
+    def is_met(low: int, high: int) -> bool:
+        at = bisect_left(delivered, low, key=lambda stretch: stretch.high)
+        return at < len(delivered) and delivered[at].low <= high
+
+    return [
+        period
+        for period, folders in table.folders.items()
+        if any(folder not in ranges or is_met(*ranges[folder]) for folder in folders)
+    ]
+
+
 def merge_late_events(table: Table, late: DataFrame) -> list[int]:
     """Upsert ``late`` by ``seq``, and return the periods that had to be rewritten for it.
 
     The row with the greatest ``delivery`` wins whole. The table keeps that number, so deliveries
-    may be merged in any order and any number of times.
+    may be merged in any order and any number of times. Only periods that can hold a delivered
+    ``seq`` are searched.
     """
-    stored = with_delivery(table.read())
+    if ("seq", "bigint") not in table.read(()).dtypes:
+        raise ValueError(
+            f"late events are matched by a numeric seq, which {table.path} lacks; "
+            "a table loaded from CSV has none"
+        )
+    stored = with_delivery(table.read(_periods_that_may_hold(table, late)))
     newest = (
         late.groupBy("seq")
         .agg(F.max_by(F.struct(*stored.columns), "delivery").alias("event"))
         .select("event.*")
     )
-    # A correction may move an event to another period, so its old row is looked for everywhere.
+    # A correction may move an event to another period, so its old row is looked for by seq alone.
     replaced = stored.join(late.select("seq").distinct(), "seq", "left_semi").selectExpr(
         "seq", "period AS old_period", "delivery AS old_delivery"
     )
@@ -36,5 +72,7 @@ def merge_late_events(table: Table, late: DataFrame) -> list[int]:
     touched = list_periods(changes.selectExpr("explode(array(period, old_period)) period").dropna())
     if touched:
         kept = with_delivery(table.read(touched)).join(changes.select("seq"), "seq", "left_anti")
-        table.write(kept.unionByName(changes.select(*stored.columns)), periods=touched)
+        added = changes.select(*stored.columns).hint("rebalance", "period")
+        # Kept rows are shuffled only if the changes are too many to broadcast, and never twice.
+        table.write(kept.unionByName(added), periods=touched, rebalance=False)
     return touched

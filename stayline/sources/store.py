@@ -17,6 +17,7 @@ from collections.abc import Collection
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayline.operators.bounded import local_table
@@ -86,6 +87,16 @@ class Table:
         """The folders that hold each period's rows. They change whenever the period is written."""
         return dict(self._record()["folders"])
 
+    @property
+    def periods(self) -> list[int]:
+        """The periods with rows, and those without that the notes list under ``periods``."""
+        return sorted({*self.folders, *self.notes.get("periods", [])} - {None})
+
+    @property
+    def seq_ranges(self) -> dict[str, list[int]]:
+        """The least and greatest ``seq`` in each folder, if the table has such a number."""
+        return self._record()["seq_ranges"]
+
     def read(self, periods: Collection[int | None] | None = None) -> DataFrame:
         """The rows as of now. A column that is newer than a period's files is null there."""
         record = self._record()
@@ -122,12 +133,18 @@ class Table:
             for period, held in record["folders"]
             if periods is not None and period not in periods
         }
-        for period, folder in self._write_files(rows, Versions.data_folder(version), rebalance):
+        kept = {folder for held in folders.values() for folder in held}
+        seq_ranges = {name: ends for name, ends in record["seq_ranges"].items() if name in kept}
+        written = dict(self._write_files(rows, Versions.data_folder(version), rebalance))
+        for period, folder in written.items():
             folders[period] = [*folders.get(period, []), folder]
+        if self.by_period and written and ("seq", "bigint") in rows.dtypes:
+            seq_ranges |= self._measure_seq(written)
         self._versions.publish(
             version,
             schema=rows.schema.toNullable().jsonValue(),
             folders=sorted(folders.items()),
+            seq_ranges=seq_ranges,
             notes=record["notes"] | (notes or {}),
         )
 
@@ -148,7 +165,13 @@ class Table:
         ]
 
     def _record(self) -> dict:
-        return {"folders": [], "notes": {}} | self._versions.latest()
+        return {"folders": [], "seq_ranges": {}, "notes": {}} | self._versions.latest()
+
+    def _measure_seq(self, written: dict[int, str]) -> dict[str, list[int]]:
+        reader = self.spark.read.schema("seq long, period long").option("basePath", self.path)
+        keys = reader.parquet(*(files.literal(f"{self.path}/{name}") for name in written.values()))
+        ranges = keys.dropna().groupBy("period").agg(F.min("seq"), F.max("seq"))
+        return {written[period]: [low, high] for period, low, high in ranges.collect()}
 
     def _write_files(self, rows: DataFrame, folder: str, rebalance: bool) -> list[tuple]:
         partition = ["period"] if self.by_period else []

@@ -17,6 +17,15 @@ from stayline.sources.scratch import cached
 from stayline.sources.store import Table
 from stayline.streaming.job import KeyedTable, StreamJob, append_once, compact
 
+N_BUCKETS = 1 << 16
+_BUCKET = f"int(pmod(xxhash64(account_id), {N_BUCKETS}))"
+
+
+def _in_bucket_order(cells: DataFrame) -> DataFrame:
+    """Sorted by a hash of the account, so that Parquet's page statistics can skip other accounts."""
+    bucketed = cells.withColumn("bucket", F.expr(_BUCKET))
+    return bucketed.hint("rebalance", "period").sortWithinPartitions("period", "bucket")
+
 
 class ActiveAccounts(StreamJob):
     """Appends each period and account when it is first seen.
@@ -68,7 +77,8 @@ class Features(StreamJob):
     """Keeps a wide feature table equal to what the batch job would build from the same events.
 
     Streaming aggregates cannot count distinct values exactly. Each batch's partial cells are
-    stored instead, and the accounts that it touched are recomputed from all of theirs.
+    stored instead, and the accounts that it touched are recomputed from all of theirs. Only the
+    buckets of those accounts are read, so a small batch does not read its period again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout):
@@ -88,9 +98,16 @@ class Features(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(Cells.combine(batch)) as added:
-            append_once(self.partials, added, batch_id, layout=self.layout.to_dict())
-            self.table.upsert(self.recompute(self.partials.read(list_periods(added)), added))
-        compact(self.partials, Cells.combine)
+            ordered, layout = _in_bucket_order(added), self.layout.to_dict()
+            append_once(self.partials, ordered, batch_id, rebalance=False, layout=layout)
+            self.table.upsert(self.recompute(self.cells_near(added), added))
+        compact(self.partials, lambda cells: _in_bucket_order(Cells.combine(cells)), rebalance=False)
+
+    def cells_near(self, touched: DataFrame) -> DataFrame:
+        """The stored cells in the periods and buckets of the ``touched`` accounts."""
+        periods, buckets = touched.selectExpr("collect_set(period)", f"collect_set({_BUCKET})").first()
+        listed = ", ".join(map(str, buckets)) or "NULL"
+        return self.partials.read(periods).where(f"bucket IN ({listed})").drop("bucket")
 
     def recompute(self, partials: DataFrame, touched: DataFrame) -> DataFrame:
         """The feature rows of the periods and accounts in ``touched``.

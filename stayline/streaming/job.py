@@ -16,11 +16,15 @@ from stayline.sources.store import Table
 MAX_FOLDERS = 16
 
 
-def compact(table: Table, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+def compact(
+    table: Table,
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    rebalance: bool = True,
+) -> None:
     """Rewrite the periods that many batches have added to, with ``merge`` applied to their rows."""
     scattered = [period for period, held in table.folders.items() if len(held) >= MAX_FOLDERS]
     if scattered:
-        table.write(merge(table.read(scattered)), scattered)
+        table.write(merge(table.read(scattered)), scattered, rebalance=rebalance)
 
 
 def append_once(

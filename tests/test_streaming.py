@@ -74,6 +74,15 @@ def test_features_count_a_repeated_batch_once(spark, tmp_path):
         Features(spark, f"{tmp_path}/job", Layout.of(layout.features))
 
 
+def test_a_small_batch_rereads_only_the_cells_near_its_accounts(spark, tmp_path, capsys):
+    feed = Feed(spark, tmp_path, Features, Layout.of(choose(["cte"], profile=False)))
+    feed.deliver([event(1, f"A{n}", "click") for n in range(200)])
+    reread = feed.job().cells_near(log(spark, [event(1, "A7", "click")]))
+    assert {row.account_id for row in reread.collect()} == {"A7"}
+    reread.explain()
+    assert "EqualTo(bucket" in capsys.readouterr().out
+
+
 def test_an_older_event_never_replaces_a_profile(spark, tmp_path):
     stored = _after_two_batches(Feed(spark, tmp_path, Profiles), "profiles")
     per_period = by_key(feature_block(log(spark, EVENTS), PROFILE))
