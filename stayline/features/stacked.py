@@ -1,10 +1,11 @@
 """The legacy layout of the feature table, in which blocks of features are stacked as rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from stayline.features.families import choose
 from stayline.features.layout import Layout
 from stayline.features.spec import AnyFeature, Last, Tally, presence
 from stayline.features.wide import feature_table
@@ -12,36 +13,77 @@ from stayline.functions.sql import identifier, text
 from stayline.operators.cleaning import APP_RULES, EventRules
 from stayline.schema import KEY
 
+# The legacy names of the page-view blocks, by feature.
+_PAGE_BLOCKS = {
+    "VIEW_page_{}": "pages",
+    "VIEW_page_shop": "shop",
+    "VIEW_page_skill": "skill",
+    "VIEW_page_my_home": "home",
+    "VIEW_page_others_home": "home",
+    "VIEW_page_others_home_nunique": "visited",
+}
+
+
+def _unsplit(tally: Tally) -> Tally:
+    return replace(tally, by=None).narrowed(f"{tally.by} IS NOT NULL") if tally.by else tally
+
 
 def _members(feature: AnyFeature) -> Sequence[Tally]:
     """The events that put an account in the feature's block."""
     if isinstance(feature, Last):
         return [Tally(name) for name in feature.events or [None]]
-    return feature.zero_for or [
-        replace(tally, by=None).narrowed(f"{tally.by} IS NOT NULL") if tally.by else tally
-        for tally, _ in feature.inputs
-    ]
+    return feature.zero_for or [_unsplit(tally) for tally, _ in feature.inputs]
+
+
+def legacy_blocks(families: Iterable[str], legacy_clock: bool) -> dict[str, list[AnyFeature]]:
+    """The blocks of the families with the given codes.
+
+    In the feed, matchmaking and room families, the features that take the same count or amount of
+    the same events are a block, named after the first of them.
+    """
+    blocks, names = {}, {}
+    for code in dict.fromkeys(families):
+        for feature in choose([code], profile=False, legacy_clock=legacy_clock):
+            name = _PAGE_BLOCKS.get(feature.name, code)
+            if isinstance(feature, Last):
+                name = feature.name
+            elif code == "cb":
+                name = feature.event
+            elif code in ("vcr", "gm", "ir"):
+                tally, kind = feature.inputs[0]
+                counted = kind if kind in ("events", "items", "distinct_items") else "amount"
+                name = names.setdefault((tally, counted), feature.name.replace("{}", "*"))
+                feature = replace(feature, zero_for=feature.zero_for and (_unsplit(tally),))
+            blocks.setdefault(name, []).append(feature)
+    return blocks
 
 
 def stacked_table(
-    events: DataFrame, blocks: Mapping[str, Sequence[AnyFeature]], rules: EventRules = APP_RULES
+    events: DataFrame,
+    blocks: Mapping[str, Sequence[AnyFeature]],
+    rules: EventRules = APP_RULES,
+    on_every_row: Sequence[AnyFeature] = (),
 ) -> DataFrame:
-    """One row per period, account and ``block`` that it is in, with only that block's columns."""
+    """One row per period, account and ``block`` that it is in, with only that block's columns.
+
+    If there are features to put ``on_every_row``, an account in no block keeps one row for them.
+    """
     block_of = {feature: text(block) for block, features in blocks.items() for feature in features}
     markers = {
         text(block): presence(f"_in{index}", (tally for f in features for tally in _members(f)))
         for index, (block, features) in enumerate(blocks.items())
     }
-    layout = Layout.discover(events, [*block_of, *markers.values()], rules)
+    layout = Layout.discover(events, [*on_every_row, *block_of, *markers.values()], rules)
     memberships = (f"nvl2({marker.name}, {block}, NULL)" for block, marker in markers.items())
     outputs = (
         f"IF(block = {block_of[feature]}, {identifier(name)}, NULL) AS {identifier(name)}"
         for name, feature, _ in layout.columns
         if feature in block_of
     )
+    shared = (identifier(name) for name, feature, _ in layout.columns if feature in on_every_row)
+    explode = "explode_outer" if on_every_row else "explode"
     return (
         feature_table(events, layout, rules)
-        .selectExpr("*", f"explode(array({', '.join(memberships)})) AS block")
-        .where("block IS NOT NULL")
-        .selectExpr(*KEY, "block", *outputs)
+        .selectExpr("*", f"{explode}(array_compact(array({', '.join(memberships)}))) AS block")
+        .selectExpr(*KEY, "block", *shared, *outputs)
     )

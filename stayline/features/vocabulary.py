@@ -5,7 +5,7 @@ A vocabulary is a DataFrame of ``event_name``, ``attribute`` and ``value``.
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.features.cells import fan_out
@@ -28,9 +28,9 @@ def _splits(features: Iterable[AnyFeature]) -> list[Tally]:
 
 
 def observed_vocabulary(
-    events: DataFrame, features: Iterable[AnyFeature], rules: EventRules = APP_RULES
+    events: DataFrame, features: Iterable[AnyFeature], rules: EventRules = APP_RULES, *more: Column
 ) -> DataFrame:
-    """The categories in the log, with ``n_events`` and the ``first_period`` they appear in."""
+    """The log's categories, with ``n_events``, their ``first_period`` and ``more`` aggregates."""
     splits = _splits(features)
     sources = local_table(
         events.sparkSession,
@@ -40,9 +40,12 @@ def observed_vocabulary(
     return (
         fan_out(activity(events, rules), splits)
         .groupBy("_tally", "_category")
-        .agg(F.count("*").alias("n_events"), F.min("period").alias("first_period"))
+        .agg(F.count("*").alias("n_events"), F.min("period").alias("first_period"), *more)
         .join(F.broadcast(sources), "_tally")
-        .selectExpr("event_name", "attribute", "_category AS value", "n_events", "first_period")
+        .selectExpr(
+            *("event_name", "attribute", "_category AS value"),
+            "* EXCEPT (event_name, attribute, _tally, _category)",
+        )
     )
 
 

@@ -5,29 +5,31 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayline.features.families import MODEL_FAMILIES, choose
+from stayline.features.families import MODEL_FAMILIES, PROFILE, choose
+from stayline.features.growing import GrowingLayout
 from stayline.features.layout import Layout
 from stayline.features.spec import AnyFeature
-from stayline.features.vocabulary import observed_vocabulary
+from stayline.features.stacked import legacy_blocks, stacked_table
 from stayline.features.wide import labelled_table
 from stayline.functions.sql import identifier
-from stayline.operators.cleaning import APP_RULES, EventRules, activity
+from stayline.operators.cleaning import APP_RULES, EventRules, activity, clean
 from stayline.operators.labels import attach_labels
 from stayline.operators.periods import in_periods, list_periods, pair_periods
 from stayline.schema import KEY, LABEL_COLUMNS
-from stayline.sources.store import Table
+from stayline.sources.store import Table, write_report
 
 
 def build_cases(
     events: DataFrame,
     families: Iterable[str] = MODEL_FAMILIES,
     pairs: Mapping[int, int] | None = None,
+    legacy_clock: bool = False,
 ) -> tuple[DataFrame, Layout]:
     """The profile, families and label of each case, and the layout found in their periods.
 
     ``pairs`` maps feature periods to label periods; by default each is labelled by the next.
     """
-    features = choose(families)
+    features = choose(families, legacy_clock=legacy_clock)
     if pairs is None:
         pairs = pair_periods(list_periods(events))
     layout = Layout.discover(in_periods(events, pairs), features)
@@ -38,7 +40,8 @@ class TrainingTable:
     """Features and next-period labels, stored by period.
 
     The newest period is stored with null labels until its successor arrives. Every method changes
-    the table in one step or not at all, and repeating a call leaves the same table.
+    the table in one step or not at all, and repeating a call leaves the same table. However it came
+    about, it reads with the columns and values of a full build.
     """
 
     def __init__(
@@ -50,15 +53,15 @@ class TrainingTable:
     ):
         self.table = Table(spark, path)
         self.rules = rules
-        self._bare_layout = Layout.of(features)
+        self._bare_columns = GrowingLayout.of(features)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, rules: EventRules = APP_RULES) -> "TrainingTable":
         """A table that has been built, with whichever features it holds."""
-        saved = Table(spark, path).notes.get("layout")
+        saved = Table(spark, path).notes.get("columns")
         if saved is None:
             raise FileNotFoundError(f"no training table has been written to {path}")
-        return cls(spark, path, Layout.from_dict(saved).features, rules)
+        return cls(spark, path, GrowingLayout.from_dict(saved).shown.features, rules)
 
     @property
     def periods(self) -> list[int]:
@@ -67,22 +70,30 @@ class TrainingTable:
 
     @property
     def layout(self) -> Layout:
-        saved = self.table.notes.get("layout")
-        layout = Layout.from_dict(saved) if saved else self._bare_layout
-        if layout.features != self._bare_layout.features:
+        return self._columns.shown
+
+    @property
+    def _columns(self) -> GrowingLayout:
+        saved = self.table.notes.get("columns")
+        columns = GrowingLayout.from_dict(saved) if saved else self._bare_columns
+        is_foreign = self.table.version and not saved
+        if is_foreign or columns.shown.features != self._bare_columns.shown.features:
             raise ValueError(f"{self.table.path} holds other features; build it anew")
-        return layout
+        return columns
+
+    def read(self, periods: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given periods; by default of all, the unlabelled newest included."""
+        return self._columns.present(self.table.read(periods))
 
     def cases(self) -> DataFrame:
         """The labelled rows."""
-        return self.table.read(self.periods[:-1])
+        return self.read(self.periods[:-1])
 
     def build(self, events: DataFrame, periods: Sequence[int] | None = None) -> None:
         """Compute the whole table. Pass ``periods`` if some of them may have no events."""
         periods = list_periods(events) if periods is None else sorted(periods)
-        rows, layout = self._compute(events, self._bare_layout, periods, periods)
-        notes = {"periods": periods, "layout": layout.to_dict(), "built_from": []}
-        self.table.write(rows, notes=notes)
+        rows, notes = self._compute(events, self._bare_columns, periods, periods)
+        self.table.write(rows, notes=notes | {"built_from": []})
 
     def extend(self, events: DataFrame, complete: Iterable[int]) -> set[int]:
         """Add the ``complete`` periods that are not finished yet; return the periods rewritten.
@@ -96,17 +107,18 @@ class TrainingTable:
     def refresh(self, events: Table) -> set[int]:
         """Catch up with all writes to a stored event table; return the periods rewritten."""
         current, built_from = events.folders, dict(self.table.notes.get("built_from", []))
-        periods = sorted({*current, *events.notes.get("periods", [])})
+        periods = events.periods
         changed = {period for period in periods if current.get(period) != built_from.get(period)}
         return self._update(events.read(), periods, changed, {"built_from": list(current.items())})
 
     def _compute(
-        self, events: DataFrame, layout: Layout, periods: list[int], wanted: Collection[int]
-    ) -> tuple[DataFrame, Layout]:
-        vocabulary = observed_vocabulary(in_periods(events, wanted), layout.features, self.rules)
-        layout = layout.extended(vocabulary)
+        self, events: DataFrame, columns: GrowingLayout, periods: list[int], wanted: Collection[int]
+    ) -> tuple[DataFrame, dict]:
+        """The rows of the ``wanted`` periods as they are stored, and the notes to go with them."""
+        columns = columns.updated(in_periods(events, wanted), set(periods) - set(wanted), self.rules)
         pairs = pair_periods(periods)
-        return labelled_table(events, layout, {p: pairs.get(p) for p in wanted}, self.rules), layout
+        rows = labelled_table(events, columns.stored, {p: pairs.get(p) for p in wanted}, self.rules)
+        return rows, {"periods": periods, "columns": columns.to_dict()}
 
     def _update(
         self, events: DataFrame, periods: list[int], changed: set[int], notes: dict
@@ -122,12 +134,12 @@ class TrainingTable:
         rewritten = {*changed, *relabelled, *set(finished).symmetric_difference(periods)}
         if not rewritten and self.table.version:
             return rewritten
-        rows, layout = self._compute(events, self.layout, periods, changed)
+        rows, state = self._compute(events, self._columns, periods, changed)
         if relabelled:
             stored = self.table.read(relabelled).drop(*LABEL_COLUMNS)
             labelled = attach_labels(stored, activity(events, self.rules), relabelled)
             rows = rows.unionByName(labelled, allowMissingColumns=True)
-        self.table.write(rows, rewritten, notes | {"periods": periods, "layout": layout.to_dict()})
+        self.table.write(rows, rewritten, notes | state)
         return rewritten
 
 
@@ -136,13 +148,37 @@ def build_training_table(
     path: str,
     families: Iterable[str] = MODEL_FAMILIES,
     periods: Sequence[int] | None = None,
+    legacy_clock: bool = False,
 ) -> TrainingTable:
     """Store the profile, the families with the given codes and the label for all periods."""
-    training = TrainingTable(events.sparkSession, path, choose(families))
+    training = TrainingTable(events.sparkSession, path, choose(families, legacy_clock=legacy_clock))
     training.build(events, periods)
     return training
 
 
+def build_stacked_table(
+    events: DataFrame,
+    folder: str,
+    families: Iterable[str] = MODEL_FAMILIES,
+    periods: Sequence[int] | None = None,
+    legacy_clock: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """Store and return the tables ``cases`` and ``rates`` in the legacy layout, for reconciling.
+
+    A case has a row for each feature block that it is in, each with the profile. Features ignore
+    passive events. ``churn`` is 1 for accounts that *came back*, and ``churn_rate`` is its mean over
+    a period's rows, not its accounts.
+    """
+    pairs = pair_periods(list_periods(events) if periods is None else periods)
+    blocks = legacy_blocks(families, legacy_clock)
+    rows = stacked_table(clean(in_periods(events, pairs)), blocks, on_every_row=PROFILE)
+    labelled = attach_labels(rows, activity(events), pairs).withColumnRenamed("retained", "churn")
+    cases = Table(events.sparkSession, f"{folder}/cases")
+    cases.write(labelled.drop(*LABEL_COLUMNS))
+    rates = cases.read().groupBy("period").agg(F.avg("churn").alias("churn_rate"))
+    return cases.read(), write_report(rates, f"{folder}/rates")
+
+
 def case_changes(
     before: DataFrame, after: DataFrame, columns: Sequence[str], periods: Collection[int]
 ) -> DataFrame:

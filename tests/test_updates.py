@@ -6,10 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from stayline.features.families import choose, named
+from stayline.features.layout import Layout
+from stayline.features.wide import labelled_table
 from stayline.operators.cleaning import clean
+from stayline.operators.periods import list_periods
 from stayline.plans.ingest import store_clean_events
 from stayline.plans.late_events import merge_late_events
 from stayline.plans.training import TrainingTable
+from stayline.queries.tables import app_log
 from stayline.schema import LATE_EVENT_SCHEMA
 from stayline.sources.store import Table
 from tests.samples import WORKED_LOG, awkward_events, awkward_late_events
@@ -57,9 +61,9 @@ def test_a_new_category_adds_a_column(spark, tmp_path):
     training = TrainingTable(spark, f"{tmp_path}/training", named("CLICK_BUTTON_{}", event="click"))
     training.extend(events, [9])
     training.extend(events, [10])
-    rows = by_key(training.table.read())
+    rows = by_key(training.read())
     assert training.layout.names == ["CLICK_BUTTON_visitor", "CLICK_BUTTON_wolf"]
-    assert [rows[9, "A"][name] for name in training.layout.names] == [None, 1]
+    assert [rows[9, "A"][name] for name in training.layout.names] == [0, 1]
     assert [rows[10, "A"][name] for name in training.layout.names] == [1, 0]
     with pytest.raises(ValueError, match="other features"):
         TrainingTable(spark, f"{tmp_path}/training", choose()).extend(events, [12])
@@ -100,6 +104,56 @@ def test_a_refresh_rewrites_only_what_a_late_event_touches(spark, tmp_path):
     assert_same_rows(training.table.read(), rebuilt.table.read())
 
 
+def test_a_refresh_equals_a_rebuild_as_categories_come_and_go(spark, tmp_path):
+    history = [
+        event(1, "A", "click", click_page="Wolf"),
+        event(1, "A", "flow_exposure", tab="hot", rid="r"),
+        event(1, "B", "game_match", game_type="relay"),
+        event(2, "A", "on_mic"),
+        event(3, "A", "click", click_page="mistake"),
+    ]
+    late = [
+        event(3, "A", "click", click_page="wolf", seq=4),
+        event(3, "A", "flow_click", tab="hot", rid="r", seq=5),
+        event(3, "A", "flow_exposure", tab="festival", rid="r", seq=6),
+        event(4, "B", "game_match_success", game_type="relay", duration=2.0, seq=7),
+    ]
+    events, features = Table(spark, f"{tmp_path}/events"), choose(["cb", "vcr", "gm"])
+    events.write(log(spark, history))
+    training = TrainingTable(spark, f"{tmp_path}/training", features)
+    training.refresh(events)
+    oldest = training.table.folders[1]
+    merge_late_events(events, log(spark, [e | {"delivery": 1} for e in late], LATE_EVENT_SCHEMA))
+    assert training.refresh(events) == {2, 3, 4}
+    assert training.table.folders[1] == oldest
+
+    layout = Layout.discover(events.read(), features)
+    assert training.layout == layout
+    assert "CLICK_BUTTON_Wolf__2" in layout.names and "CLICK_BUTTON_mistake" not in layout.names
+    rebuilt = labelled_table(events.read(), layout, {1: 2, 2: 3, 3: 4, 4: None})
+    assert_same_rows(TrainingTable.open(spark, training.table.path).read(), rebuilt)
+
+
+def test_extending_the_sample_log_equals_a_rebuild_in_every_column(spark, data_dir, tmp_path):
+    events = app_log(spark, f"{data_dir}/sf0.001")
+    periods = list_periods(events)
+    training = TrainingTable(spark, f"{tmp_path}/training", choose())
+    training.extend(events, periods[:4])
+    training.extend(events, periods)
+    assert_same_rows(training.cases(), labelled_table(events, Layout.discover(events, choose())))
+
+
+def test_a_correction_reads_no_unrelated_period(spark, tmp_path):
+    events = Table(spark, f"{tmp_path}/events")
+    events.write(log(spark, [event(period, "A", "click") for period in (1, 1, 2, 2, 3, 3)]))
+    # Damage made up for the test: any attempt to read period 2 now fails.
+    for part in Path(events.path, events.folders[2][0]).glob("*.parquet"):
+        part.write_bytes(b"unreadable")
+    late = [event(3, "B", "click", seq=seq, delivery=1) for seq in (1, 4)]
+    assert merge_late_events(events, log(spark, late, LATE_EVENT_SCHEMA)) == [1, 3]
+    assert dict(events.read([1, 3]).select("seq", "period").collect()) == {0: 1, 1: 3, 4: 3, 5: 3}
+
+
 def test_clean_events_are_stored_in_time_order(spark, tmp_path):
     table = Table(spark, f"{tmp_path}/clean")
     store_clean_events(log(spark, WORKED_LOG[::-1]), table)
