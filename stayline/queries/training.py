@@ -2,15 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.features.families import named
+from stayline.features.families import MODEL_FAMILIES, choose, named
 from stayline.features.layout import Layout
 from stayline.features.spec import Tally, count, statistic
 from stayline.features.wide import labelled_table
 from stayline.operators.cleaning import EventRules
+from stayline.operators.joins import lookup_join
 from stayline.operators.periods import list_periods, pair_periods
 from stayline.operators.summary import column_summary
+from stayline.plans.handover import export_table
 from stayline.plans.late_events import merge_late_events
-from stayline.plans.training import TrainingTable, build_cases, build_training_table, case_changes
+from stayline.plans.training import (
+    TrainingTable,
+    build_cases,
+    build_stacked_table,
+    build_training_table,
+    case_changes,
+)
 from stayline.queries.events import MERGED_LOG
 from stayline.queries.tables import (
     LATEST_FIRST,
@@ -98,11 +106,11 @@ def training_table_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A training table grown as a daily job grows it: a backfill, two new periods and a retry."""
     events = app_log(spark, sf_dir)
     periods = list_periods(events)
-    features = named("CNT_total", "event_CNT_unique", "CNT_enter_room")
+    features = choose([*MODEL_FAMILIES, "cte", "cue"])
     training = TrainingTable(spark, new_folder(spark, "training"), features)
     for complete in (periods[:-2], periods[:-1], periods, periods):
         training.extend(events, complete)
-    return training.table.read().drop("label_period", "churned")
+    return training.read().select(*KEY, "CNT_total", "event_CNT_unique", "CNT_enter_room", "retained")
 
 
 TRAINING_TABLE_INCREMENTAL_SQL = f"""{WITH_CASES}, features AS (
@@ -117,8 +125,9 @@ SELECT features.*, retained FROM features LEFT JOIN cases USING (period, account
 def training_table_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bring a stored training table up to date with late events; say what became of each case."""
     events = output_table(spark, "events")
-    events.write(app_log(spark, sf_dir).select("seq", *KEY, "event_name"))
-    training = TrainingTable(spark, new_folder(spark, "training"), named("CNT_total"))
+    events.write(app_log(spark, sf_dir))
+    features = choose([*MODEL_FAMILIES, "cte"])
+    training = TrainingTable(spark, new_folder(spark, "training"), features)
     training.refresh(events)
     before = training.cases()
 
@@ -142,6 +151,67 @@ FROM {_totals_sql("app_log")} old
 FULL JOIN {_totals_sql(MERGED_LOG)} new USING (period, account_id)"""
 
 
+def stored_table_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main columns of a corrected training table, read from its export to plain files."""
+    events = output_table(spark, "events")
+    events.write(app_log(spark, sf_dir))
+    training = TrainingTable(spark, new_folder(spark, "training"), choose())
+    training.refresh(events)
+    merge_late_events(events, late_events(spark, sf_dir))
+    training.refresh(events)
+    return export_table(spark, training.table.path, new_folder(spark, "export")).select(
+        *(*KEY, "city", "carrier", "app_version", "register_time"),
+        *("finish_ai_guide_LAST_juben_title", "finish_ai_guide_LAST_is_win"),
+        *("DURATION_room_max", "retained"),
+    )
+
+
+STORED_TABLE_EXPORT_SQL = f"""WITH {case_definitions(MERGED_LOG, MERGED_LOG)}, features AS (
+    SELECT period, account_id,
+           first(juben_title ORDER BY {LATEST_FIRST}) FILTER (event_name = 'finish_ai_guide')
+               AS finish_ai_guide_LAST_juben_title,
+           first(is_win ORDER BY {LATEST_FIRST}) FILTER (event_name = 'finish_ai_guide')
+               AS finish_ai_guide_LAST_is_win,
+           max(duration) FILTER (event_name = 'exit_room' AND NOT isnan(duration))
+               AS DURATION_room_max
+    FROM kept GROUP BY 1, 2
+)
+SELECT period, account_id, city, carrier, app_version, register_time,
+       features.* EXCLUDE (period, account_id), retained
+FROM cases JOIN features USING (period, account_id)"""
+
+
+def legacy_training_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stacked rows with the legacy clock and label, to reconcile with results from before."""
+    events, folder = app_log(spark, sf_dir), new_folder(spark, "legacy")
+    cases, rates = build_stacked_table(events, folder, ["get", "getbe", "vp"], legacy_clock=True)
+    click_span = "time_range_click" if "time_range_click" in cases.columns else "double(NULL)"
+    return lookup_join(cases, rates, ["period"], "account_id").selectExpr(
+        *(*KEY, "block", "time_min", "time_max", f"{click_span} AS time_range_click"),
+        *("VIEW_page_shop", "churn", "churn_rate"),
+    )
+
+
+LEGACY_TRAINING_TABLE_SQL = f"""{WITH_CASES}, blocks AS (
+    SELECT period, account_id, event_name, hour(event_time) + second(event_time) / 60 AS clock,
+           unnest(['get', IF(event_name IS NOT NULL, 'getbe', NULL),
+                   IF(event_name = 'view_page' AND page_name IS NOT NULL, 'pages', NULL),
+                   IF(event_name = 'view_shop_page', 'shop', NULL),
+                   IF(event_name = 'view_skill_page', 'skill', NULL),
+                   IF(event_name = 'view_user_homepage' AND myself IS NOT NULL, 'home', NULL),
+                   IF(event_name = 'view_user_homepage' AND NOT myself, 'visited', NULL)]) AS block
+    FROM behaviour
+)
+SELECT period, account_id, block, min(clock) FILTER (block = 'get') AS time_min,
+       max(clock) FILTER (block = 'get') AS time_max,
+       max(clock) FILTER (block = 'getbe' AND b.event_name = 'click')
+           - min(clock) FILTER (block = 'getbe' AND b.event_name = 'click') AS time_range_click,
+       IF(block = 'shop', count(*), NULL) AS VIEW_page_shop, retained AS churn,
+       avg(retained) OVER (PARTITION BY period) AS churn_rate
+FROM cases JOIN blocks b USING (period, account_id) WHERE block IS NOT NULL
+GROUP BY period, account_id, block, retained"""
+
+
 def other_log_training_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Features and labels for a shop's log, with other columns and calendar days as periods."""
     log = table(spark, sf_dir, "events")

@@ -61,3 +61,10 @@ def publish_line(spark: SparkSession, path: str, line: str) -> None:
         stream.close()
     if system.exists(final) or not system.rename(draft, final):
         raise FileExistsError(path)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that does not exist yet."""
+    system, located = hadoop_path(spark, target)
+    if system.exists(located) or not system.rename(hadoop_path(spark, source)[1], located):
+        raise OSError(f"could not rename {source} to {target}")
