@@ -12,8 +12,10 @@ from stayline.functions.sql import identifier
 from stayline.schema import KEY, LABEL_COLUMNS
 from stayline.sources.scratch import materialize
 
+SPLIT_SEED = 1234
 
-def side(seed: int = 1234, train_percent: int = 80, keys: Sequence[str] = KEY) -> Column:
+
+def side(seed: int = SPLIT_SEED, train_percent: int = 80, keys: Sequence[str] = KEY) -> Column:
     """``train`` or ``validation``, from a hash of the keys: never from labels or row order.
 
     With ``keys=["account_id"]``, all the periods of an account fall on one side.

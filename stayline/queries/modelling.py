@@ -1,27 +1,32 @@
 """Training, judging and using the churn model.
 
-The library's jobs fit 3000 trees by default, at one Spark job per tree level. These queries are
-meant to be waited for, so they fit a short ensemble unless given other ``boosting`` settings.
+Models have up to 3000 trees and stop once held-out AUC no longer improves, unless the ``boosting``
+settings say otherwise.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayline.features.families import PROFILE, named
 from stayline.features.layout import Layout
 from stayline.features.wide import labelled_table
 from stayline.model import baselines, experiments
 from stayline.model.classifier import Boosting, Classifier
-from stayline.model.encoding import category_codes
+from stayline.model.encoding import Encoder
 from stayline.model.inputs import Examples, Inputs, side
 from stayline.model.reasons import top_reasons
 from stayline.operators.metrics import risk_bands, roc_points
-from stayline.plans.modelling import backtest, newest_examples, score_newest_period
-from stayline.plans.training import build_cases
+from stayline.plans.modelling import (
+    backtest,
+    newest_examples,
+    score_newest_period,
+    train_churn_model,
+)
+from stayline.plans.training import build_cases, build_training_table
 from stayline.queries.tables import WITH_CASES, app_log, output_table
 from stayline.schema import KEY
 from stayline.sources.scratch import new_folder
-
-SHORT_ENSEMBLE = Boosting(n_trees=20, max_depth=3, learning_rate=0.2)
+from stayline.sources.store import Table, write_report
 
 _CATEGORIES = (
     "province",
@@ -42,10 +47,21 @@ def _examples(spark: SparkSession, sf_dir: str) -> tuple[Examples, Layout]:
     return Examples.pack(cases), layout
 
 
-def _fitted(spark: SparkSession, sf_dir: str, boosting: Boosting) -> tuple[Classifier, Examples]:
-    """A model of the training cases, and the validation cases."""
+def _fitted(
+    spark: SparkSession, sf_dir: str, boosting: Boosting
+) -> tuple[Classifier, DataFrame, Examples]:
+    """A model of the training cases at its best round, its curve, and the validation cases."""
     train, validation = _examples(spark, sf_dir)[0].split()
-    return Classifier.fit(train, boosting), validation
+    return *Classifier.fit_best(train, validation, boosting), validation
+
+
+def _described_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the models' encoder, fitted and stored, says of each category of every case."""
+    cases = labelled_table(app_log(spark, sf_dir), Layout.of(PROFILE))
+    train, validation = Examples.pack(cases).split()
+    stored = write_report(Encoder.fit(train).table, new_folder(spark, "categories"))
+    encoder = Encoder(train.inputs, stored)
+    return encoder.describe(train, trained_on=True).union(encoder.describe(validation))
 
 
 def model_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,7 +88,12 @@ TRAIN_VALIDATION_SPLIT_SQL = f"{WITH_CASES} SELECT period, account_id, retained,
 
 def category_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Codes for the profile's categories, learned from training cases only."""
-    return category_codes(labelled_table(app_log(spark, sf_dir), Layout.of(PROFILE)))
+    return (
+        _described_profiles(spark, sf_dir)
+        .groupBy("column_name", "value", "n_train", "code")
+        .agg(F.expr("count(*) - n_train AS n_validation"))
+        .select("column_name", "value", "n_train", "n_validation", "code")
+    )
 
 
 CATEGORY_ENCODING_SQL = f"""{WITH_CASES}, counts AS (
@@ -87,6 +108,26 @@ SELECT *, IF(n_train = 0, 0,
 FROM counts"""
 
 
+def category_label_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The two numbers that trees see of a category: its frequency and an out-of-fold return rate."""
+    return _described_profiles(spark, sf_dir).drop("at", "code")
+
+
+CATEGORY_LABEL_RATES_SQL = f"""{WITH_CASES}, long AS (
+    UNPIVOT (SELECT period, account_id, side, retained, {_AS_CATEGORIES},
+                    ('0x' || md5('1234:' || period || ':' || account_id)[:8])::BIGINT % 5 AS fold
+             FROM cases)
+    ON {", ".join(_CATEGORIES)} INTO NAME column_name VALUE value
+), folds AS (
+    SELECT column_name, value, fold AS other, count(*) AS n, sum(retained) AS back
+    FROM long WHERE side = 'train' GROUP BY ALL
+)
+SELECT period, account_id, column_name, value, coalesce(sum(n), 0)::BIGINT AS n_train,
+       (coalesce(sum(back) FILTER (side != 'train' OR other != fold), 0)::DOUBLE + 0.5)
+           / (coalesce(sum(n) FILTER (side != 'train' OR other != fold), 0) + 1) AS label_rate
+FROM long LEFT JOIN folds USING (column_name, value) GROUP BY ALL"""
+
+
 def validation_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exact validation AUC of three activity counts, which a model has to beat."""
     return baselines.baseline_aucs(app_log(spark, sf_dir))
@@ -132,74 +173,81 @@ FROM scored WINDOW at_least AS (ORDER BY score DESC)"""
 
 
 def validation_scores(
-    spark: SparkSession, sf_dir: str, boosting: Boosting = SHORT_ENSEMBLE
+    spark: SparkSession, sf_dir: str, boosting: Boosting = Boosting()
 ) -> DataFrame:
     """Each held-out case's probability of returning, from the tree count that validates best."""
-    model, validation = _fitted(spark, sf_dir, boosting)
-    best, _ = model.best_trees(validation)
-    return best.score(validation)
+    model, _, validation = _fitted(spark, sf_dir, boosting)
+    return model.score(validation)
 
 
 def auc_by_iteration(
-    spark: SparkSession, sf_dir: str, boosting: Boosting = SHORT_ENSEMBLE
+    spark: SparkSession, sf_dir: str, boosting: Boosting = Boosting()
 ) -> DataFrame:
     """The learning curve: validation AUC after each further tree, and the tree count to keep."""
-    model, validation = _fitted(spark, sf_dir, boosting)
-    _, curve = model.best_trees(validation)
+    _, curve, _ = _fitted(spark, sf_dir, boosting)
     return curve
 
 
 def churn_risk_deciles(
-    spark: SparkSession, sf_dir: str, boosting: Boosting = SHORT_ENSEMBLE
+    spark: SparkSession, sf_dir: str, boosting: Boosting = Boosting()
 ) -> DataFrame:
     """Held-out cases in tenths by risk: whether risks come true, and whom a campaign reaches."""
-    model, validation = _fitted(spark, sf_dir, boosting)
+    model, _, validation = _fitted(spark, sf_dir, boosting)
     return risk_bands(model.score(validation))
 
 
 def feature_importance(
-    spark: SparkSession, sf_dir: str, boosting: Boosting = SHORT_ENSEMBLE
+    spark: SparkSession, sf_dir: str, boosting: Boosting = Boosting()
 ) -> DataFrame:
     """Every feature, ranked by how much the fitted model relies on it."""
-    model, _ = _fitted(spark, sf_dir, boosting)
+    model, _, _ = _fitted(spark, sf_dir, boosting)
     return model.importances()
 
 
+def model_report(spark: SparkSession, sf_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
+    """Train, save and document a model; report its length and its AUC beside counting events."""
+    events, folder = app_log(spark, sf_dir), new_folder(spark, "report")
+    train_churn_model(build_training_table(events, f"{folder}/training"), folder, boosting)
+    baseline = baselines.baseline_aucs(events, baselines.ACTIVITY_SCORES[:1]).first().auc
+    report = Table(spark, f"{folder}/report").read()
+    return report.withColumn("baseline_auc", F.lit(baseline).cast("double"))
+
+
 def score_latest_period(
-    spark: SparkSession, sf_dir: str, boosting: Boosting = SHORT_ENSEMBLE
+    spark: SparkSession, sf_dir: str, boosting: Boosting = Boosting()
 ) -> DataFrame:
     """Fit and save a model of all cases, then use it to rank the newest period by churn risk."""
     examples, layout = _examples(spark, sf_dir)
     model_path = new_folder(spark, "model")
-    Classifier.fit(examples, boosting).save(model_path, layout)
+    Classifier.fit_to_all(examples, boosting).save(model_path, layout)
     return score_newest_period(app_log(spark, sf_dir), model_path, output_table(spark, "risks"))
 
 
 def churn_reasons(
-    spark: SparkSession, sf_dir: str, boosting: Boosting = SHORT_ENSEMBLE
+    spark: SparkSession, sf_dir: str, boosting: Boosting = Boosting()
 ) -> DataFrame:
     """For each account of the newest period, the three features that raise its risk most."""
     examples, layout = _examples(spark, sf_dir)
-    model = Classifier.fit(examples, boosting)
+    model = Classifier.fit_to_all(examples, boosting)
     return top_reasons(model, newest_examples(app_log(spark, sf_dir), model, layout))
 
 
 def walk_forward_backtest(
-    spark: SparkSession, sf_dir: str, boosting: Boosting = SHORT_ENSEMBLE
+    spark: SparkSession, sf_dir: str, boosting: Boosting = Boosting()
 ) -> DataFrame:
     """The last three labelled periods, each scored by a model that knew only the past."""
     return backtest(app_log(spark, sf_dir), new_folder(spark, "backtest"), boosting=boosting)
 
 
 def family_ablation(
-    spark: SparkSession, sf_dir: str, boosting: Boosting = SHORT_ENSEMBLE
+    spark: SparkSession, sf_dir: str, boosting: Boosting = Boosting()
 ) -> DataFrame:
     """What each feature family is worth: the validation AUC lost by training without it."""
     return experiments.ablate_families(*_examples(spark, sf_dir), boosting=boosting)
 
 
 def model_tuning(
-    spark: SparkSession, sf_dir: str, boosting: Boosting = SHORT_ENSEMBLE
+    spark: SparkSession, sf_dir: str, boosting: Boosting = Boosting()
 ) -> DataFrame:
     """The validation AUC of two tree depths with two learning rates, and the best of the four."""
     examples, _ = _examples(spark, sf_dir)

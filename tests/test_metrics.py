@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayline.operators.bounded import local_table
-from stayline.operators.metrics import binned_auc, exact_auc, risk_bands
+from stayline.operators.metrics import binned_auc, bucketed_auc, exact_auc, risk_bands
 from stayline.operators.ordering import running_totals
 from tests.brute_force import pair_auc
 from tests.support import by_key
@@ -48,3 +48,16 @@ def test_risk_bands_start_with_the_riskiest(spark):
         pytest.approx((1, 2, 2, 0.8, 1.0, 2 / 3)),
         pytest.approx((2, 2, 1, 0.4, 0.5, 1.0)),
     ]
+
+
+def test_bucketed_auc_is_exact(spark):
+    scores = {
+        name: [(label, round(max(score or 0, -9), 1)) for label, score in cases]
+        for name, cases in _scores().items()
+    }
+    rows = ((name, *case) for name, cases in scores.items() for case in cases)
+    scored = local_table(spark, rows, "name string, retained int, score double")
+    found = by_key(bucketed_auc(scored, ["name"], 0.7), "name")
+    assert found["one label"] == {"name": "one label", "n_cases": 2, "auc": None}
+    for name in ("smooth", "tied"):
+        assert found[name]["auc"] == pytest.approx(pair_auc(scores[name]), abs=1e-12)

@@ -53,13 +53,57 @@ def test_keys_and_labels_are_never_inputs(planted):
 
 
 def test_vectors_hold_finite_numbers_and_codes_from_training_only(spark):
-    rows = [(1, "b", 1.0), (1, "b", None), (1, None, math.nan), (2, "unseen", math.inf)]
-    table = local_table(spark, rows, "period long, `a.city` string, x double")
-    examples = Examples.pack(table)
-    encoder = Encoder.fit(examples.where("period = 1"), max_codes=32, min_cases=1)
-    assert encoder == Encoder(Inputs(("x",), ("a.city",)), [["b", "nan"]])
-    vectors = sorted(list(row.features) for row in encoder.encode(examples).collect())
-    assert vectors == [[MISSING_NUMBER, 1], [MISSING_NUMBER, 2], [1, 1], [1e30, 0]]
+    rows = [
+        (1, "A", 1, "b", 1.0),
+        (1, "B", 1, "b", None),
+        (1, "C", 0, None, math.nan),
+        (2, "A", 1, "unseen", math.inf),
+    ]
+    schema = "period long, account_id string, retained int, `a.city` string, x double"
+    examples = Examples.pack(local_table(spark, rows, schema))
+    encoder = Encoder.fit(examples.where("period = 1"))
+    assert encoder.inputs == Inputs(("x",), ("a.city",))
+    codes = dict(encoder.describe(examples).select("value", "code").collect())
+    assert codes == {"b": 1, "nan": 2, "unseen": 0}
+    assert sorted(list(row.features) for row in encoder.encode(examples).collect()) == [
+        [MISSING_NUMBER, 1, 0.5 / 2],
+        [MISSING_NUMBER, 2, 2.5 / 3],
+        [1, 2, 2.5 / 3],
+        [1e30, 0, 0.5],
+    ]
+
+
+def test_a_signal_in_the_rare_ones_of_500_cities_is_found(spark):
+    common = [(f"c{n % 40}", n // 40 % 2) for n in range(1200)]
+    rare = [(f"r{n % 460}", n % 2) for n in range(3680)]
+    rows = [(1, str(at), *case) for at, case in enumerate(common + rare)]
+    cases = local_table(spark, rows, "period long, account_id string, city string, retained int")
+    train, held_out = Examples.pack(cases).split()
+    in_rare_cities = held_out.where("categories[0] LIKE 'r%'")
+    assert _auc(Classifier.fit(train, SMALL).score(in_rare_cities)) > 0.99
+
+
+def test_fitting_stops_once_the_best_round_lies_behind(planted):
+    model, curve = Classifier.fit_best(*planted[0].split(), Boosting(patience=3, max_depth=1))
+    assert model.n_trees + 3 <= model.n_fitted == curve.count() < 100
+    unstopped = Boosting(n_trees=model.n_fitted + 1, patience=None, max_depth=1)
+    assert Classifier.fit_best(*planted[0].split(), unstopped)[0].n_fitted == unstopped.n_trees
+
+
+def test_the_model_does_not_depend_on_parallelism(spark, settings, monkeypatch):
+    def scores(n_tasks: int):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_tasks)
+        settings({"spark.sql.shuffle.partitions": str(n_tasks)})
+        inputs = (f"double(hash(id, {n})) AS x{n}" for n in range(130))
+        label = "int(hash(id, 0) / 2 + hash(id, 1) / 2 > hash(id)) AS retained"
+        cases = spark.range(16_000, numPartitions=n_tasks).selectExpr(
+            "1L AS period", "string(id) AS account_id", label, *inputs
+        )
+        examples = Examples.pack(cases)
+        model = Classifier.fit(examples, replace(SMALL, n_trees=2))
+        return model.score(examples.where("length(account_id) < 5")).toArrow()
+
+    assert_same_rows(scores(1), scores(3))
 
 
 def test_a_planted_signal_is_found_and_named(model, validation):
@@ -85,6 +129,7 @@ def test_the_first_trees_score_like_a_shorter_ensemble(planted, model, validatio
     aucs = {row.n_trees: row.auc for row in curve.collect()}
     assert list(aucs) == [1, 2, 3, 4, 5]
     assert aucs[3] == pytest.approx(_auc(shorter.score(validation)))
+    assert aucs[5] == pytest.approx(_auc(model.score(validation)))
     assert [row.n_trees for row in curve.collect() if row.is_best] == [best.n_trees]
     assert _auc(best.score(validation)) == pytest.approx(max(aucs.values()))
 

@@ -11,7 +11,9 @@ from stayline.features.layout import Layout
 from stayline.features.long import dense_rows
 from stayline.features.wide import feature_block, labelled_table
 from stayline.operators.joins import lookup_join
+from stayline.operators.metrics import bucketed_auc
 from stayline.operators.periods import in_periods
+from stayline.queries import exports, feed, rooms, training
 from stayline.queries.tables import app_log
 from stayline.sources.store import Table
 from stayline.streaming.accounts import Features
@@ -82,3 +84,25 @@ def test_a_join_on_one_hot_key_is_shared_among_tasks(spark, as_if_large):
     sizes = [row["count"] for row in joined.groupBy("at").count().collect()]
     assert sum(sizes) == 20_000
     assert max(sizes) < 10_000
+
+
+@pytest.mark.parametrize("query", [feed.room_flow_by_tab, feed.room_flow_totals, rooms.room_entries])
+def test_distinct_counts_do_not_copy_rows(spark, awkward_dir, plan_of, query):
+    assert "Expand" not in plan_of(query(spark, awkward_dir))
+
+
+def test_labels_take_one_pass(spark, awkward_dir, plan_of, as_if_large):
+    plan = plan_of(training.retention_label(spark, awkward_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (1, 1)
+
+
+def test_malformed_lines_are_read_once(spark, awkward_dir, plan_of):
+    assert plan_of(exports.csv_malformed_lines(spark, awkward_dir)).count("export_lines") == 1
+
+
+def test_the_learning_curve_shuffles_its_cases_once(spark, plan_of):
+    staged = spark.range(500).selectExpr("id % 5 AS tree", "id % 2 AS retained", "sin(id) AS score")
+    plan = plan_of(bucketed_auc(staged, ["tree"], 0.5))
+    shuffled = [below for line, below in pairwise(plan.splitlines()) if "Exchange hash" in line]
+    assert sum("score" in line or "Join" in line for line in shuffled) == 1
+    assert "rangepartitioning" not in plan
