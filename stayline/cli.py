@@ -1,24 +1,33 @@
 """Per-account features, retention labels and churn models from app event logs."""
 
 import argparse
-from collections.abc import Sequence
+import os
+import tempfile
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.features.families import FAMILIES, MODEL_FAMILIES, choose
 from stayline.model.classifier import Boosting
+from stayline.operators.metrics import exact_auc
+from stayline.operators.summary import column_summary
+from stayline.plans.daily import DailyScoring
 from stayline.plans.exports import churn_model_from_export, retention_from_export
+from stayline.plans.handover import current_rows, export_table
 from stayline.plans.ingest import ingest_export
 from stayline.plans.late_events import merge_late_events
 from stayline.plans.modelling import backtest, score_newest_period, train_churn_model
-from stayline.plans.training import TrainingTable
+from stayline.plans.training import TrainingTable, build_stacked_table
 from stayline.session import build_session
 from stayline.sources.csv_export import Export
 from stayline.sources.logs import read_events, read_late_events
+from stayline.sources.plain import write_plain
+from stayline.sources.scratch import LOCAL_FOLDER_VARIABLE, materialize
 from stayline.sources.store import Table
 from stayline.streaming.ingest import ExportIngest, watch_export
 
-ROWS_SHOWN = 50
+RISKIEST_SHOWN = 50
 
 PATHS = {
     "export": "a folder of numbered CSV files",
@@ -26,38 +35,49 @@ PATHS = {
     "late": "late and corrected events in Parquet",
     "table": "a stored event table",
     "training": "a stored training table",
+    "stored": "any stored table",
     "model": "a saved model",
     "output": "the folder to write to",
 }
 
 
-def _events(spark: SparkSession, path: str) -> DataFrame:
+def _events(spark: SparkSession, path: str) -> tuple[DataFrame, list[int] | None]:
+    """The events and, from a stored table, all its periods: those of empty files too."""
     stored = Table(spark, path)
-    return stored.read() if stored.version else read_events(spark, path)
+    return (stored.read(), stored.periods) if stored.version else (read_events(spark, path), None)
 
 
 def _settings(args: argparse.Namespace) -> dict:
-    return {"n_trees": args.trees, "max_depth": args.depth, "learning_rate": args.learning_rate}
+    return {
+        "n_trees": args.trees,
+        "patience": args.patience or None,
+        "max_depth": args.depth,
+        "learning_rate": args.learning_rate,
+    }
 
 
-def _best_round(spark: SparkSession, folder: str) -> DataFrame:
-    return Table(spark, f"{folder}/learning_curve").read().where("is_best").drop("is_best")
+def _saved(report: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """A report with a row per period or file, in order, and written as CSV if that was asked for."""
+    report = materialize(report).coalesce(1).sortWithinPartitions("period")
+    if args.output:
+        write_plain(report, args.output, "csv")
+    return report
 
 
 def _audit(spark, args):
     """Check an export's headers and count its good and malformed lines."""
-    return Export.from_folder(spark, args.export).audit().orderBy("period")
+    return _saved(Export.from_folder(spark, args.export).audit(), args)
 
 
 def _retention(spark, args):
     """Show the share of each period's accounts that came back."""
-    return retention_from_export(spark, args.export).orderBy("period")
+    return _saved(retention_from_export(spark, args.export), args)
 
 
 def _run(spark, args):
     """Do the whole job, from an export to a saved, evaluated and explained model."""
     churn_model_from_export(spark, args.export, args.output, args.families, **_settings(args))
-    return _best_round(spark, args.output)
+    return Table(spark, f"{args.output}/report").read()
 
 
 def _ingest(spark, args):
@@ -73,7 +93,8 @@ def _watch(spark, args):
 
 def _store(spark, args):
     """Copy an event log into a stored event table, which late events can be merged into."""
-    Table(spark, args.table).write(_events(spark, args.events))
+    events, periods = _events(spark, args.events)
+    Table(spark, args.table).write(events, notes={"periods": periods or []})
 
 
 def _merge(spark, args):
@@ -83,34 +104,61 @@ def _merge(spark, args):
 
 def _features(spark, args):
     """Write the training table. From a stored event table, only what has changed is redone."""
-    training = TrainingTable(spark, args.training, choose(args.families))
-    stored = Table(spark, args.events)
-    if stored.version:
-        training.refresh(stored)
+    features = choose(args.families, legacy_clock=args.legacy_clock)
+    training = TrainingTable(spark, args.training, features)
+    events, periods = _events(spark, args.events)
+    if args.stacked:
+        build_stacked_table(events, args.training, args.families, periods, args.legacy_clock)
+    elif periods is None:
+        training.build(events)
     else:
-        training.build(read_events(spark, args.events))
+        training.refresh(Table(spark, args.events))
 
 
 def _train(spark, args):
     """Fit, evaluate and explain a model of a stored training table."""
     training = TrainingTable.open(spark, args.training)
     train_churn_model(training, args.output, Boosting(**_settings(args)))
-    return _best_round(spark, args.output)
+    return Table(spark, f"{args.output}/report").read()
 
 
 def _score(spark, args):
-    """Rank the newest period's accounts by their risk of churning."""
-    risks = score_newest_period(_events(spark, args.events), args.model, Table(spark, args.output))
-    return risks.orderBy("risk_rank")
+    """Store the newest period's accounts ranked by their risk of churning, and show the riskiest."""
+    events, periods = _events(spark, args.events)
+    risks = score_newest_period(events, args.model, Table(spark, args.output), periods)
+    return risks.orderBy("risk_rank").limit(RISKIEST_SHOWN)
 
 
 def _backtest(spark, args):
     """Score each of the last three labelled periods with a model of the periods before it."""
+    events, periods = _events(spark, args.events)
     boosting = Boosting(**_settings(args))
-    backtest(_events(spark, args.events), args.output, families=args.families, boosting=boosting)
+    backtest(events, args.output, families=args.families, boosting=boosting, periods=periods)
     return Table(spark, f"{args.output}/auc").read().orderBy("period")
 
 
+def _daily(spark, args):
+    """Load new files, extend the training table, score them, and show how past scores did."""
+    job = DailyScoring(spark, args.output, args.families, Boosting(**_settings(args)))
+    settled = job.run(args.export).where("retained IS NOT NULL")
+    return exact_auc(settled, ["period"]).orderBy("period")
+
+
+def _export(spark, args):
+    """Write a stored table's current rows as plain Parquet, and their summary as CSV."""
+    export_table(spark, args.stored, args.output)
+
+
+def _summary(spark, args):
+    """Show a stored table's row count, and each column's type and filled count."""
+    return column_summary(current_rows(spark, args.stored))
+
+
+def _importances(spark, args):
+    """Show the features of the model that `run` or `train` wrote, the most relied on first."""
+    return Table(spark, f"{args.output}/importances").read().orderBy("rank")
+
+
 def _parser() -> argparse.ArgumentParser:
     families = argparse.ArgumentParser(add_help=False)
     families.add_argument("--families", nargs="+", choices=FAMILIES, default=MODEL_FAMILIES)
@@ -118,21 +166,31 @@ def _parser() -> argparse.ArgumentParser:
     learner.add_argument("--trees", type=int, default=Boosting.n_trees)
     learner.add_argument("--depth", type=int, default=Boosting.max_depth)
     learner.add_argument("--learning-rate", type=float, default=Boosting.learning_rate)
+    learner.add_argument("--patience", type=int, default=Boosting.patience, help="0 fits all trees")
+    saving = argparse.ArgumentParser(add_help=False)
+    saving.add_argument("--output", help="a folder to write the report to, as CSV")
+    legacy = argparse.ArgumentParser(add_help=False)
+    legacy.add_argument("--legacy-clock", action="store_true", help="seconds in place of minutes")
+    legacy.add_argument("--stacked", action="store_true", help="a row per account and block")
 
     parser = argparse.ArgumentParser(prog="stayline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, job, paths, options in [
         ("run", _run, ["export", "output"], [families, learner]),
-        ("audit", _audit, ["export"], []),
-        ("retention", _retention, ["export"], []),
+        ("audit", _audit, ["export"], [saving]),
+        ("retention", _retention, ["export"], [saving]),
         ("ingest", _ingest, ["export", "output"], []),
         ("watch", _watch, ["export", "output"], []),
         ("store", _store, ["events", "table"], []),
         ("merge", _merge, ["late", "table"], []),
-        ("features", _features, ["events", "training"], [families]),
+        ("features", _features, ["events", "training"], [families, legacy]),
         ("train", _train, ["training", "output"], [learner]),
         ("score", _score, ["events", "model", "output"], []),
         ("backtest", _backtest, ["events", "output"], [families, learner]),
+        ("daily", _daily, ["export", "output"], [families, learner]),
+        ("export", _export, ["stored", "output"], []),
+        ("summary", _summary, ["stored"], []),
+        ("importances", _importances, ["output"], []),
     ]:
         command = commands.add_parser(name, help=job.__doc__, parents=options)
         for path in paths:
@@ -141,8 +199,25 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+@contextmanager
+def _local_scratch() -> Iterator[None]:
+    """Offer a single-process session a working folder that goes when the command ends."""
+    if LOCAL_FOLDER_VARIABLE in os.environ:
+        yield
+        return
+    with tempfile.TemporaryDirectory(prefix="stayline-") as folder:
+        os.environ[LOCAL_FOLDER_VARIABLE] = folder
+        try:
+            yield
+        finally:
+            del os.environ[LOCAL_FOLDER_VARIABLE]
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    result = args.job(build_session(), args)
-    if result is not None:
-        result.show(ROWS_SHOWN, truncate=False)
+    with _local_scratch():
+        result = args.job(build_session(), args)
+        if result is not None:
+            # Reports have a row per period, file or column, so they are shown whole.
+            result = materialize(result)
+            result.show(result.count(), truncate=False)

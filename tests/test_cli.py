@@ -1,3 +1,4 @@
+import duckdb
 import pytest
 
 from stayline import cli
@@ -20,6 +21,10 @@ def run(spark, monkeypatch, capsys):
     return command
 
 
+def _csv(folder: str, columns: str) -> list[tuple]:
+    return duckdb.sql(f"SELECT {columns} FROM '{folder}/*.csv'").fetchall()
+
+
 def test_from_raw_files_to_ranked_accounts(spark, run, tmp_path):
     files = export_of(planted_events())
     # A damaged line, made up for the test.
@@ -36,6 +41,9 @@ def test_from_raw_files_to_ranked_accounts(spark, run, tmp_path):
     assert best.auc > 0.85
     assert best.n_validation == tables["validation_scores"].count()
     assert Classifier.load(spark, f"{out}/model")[0].n_trees == best.n_trees
+    assert "CNT_on_mic" in run(f"importances {out}")
+    assert _csv(f"{out}/csv/importances", "feature")[0] == ("CNT_on_mic",)
+    assert ("retained", 1250) in _csv(f"{out}/csv/summary", "column_name, n_filled")
 
     assert "risk_rank" in run(f"score {out}/events {out}/model {out}/risks")
     assert Table(spark, f"{out}/risks").read().where("period = 6").count() == 250
@@ -66,6 +74,47 @@ def test_late_events_reach_a_stored_log(spark, run, tmp_path):
     assert dict(stored.select("period", "delivery").collect()) == {1: None, 2: 1}
 
 
+def test_a_file_without_events_stays_a_period_through_store_and_backtest(spark, run, tmp_path):
+    files, out = export_of(planted_events(n_periods=4, n_accounts=60)), tmp_path / "out"
+    files["3.csv"] = files["3.csv"][:1]
+    run(f"ingest {write_files(tmp_path / 'export', files)} {out}")
+    run(f"store {out}/events {out}/copy")
+    run(f"backtest {out}/copy {out} --families cte --trees 1")
+    scores = Table(spark, f"{out}/scores").read()
+    assert list(map(tuple, scores.groupBy("period", "retained").count().collect())) == [(2, 0, 60)]
+    with pytest.raises(ValueError, match="loaded from CSV"):
+        run(f"merge {write_log(tmp_path, [])}/app_log.parquet {out}/events")
+
+
+def test_reports_hold_every_one_of_sixty_periods(run, tmp_path):
+    files = export_of([event(period, "A", "click") for period in range(101, 161)])
+    export = write_files(tmp_path / "export", files)
+    assert "160.csv" in run(f"audit {export}")
+    assert "|159 " in run(f"retention {export} --output {tmp_path}/rates")
+    assert _csv(f"{tmp_path}/rates", "period") == [(period,) for period in range(101, 160)]
+
+
+def test_an_export_holds_only_the_current_rows(spark, run, tmp_path):
+    table, out = Table(spark, f"{tmp_path}/events"), tmp_path / "out"
+    for cities in (["old"], [None, ""]):
+        table.write(log(spark, [event(1, "A", "click", city=city) for city in cities]))
+        run(f"export {table.path} {out}")
+    exported = duckdb.sql(f"SELECT period, city FROM '{out}/rows/*.parquet' ORDER BY seq")
+    assert exported.fetchall() == [(1, None), (1, "")]
+    assert ("city", "string", 2, 1) in _csv(f"{out}/summary", "*")
+    assert "msg_type" in run(f"summary {table.path}")
+
+    (tmp_path / "taken" / "rows").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        run(f"export {table.path} {tmp_path}/taken")
+
+
+def test_the_legacy_layout_takes_any_family(spark, run, awkward_dir, tmp_path):
+    events = f"{awkward_dir}/app_log.parquet"
+    run(f"features {events} {tmp_path} --stacked --legacy-clock --families ai cb vp vcr gm ir dur")
+    assert Table(spark, f"{tmp_path}/cases").read().select("block").dropna().distinct().count() == 47
+
+
 def test_an_unknown_family_is_refused(run):
     with pytest.raises(SystemExit):
         run("run in out --families xyz")
