@@ -10,7 +10,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -155,8 +155,13 @@ class _CommonWords:
 
     @classmethod
     def of(cls, words: DataFrame, limit: int) -> "_CommonWords":
+        """Take whole classes of frequency, from the top, while they fit within ``limit`` words."""
         short = words.where(f"n > 1 AND length(word) <= {MAX_BROADCAST_WORD_BYTES}")
-        head = short.orderBy(F.desc("n")).limit(limit).toArrow()
+        level = F.floor(8 * F.log2("n"))
+        classes = sorted(short.groupBy(level).count().collect(), reverse=True)
+        totals = accumulate(size for _, size in classes)
+        fitting = [number for (number, _), total in zip(classes, totals) if total <= limit]
+        head = short.where(level.isin(fitting)).toArrow().sort_by([("n", "descending")])
         hashes = hash_strings(head["word"])
         order = np.argsort(hashes).astype(np.int32)
         columns = {
