@@ -41,9 +41,11 @@ from stayline.llm.texts import (
 from stayline.operators.bounded import local_table
 from stayline.sources.scratch import materialize
 
-MAX_BROADCAST_WORDS = 500_000
+MAX_BROADCAST_WORDS = 1_000_000
 MAX_BROADCAST_WORD_BYTES = 24
 MAX_PIECES = 1_000_000
+# Words and outlines swell many times over as they turn into ids, so they go in small chunks.
+SMALL_CHUNK_BYTES = 1 << 17
 
 _SPACE, _ALPHANUMERIC, _STOP = 1, 2, 3
 _BYTE_KINDS = byte_classes(r"[\x20\x09-\x0d]", r"[0-9A-Za-z]", r"[.,;:!?]")
@@ -116,12 +118,13 @@ def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Each distinct ``word`` with its count ``n`` and its ``ids`` as little-endian 32-bit bytes."""
     limit_batches(docs.sparkSession)
     shipped = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    encode_words = text_udf(partial(_encode_words, shipped), "binary", SMALL_CHUNK_BYTES)
     return (
         docs.select(whole_text().alias("text"))
         .mapInArrow(_count_words, "word binary, n long")
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
-        .withColumn("ids", text_udf(partial(_encode_words, shipped), "binary")("word"))
+        .withColumn("ids", encode_words("word"))
     )
 
 
@@ -152,16 +155,18 @@ class _CommonWords:
     """The broadcast head of the word table. Ranks count from 1, and 0 stands for a rare word."""
 
     table: Broadcast
+    is_common: str
 
     @classmethod
     def of(cls, words: DataFrame, limit: int) -> "_CommonWords":
         """Take whole classes of frequency, from the top, while they fit within ``limit`` words."""
-        short = words.where(f"n > 1 AND length(word) <= {MAX_BROADCAST_WORD_BYTES}")
-        level = F.floor(8 * F.log2("n"))
-        classes = sorted(short.groupBy(level).count().collect(), reverse=True)
+        is_short, level = f"length(word) <= {MAX_BROADCAST_WORD_BYTES}", "floor(8 * log2(n))"
+        repeated = words.where(f"n > 1 AND {is_short}")
+        classes = sorted(repeated.groupBy(F.expr(level)).count().collect(), reverse=True)
         totals = accumulate(size for _, size in classes)
         fitting = [number for (number, _), total in zip(classes, totals) if total <= limit]
-        head = short.where(level.isin(fitting)).toArrow().sort_by([("n", "descending")])
+        is_common = f"{is_short} AND {level} >= {fitting[-1]}" if fitting else "false"
+        head = words.where(is_common).toArrow().sort_by([("n", "descending")])
         hashes = hash_strings(head["word"])
         order = np.argsort(hashes).astype(np.int32)
         columns = {
@@ -169,7 +174,7 @@ class _CommonWords:
             for name in ("word", "ids")
         }
         index = {"hashes": hashes[order], "ranks": order + 1}
-        return cls(words.sparkSession.sparkContext.broadcast(columns | index))
+        return cls(words.sparkSession.sparkContext.broadcast(columns | index), is_common)
 
     def _ranks(self, words: pa.BinaryArray) -> np.ndarray:
         table, coded = self.table.value, words.dictionary_encode()
@@ -189,13 +194,20 @@ class _CommonWords:
         words, offsets = split_words(texts)
         return _pack_ranks(self._ranks(words), offsets)
 
-    def fill_in(self, outlines: pa.Array, rare_ids: pa.ListArray) -> pa.Array:
-        """Put every word's ids at its position."""
-        ranks, offsets = _unpack_ranks(outlines)
-        common, rare = self.table.value["ids"], rare_ids.flatten().cast(pa.binary())
-        ranks[ranks == 0] = len(common) + np.arange(len(rare))
-        ids, word_offsets = unpacked(pa.concat_arrays([common, rare]).take(ranks), "<i4")
-        return lists(ids, word_offsets[offsets])
+    def fill_in(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Put every word's ids at its position in the ``outline``."""
+        common = self.table.value["ids"]
+        for batch in batches:
+            known = pa.concat_arrays([common, batch["rare_ids"].flatten().cast(pa.binary())])
+            next_rare = len(common)
+            for rows in chunks(batch["outline"], SMALL_CHUNK_BYTES):
+                ranks, offsets = _unpack_ranks(batch["outline"][rows])
+                rare = np.flatnonzero(ranks == 0)
+                ranks[rare] = next_rare + np.arange(len(rare))
+                next_rare += len(rare)
+                ids, word_offsets = unpacked(known.take(ranks), "<i4")
+                filled = lists(ids, word_offsets[offsets])
+                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": filled})
 
 
 def encode(
@@ -212,19 +224,19 @@ def encode(
     common = _CommonWords.of(words, broadcast_words)
     rare_words = text_udf(common.rare_words, "array<binary>")
     outline = text_udf(common.outline, "binary")
-    fill_in = text_udf(common.fill_in, "array<int>")
 
     key = document_key().alias("doc")
     rare_ids = materialize(
         docs.select(key, F.posexplode(rare_words(whole_text())).alias("position", "word"))
-        .join(words.select("word", "ids").hint("merge"), "word")
+        .join(words.where(f"NOT ({common.is_common})").drop("n").hint("merge"), "word")
         .groupBy("doc")
         .agg(F.expr("sort_array(collect_set(struct(position, ids))).ids AS rare_ids"))
     )
     return (
         docs.select(key, outline(whole_text()).alias("outline"))
         .join(rare_ids.hint("merge"), "doc", "left")
-        .select("doc.doc_id", fill_in("outline", "rare_ids").alias("ids"))
+        .select("doc.doc_id", "outline", "rare_ids")
+        .mapInArrow(common.fill_in, f"doc_id {dict(docs.dtypes)['doc_id']}, ids array<int>")
     )
 
 
