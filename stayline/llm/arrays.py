@@ -61,6 +61,33 @@ def unpacked(rows: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarr
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def pack_varints(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Rows of numbers from 0 up, at seven bits a byte; all but a number's last have the high bit."""
+    sizes = np.ones(len(values), np.uint8)
+    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
+        sizes += values >= 1 << bits
+    starts = offsets_of(sizes)
+    data, at = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(at):
+        data[at] = values & 0x7F
+        more = np.flatnonzero(values > 0x7F)
+        data[at[more]] |= 0x80
+        at, values = at[more] + 1, values[more] >> 7
+    return packed(data, starts[offsets])
+
+
+def unpack_varints(rows: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = unpacked(rows)
+    starts = np.append(0, np.flatnonzero(data < 0x80) + 1)
+    values = (data[starts[:-1]] & 0x7F).astype(np.int64)
+    more, place = np.flatnonzero(np.diff(starts) > 1), 1
+    while len(more):
+        byte = data[starts[more] + place].astype(np.int64)
+        values[more] |= (byte & 0x7F) << 7 * place
+        more, place = more[byte > 0x7F], place + 1
+    return values, np.searchsorted(starts, offsets)
+
+
 def translated(data: np.ndarray, table: bytes, dtype=np.uint8) -> np.ndarray:
     """``table[data]``, several times faster than indexing."""
     return np.frombuffer(data.tobytes().translate(table), dtype)

@@ -25,8 +25,10 @@ from stayline.llm.arrays import (
     lists,
     look_up,
     offsets_of,
+    pack_varints,
     packed,
     translated,
+    unpack_varints,
     unpacked,
 )
 from stayline.llm.texts import (
@@ -128,28 +130,6 @@ def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     )
 
 
-def _pack_ranks(ranks: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
-    """Seven bits to a byte, the high bit set on all but a number's last: common words take one."""
-    sizes = 1 + (ranks >= 1 << 7) + (ranks >= 1 << 14).astype(np.int64)
-    starts = offsets_of(sizes)
-    data = np.empty(starts[-1], np.uint8)
-    for byte in range(3):
-        has = np.flatnonzero(sizes > byte)
-        data[starts[has] + byte] = ranks[has] >> 7 * byte & 0x7F | (sizes[has] > byte + 1) << 7
-    return packed(data, starts[offsets])
-
-
-def _unpack_ranks(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = unpacked(rows)
-    starts = np.append(0, np.flatnonzero(data < 0x80) + 1)
-    sizes = np.diff(starts)
-    ranks = np.zeros(len(sizes), np.int32)
-    for byte in range(3):
-        has = np.flatnonzero(sizes > byte)
-        ranks[has] |= (data[starts[has] + byte] & 0x7F).astype(np.int32) << 7 * byte
-    return ranks, np.searchsorted(starts, offsets)
-
-
 @dataclass(frozen=True)
 class _CommonWords:
     """The broadcast head of the word table. Ranks count from 1, and 0 stands for a rare word."""
@@ -192,7 +172,7 @@ class _CommonWords:
     def outline(self, texts: pa.Array) -> pa.Array:
         """Each text as the ranks of its words, a third of its size."""
         words, offsets = split_words(texts)
-        return _pack_ranks(self._ranks(words), offsets)
+        return pack_varints(self._ranks(words), offsets)
 
     def fill_in(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Put every word's ids at its position in the ``outline``."""
@@ -201,7 +181,7 @@ class _CommonWords:
             known = pa.concat_arrays([common, batch["rare_ids"].flatten().cast(pa.binary())])
             next_rare = len(common)
             for rows in chunks(batch["outline"], SMALL_CHUNK_BYTES):
-                ranks, offsets = _unpack_ranks(batch["outline"][rows])
+                ranks, offsets = unpack_varints(batch["outline"][rows])
                 rare = np.flatnonzero(ranks == 0)
                 ranks[rare] = next_rare + np.arange(len(rare))
                 next_rare += len(rare)
@@ -218,8 +198,6 @@ def encode(
     A special token spelled out in a text becomes its id. Null and empty texts have no ids, and
     repeated rows are each encoded. ``broadcast_words`` changes the work but never the result.
     """
-    if not 0 <= broadcast_words < 1 << 21:
-        raise ValueError("broadcast_words must be from 0 to 2,097,151")
     words = materialize(word_table(docs, tokenizer))
     common = _CommonWords.of(words, broadcast_words)
     rare_words = text_udf(common.rare_words, "array<binary>")

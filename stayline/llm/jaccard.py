@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.llm.arrays import lists, offsets_of, owners_of, places_of, unpacked
+from stayline.llm.arrays import lists, offsets_of, owners_of, places_of, unpack_varints
 from stayline.llm.components import connected_components, relabel
 from stayline.llm.groups import SALTS, with_group_totals
 from stayline.llm.ngrams import Block, Corpus, count_table, join_counts
@@ -79,7 +79,7 @@ def _describe_sets(similarity: Similarity, block: Block, joined: pa.Table) -> pa
     owners = owners_of(block.offsets)[_shingle_ends(block.offsets, n_words)]
     pairs, own_counts = np.unique(owners << 32 | which, return_counts=True)
     owners, which = pairs >> 32, pairs & 0xFFFFFFFF
-    counts = unpacked(joined["counts"], np.int64)[0][which]
+    counts = unpack_varints(joined["counts"])[0][which]
 
     part, whole = similarity.ratio
     sizes = np.bincount(owners, minlength=n_docs)

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.llm.arrays import lists, owners_of, places_of, unpacked
+from stayline.llm.arrays import lists, owners_of, places_of, unpack_varints
 from stayline.llm.ngrams import Block, Corpus, count_table, join_counts
 from stayline.llm.texts import ngram_hashes
 
@@ -25,7 +25,7 @@ def _counts_by_word(block: Block, joined: pa.Table, n: int, leave_out: bool) ->
     """For each word, the count of the ``n`` words that end with it."""
     whole = places_of(block.offsets) >= n - 1
     _, which = np.unique(_whole_ngrams(n, block), return_inverse=True)
-    found = unpacked(joined.filter(pc.equal(joined["n"], n))["counts"], np.int64)[0][which]
+    found = unpack_varints(joined.filter(pc.equal(joined["n"], n))["counts"])[0][which]
     if leave_out:
         in_document = owners_of(block.offsets)[whole] << 32 | which
         _, pair, own = np.unique(in_document, return_inverse=True, return_counts=True)

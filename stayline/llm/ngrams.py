@@ -18,7 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayline.llm.arrays import hash_strings, lists, look_up, offsets_of, packed, unpacked
+from stayline.llm.arrays import (
+    hash_strings,
+    lists,
+    look_up,
+    offsets_of,
+    pack_varints,
+    packed,
+    unpacked,
+)
 from stayline.llm.texts import BATCH_BYTES, NON_SPACE, Words, chunks, limit_batches, whole_text
 from stayline.sources.scratch import materialize
 
@@ -98,7 +106,7 @@ def _count_partition(min_count: int, exploded: pa.Table) -> pa.Table:
 def _join_partition(exploded: pa.Table, table: pa.Table) -> pa.Table:
     wanted, offsets = unpacked(exploded["ngrams"], np.uint64)
     known, counts = unpacked(table["ngrams"], np.uint64)[0], unpacked(table["counts"], np.int64)[0]
-    found = packed(look_up(known, counts, wanted), offsets)
+    found = pack_varints(look_up(known, counts, wanted), offsets)
     return exploded.select(["block", "part"]).append_column("counts", found)
 
 
@@ -158,7 +166,7 @@ def join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:
     """Left-join n-grams to a count table, partition by partition, and store the result.
 
     A block's ``counts``, in order of ``part``, are those of its distinct n-grams in ascending
-    order. An n-gram that the table lacks has 0.
+    order, packed by ``pack_varints``. An n-gram that the table lacks has 0.
     """
     pairs = exploded.groupBy("part").cogroup(table.groupBy("part"))
     return materialize(pairs.applyInArrow(_join_partition, "block long, part long, counts binary"))

@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stayline.llm.arrays import hash_strings
+from stayline.llm.arrays import hash_strings, offsets_of, pack_varints, unpack_varints
 from stayline.llm.fm_index import FMIndex, suffix_array
 from stayline.llm.texts import ALPHANUMERIC, Words, chunks
 
@@ -52,3 +52,11 @@ def test_the_index_locates_every_occurrence(symbols, repeats, phrase):
     (first,), (n,) = index.search(known, np.array([0]), np.array([len(phrase)]))
     expected = [at for at in range(len(text)) if text[at : at + len(phrase)] == phrase]
     assert sorted(index.locate(np.arange(first, first + n))) == expected
+
+
+@repeatable
+@given(st.lists(st.lists(st.integers(0, 2**63 - 1))))
+def test_packed_numbers_come_back_unchanged(rows):
+    numbers, offsets = sum(rows, []), offsets_of(np.array([len(row) for row in rows], int))
+    restored = unpack_varints(pack_varints(np.array(numbers, np.int64), offsets))
+    assert [part.tolist() for part in restored] == [numbers, offsets.tolist()]
