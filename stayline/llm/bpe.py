@@ -40,7 +40,6 @@ from stayline.llm.texts import (
     text_udf,
     whole_text,
 )
-from stayline.operators.bounded import local_table
 from stayline.sources.scratch import materialize
 
 MAX_BROADCAST_WORDS = 1_000_000
@@ -190,14 +189,10 @@ class _CommonWords:
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": filled})
 
 
-def encode(
-    docs: DataFrame, tokenizer: Tokenizer, broadcast_words: int = MAX_BROADCAST_WORDS
-) -> DataFrame:
-    """Per row: ``doc_id`` and the token ``ids`` of its whole text, with no special tokens added.
-
-    A special token spelled out in a text becomes its id. Null and empty texts have no ids, and
-    repeated rows are each encoded. ``broadcast_words`` changes the work but never the result.
-    """
+def _outlines(
+    docs: DataFrame, tokenizer: Tokenizer, broadcast_words: int
+) -> tuple[DataFrame, _CommonWords]:
+    """Each row's ``doc_id`` and ``outline``, joined to the ``rare_ids`` of its gaps in order."""
     words = materialize(word_table(docs, tokenizer))
     common = _CommonWords.of(words, broadcast_words)
     rare_words = text_udf(common.rare_words, "array<binary>")
@@ -210,25 +205,36 @@ def encode(
         .groupBy("doc")
         .agg(F.expr("sort_array(collect_set(struct(position, ids))).ids AS rare_ids"))
     )
-    return (
-        docs.select(key, outline(whole_text()).alias("outline"))
-        .join(rare_ids.hint("merge"), "doc", "left")
-        .select("doc.doc_id", "outline", "rare_ids")
-        .mapInArrow(common.fill_in, f"doc_id {dict(docs.dtypes)['doc_id']}, ids array<int>")
-    )
+    outlines = docs.select(key, outline(whole_text()).alias("outline"))
+    joined = outlines.join(rare_ids.hint("merge"), "doc", "left")
+    return joined.select("doc.doc_id", "outline", "rare_ids"), common
 
 
-def piece_table(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:
-    """Each token's ``id`` and the bytes that it stands for, as ``piece``."""
+def encode(
+    docs: DataFrame, tokenizer: Tokenizer, broadcast_words: int = MAX_BROADCAST_WORDS
+) -> DataFrame:
+    """Per row: ``doc_id`` and the token ``ids`` of its whole text, with no special tokens added.
+
+    A special token spelled out in a text becomes its id. Null and empty texts have no ids, and
+    repeated rows are each encoded. ``broadcast_words`` changes the work but never the result.
+    """
+    outlines, common = _outlines(docs, tokenizer, broadcast_words)
+    return outlines.mapInArrow(common.fill_in, f"doc_id {outlines.dtypes[0][1]}, ids array<int>")
+
+
+def piece_table(tokenizer: Tokenizer) -> pa.BinaryArray:
+    """The bytes that each id stands for, in order of id, and last an empty piece for unknown ids."""
     # Byte-level vocabularies spell printable bytes as themselves and the others from U+0100 on.
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     stand_ins = count(0x100)
     byte_of = {chr(byte if byte in printable else next(stand_ins)): byte for byte in range(256)}
-    pieces = (
-        (number, bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode())
+    pieces = {
+        number: bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
         for token, number in tokenizer.get_vocab().items()
-    )
-    return local_table(spark, pieces, "id int, piece binary")
+    }
+    if max(pieces) >= MAX_PIECES:
+        raise ValueError(f"more than {MAX_PIECES:,} pieces")
+    return pa.array([pieces.get(number, b"") for number in range(max(pieces) + 2)])
 
 
 def _flat_ids(rows: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -236,33 +242,40 @@ def _flat_ids(rows: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return rows.flatten().fill_null(-1).to_numpy().astype("<u4"), offsets_of(lengths)
 
 
-def decode(ids: Column, pieces: DataFrame) -> Column:
+def _join_pieces(pieces: pa.BinaryArray, rows: pa.ListArray) -> pa.StringArray:
+    ids, offsets = _flat_ids(rows)
+    data, piece_offsets = unpacked(pieces.take(np.minimum(ids, len(pieces) - 1)))
+    texts = packed(data, piece_offsets[offsets]).to_pylist()
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+
+def decode(ids: Column, tokenizer: Tokenizer) -> Column:
     """The text of an array of token ids, special tokens included, by a join to ``piece_table``.
 
     The table is broadcast and joined inside each task, which keeps tokens in order without a
     shuffle. Null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
-    table = pieces.limit(MAX_PIECES + 1).toArrow()
-    n_ids = (pc.max(table["id"]).as_py() or 0) + 1
-    if max(len(table), n_ids) > MAX_PIECES:
-        raise ValueError(f"more than {MAX_PIECES:,} pieces")
-    by_id = table["piece"].take(pc.index_in(np.arange(n_ids + 1), table["id"])).fill_null(b"")
-    shipped = pieces.sparkSession.sparkContext.broadcast(by_id.combine_chunks())
+    pieces = SparkSession.active().sparkContext.broadcast(piece_table(tokenizer))
 
     def join_pieces(rows: pa.Array) -> pa.Array:
-        tokens, offsets = _flat_ids(rows)
-        data, piece_offsets = unpacked(shipped.value.take(np.minimum(tokens, n_ids)))
-        texts = packed(data, piece_offsets[offsets]).to_pylist()
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+        return _join_pieces(pieces.value, rows)
 
-    limit_batches(pieces.sparkSession)
+    limit_batches(SparkSession.active())
     return F.arrow_udf(join_pieces, "string")(ids)
 
 
-def token_bytes(ids: Column) -> Column:
-    """An array of ids as little-endian unsigned 32-bit numbers, the layout of training shards."""
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``encode`` and ``decode`` in one Python worker: ``doc_id``, ``ids``, ``id_bytes``, ``decoded``.
+
+    ``id_bytes`` has the ids as little-endian unsigned 32-bit numbers, as training shards do.
+    """
+    outlines, common = _outlines(docs, tokenizer, MAX_BROADCAST_WORDS)
+    pieces = docs.sparkSession.sparkContext.broadcast(piece_table(tokenizer))
 
-    def pack_ids(rows: pa.Array) -> pa.Array:
-        return packed(*_flat_ids(rows))
+    def fill_in_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in common.fill_in(batches):
+            batch = batch.append_column("id_bytes", packed(*_flat_ids(batch["ids"])))
+            yield batch.append_column("decoded", _join_pieces(pieces.value, batch["ids"]))
 
-    return F.arrow_udf(pack_ids, "binary")(ids)
+    schema = f"doc_id {outlines.dtypes[0][1]}, ids array<int>, id_bytes binary, decoded string"
+    return outlines.mapInArrow(fill_in_and_decode, schema)

@@ -151,13 +151,12 @@ FROM texts LEFT JOIN hits USING (doc_id)"""
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
-    tokenizer = corpus_tokenizer(tokenizer_dir)
-    ids, pieces = F.col("ids"), bpe.piece_table(spark, tokenizer)
-    return bpe.encode(table(spark, sf_dir, "documents"), tokenizer).select(
+    docs = table(spark, sf_dir, "documents")
+    return bpe.round_trip(docs, corpus_tokenizer(tokenizer_dir)).selectExpr(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(bpe.token_bytes(ids), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(ids, pieces), 256).alias("decoded_sha256"),
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(id_bytes, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

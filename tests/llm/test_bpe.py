@@ -40,7 +40,7 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, tokenizer, broadca
     rows = [*enumerate([*_tricky_texts(200), many_words]), *odd_rows()]
     encoded = bpe.encode(documents(spark, rows), tokenizer, broadcast_words)
     assert_rows(
-        encoded.withColumn("text", bpe.decode(F.col("ids"), bpe.piece_table(spark, tokenizer))),
+        encoded.withColumn("text", bpe.decode(F.col("ids"), tokenizer)),
         [(doc_id, tokenizer.encode(text or "").ids, text or "") for doc_id, text in rows],
     )
 
@@ -49,7 +49,7 @@ def test_any_ids_decode_as_the_library_decodes_them(spark, tokenizer):
     rng = random.Random(8)
     rows = [rng.choices([*range(300), 50_256, 60_000], k=rng.randint(0, 9)) for _ in range(500)]
     table = local_table(spark, enumerate([*rows, None]), "n int, ids array<int>")
-    decoded = table.select("n", bpe.decode(F.col("ids"), bpe.piece_table(spark, tokenizer)))
+    decoded = table.select("n", bpe.decode(F.col("ids"), tokenizer))
     assert_rows(decoded, enumerate(tokenizer.decode_batch([*rows, []], skip_special_tokens=False)))
 
 
