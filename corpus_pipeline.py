@@ -6,7 +6,6 @@ No documents in gives no rows out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stayline.llm import bpe
 from stayline.llm.decontamination import drop_contaminated
@@ -40,14 +39,13 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, ``ids`` and a digest of the text that they decode to."""
-    tokenizer = corpus_tokenizer()
-    decoded = bpe.decode(F.col("ids"), bpe.piece_table(spark, tokenizer))
-    return bpe.encode(docs, tokenizer).select(
+    """Per row: ``doc_id``, ``n_tokens``, ``ids``, and digests of them and of their decoded text."""
+    return bpe.round_trip(docs, corpus_tokenizer()).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
+        "bigint(size(ids)) AS n_tokens",
         "ids",
-        F.sha2(decoded, 256).alias("decoded_sha256"),
+        "sha2(id_bytes, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
