@@ -62,7 +62,7 @@ def unpacked(rows: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarr
 
 
 def pack_varints(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
-    """Rows of numbers from 0 up, at seven bits a byte; all but a number's last have the high bit."""
+    """Rows of numbers from 0 up, at seven bits a byte; the high bit says that more follow."""
     sizes = np.ones(len(values), np.uint8)
     for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
         sizes += values >= 1 << bits

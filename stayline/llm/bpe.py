@@ -223,7 +223,7 @@ def encode(
 
 
 def piece_table(tokenizer: Tokenizer) -> pa.BinaryArray:
-    """The bytes that each id stands for, in order of id, and last an empty piece for unknown ids."""
+    """The bytes that each id stands for, in order of id, then an empty piece for unknown ids."""
     # Byte-level vocabularies spell printable bytes as themselves and the others from U+0100 on.
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     stand_ins = count(0x100)
@@ -265,7 +265,7 @@ def decode(ids: Column, tokenizer: Tokenizer) -> Column:
 
 
 def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``encode`` and ``decode`` in one Python worker: ``doc_id``, ``ids``, ``id_bytes``, ``decoded``.
+    """``encode`` and ``decode`` in one pass: ``doc_id``, ``ids``, ``id_bytes``, ``decoded``.
 
     ``id_bytes`` has the ids as little-endian unsigned 32-bit numbers, as training shards do.
     """

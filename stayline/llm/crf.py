@@ -10,7 +10,7 @@ _MAX_LOG_ODDS = 40
 
 
 def _running_products(matrices: np.ndarray, reach: int) -> np.ndarray:
-    """Each 2x2 matrix times at least the ``reach - 1`` before it, rescaled, by repeated doubling."""
+    """Each 2x2 matrix times at least the ``reach - 1`` before it, rescaled, by doubling."""
     products, step = matrices.copy(), 1
     while step < reach:
         joined = np.einsum("ijn,jkn->ikn", products[..., :-step], products[..., step:])

@@ -64,7 +64,7 @@ class WaveletTree:
             symbols = np.concatenate([symbols.compress(~ones), symbols.compress(ones)])
 
     def sorted_rank(self, at: np.ndarray, symbols: np.ndarray | None = None) -> np.ndarray:
-        """How many symbols are smaller, or equal and before ``at``; by default the one at ``at``."""
+        """How many symbols are smaller, or equal and before ``at``; by default the one there."""
         for level, bits in enumerate(self._levels):
             ones_before = bits.rank(at)
             goes_right = bits[at] if symbols is None else symbols >> level & 1
@@ -73,7 +73,7 @@ class WaveletTree:
 
 
 class FMIndex:
-    """The Burrows-Wheeler transform of positive ``symbols``, with every so many suffix positions."""
+    """The Burrows-Wheeler transform of positive ``symbols``, with sampled suffix positions."""
 
     def __init__(self, symbols: np.ndarray, sample_every: int = 16):
         text = np.append(symbols, 0).astype(np.int32)

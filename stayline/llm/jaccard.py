@@ -170,7 +170,8 @@ def _prefix_subsets(nodes: DataFrame, similarity: Similarity, size: int) -> Data
         choices = f"int(n_shared - greatest({similarity.least_overlap}, {size}) + {taken} - used)"
         rows = (
             rows.selectExpr("*", f"posexplode(slice(shared, used + 1, greatest({choices}, 0)))")
-            .withColumns({"used": F.expr("used + pos + 1"), "signature": F.xxhash64("signature", "col")})
+            .withColumn("used", F.expr("used + pos + 1"))
+            .withColumn("signature", F.xxhash64("signature", "col"))
             .drop("pos", "col")
         )
     return rows.selectExpr(
@@ -221,7 +222,7 @@ def _list_entries(postings: DataFrame) -> DataFrame:
         .selectExpr("list.signature", "length", "list.pivot", "explode(list.salts) AS salt")
     )
     entries = salted.join(distinct_lists.hint("merge"), ["signature", "salt"])
-    return materialize(entries.select("signature", "length", "pivot", "node", "n_shingles", "reach"))
+    return materialize(entries.drop("salt", "subset_size", "typicality"))
 
 
 def _scan_lists(entries: DataFrame) -> DataFrame:

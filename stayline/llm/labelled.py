@@ -9,8 +9,8 @@ from stayline.llm.texts import whole_text
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
     """``text`` and ``label`` of the documents with up to ``max_labels`` of the labelled ids.
 
-    ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1, and ids that are null or have
-    both, teach nothing and are passed over. Ids are drawn by their hash, so the sample does not
+    ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1, null ids and ids with
+    both teach nothing and are passed over. Ids are drawn by their hash, so the sample does not
     depend on how the tables are laid out. Its bound lets it be broadcast to the texts.
     """
     chosen = (

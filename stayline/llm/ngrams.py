@@ -139,7 +139,7 @@ class Corpus:
         return max(n_tasks, self.n_words // WORDS_PER_PARTITION)
 
     def explode(self, ngrams_of: NgramsOf, n_parts: int) -> DataFrame:
-        """Per hash partition (``part``) and ``block``: its sorted ``ngrams`` and their ``counts``."""
+        """Per hash ``part`` and ``block``: its sorted ``ngrams`` and their ``counts``."""
         return self.blocks.mapInArrow(
             partial(_explode_blocks, ngrams_of, n_parts),
             "part long, block long, ngrams binary, counts binary",

@@ -44,7 +44,8 @@ def _fragments(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarray,
     """Of every ``size`` consecutive stretches of ``size`` words, the one with the least digest."""
     digests = ngram_hashes(hashes, words.offsets, size)
     padded = np.append(np.zeros(size, np.uint64), digests)
-    least = sliding_window_view(padded, size)[1:].argmin(axis=1) + np.arange(len(digests)) - size + 1
+    windows = sliding_window_view(padded, size)[1:]
+    least = windows.argmin(axis=1) + np.arange(len(digests)) - size + 1
     lasts = least[places_of(words.offsets) >= 2 * size - 2]
     lasts = lasts[np.diff(lasts, prepend=-1) > 0]
     return digests[lasts], lasts - size + 1, lasts

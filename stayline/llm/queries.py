@@ -5,6 +5,7 @@ code. The tests hold each query to its SQL.
 """
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,8 @@ def corpus_tokenizer(folder: str | None = None) -> Tokenizer:
 
 def spacing_aside() -> dict[str, Column]:
     """Texts that differ only in white space are copies, and the longest is the one to keep."""
-    return {"content": without_white_space(F.col("text")), "prefer": -F.zeroifnull(F.length("text"))}
+    text = F.col("text")
+    return {"content": without_white_space(text), "prefer": -F.zeroifnull(F.length(text))}
 
 
 def _predictions(scores: DataFrame, kind: str) -> DataFrame:
@@ -58,7 +60,7 @@ def _predictions(scores: DataFrame, kind: str) -> DataFrame:
 
 
 def _words_sql(pattern: str) -> str:
-    lowered = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    lowered = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
     return f"regexp_extract_all({lowered}, '{pattern}')"
 
 

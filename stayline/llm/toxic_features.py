@@ -1,7 +1,7 @@
 """The dense features of a text that the toxicity model sees."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +57,7 @@ _UNDISGUISE = bytes.maketrans(b"013457@$!", b"oieastasi").lower()
 
 @dataclass(frozen=True)
 class Terms:
-    """A chunk's words with disguises undone. ``codes`` index the distinct ``words`` and ``stems``."""
+    """Words with disguises undone. ``codes`` index the distinct ``words`` and ``stems``."""
 
     spelled: Words
     disguised: np.ndarray
@@ -82,7 +82,7 @@ class Terms:
         disguised = np.zeros(len(spelled.starts), bool)
         disguised[np.searchsorted(spelled.starts, stand_ins, "right") - 1] = True
 
-        plain = Words(translated(data, _UNDISGUISE), parts.text_offsets, spelled.starts, spelled.ends)
+        plain = replace(spelled, data=translated(data, _UNDISGUISE))
         coded = plain.strings().dictionary_encode()
         letters, bounds = unpacked(coded.dictionary)
         stem_ends = np.minimum(bounds[1:], bounds[:-1] + STEM_BYTES)

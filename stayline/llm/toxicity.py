@@ -37,7 +37,7 @@ def _strength(toxic: str, clean: str) -> str:
 
 @dataclass(frozen=True)
 class MinedLexicon:
-    """Sorted ``terms``, with a column of ``strengths`` without each fold and a last one with all."""
+    """Sorted ``terms``, with a column of ``strengths`` without each fold and one with all."""
 
     terms: np.ndarray
     strengths: np.ndarray

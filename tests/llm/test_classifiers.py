@@ -32,7 +32,8 @@ def _assert_odd_rows_are_scored(spark, model) -> dict:
 
 def test_marginals_equal_a_sum_over_all_labellings():
     rng, offsets = np.random.default_rng(1), np.array([0, 1, 1, 8, 12, 14])
-    field, features = ChainCRF(rng.normal(size=3), rng.normal(size=(2, 2))), rng.normal(size=(14, 3))
+    field = ChainCRF(rng.normal(size=3), rng.normal(size=(2, 2)))
+    features = rng.normal(size=(14, 3))
     expected = []
     for start, end in pairwise(np.unique(offsets)):
         paths = np.array(list(product((0, 1), repeat=end - start)))

@@ -63,7 +63,7 @@ def _drifting_copies() -> list[tuple]:
                 at = rng.choice([0, len(edited), rng.randint(0, len(edited))])
                 edited[at : at + rng.randint(0, 1)] = words(rng, rng.randint(0, 2))
             family.append(edited)
-        texts += [rng.choice(" \n").join(member).replace("k", rng.choice("kK")) for member in family]
+        texts += [rng.choice(" \n").join(copy).replace("k", rng.choice("kK")) for copy in family]
     rng.shuffle(texts)
     return list(enumerate(texts))
 

@@ -31,7 +31,8 @@ def _log10_score(text: str | None, counts: Counter, own: Counter, order: int) ->
         return seen / context if seen else 0.4 * score(ngram[1:])
 
     words = _words(text)
-    return sum(math.log10(score(words[max(0, at - order + 1) : at + 1])) for at in range(len(words)))
+    ends = range(1, len(words) + 1)
+    return sum(math.log10(score(words[max(0, end - order) : end])) for end in ends)
 
 
 def _corpus(seed: int) -> list[tuple]:

@@ -57,7 +57,7 @@ def test_mandatory_wording_must_be_exact(spark):
     assert_rows(scan_licenses(documents(spark, [])), [])
 
 
-@pytest.mark.parametrize("markup", ["[a", "a]", "(a]", "a | b", "[a] <x:1-2>", "a <x:2-1>", "a <x>"])
+@pytest.mark.parametrize("markup", ["[a", "a]", "(a]", "a|b", "[a] <x:1-2>", "a <x:2-1>", "a <x>"])
 def test_bad_markup_is_refused(markup):
     with pytest.raises(ValueError):
         Automaton(markup, {})
