@@ -24,7 +24,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts equal but for white space, repeated rows too, keep the longest, then the least id."""
+    """Of texts equal but for white space, repeats too, keep the longest, then the least id."""
     return drop_exact_copies(docs, **spacing_aside())
 
 
