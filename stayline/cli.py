@@ -57,7 +57,7 @@ def _settings(args: argparse.Namespace) -> dict:
 
 
 def _saved(report: DataFrame, args: argparse.Namespace) -> DataFrame:
-    """A report with a row per period or file, in order, and written as CSV if that was asked for."""
+    """A report with a row per period or file, in order, and written as CSV if asked for."""
     report = materialize(report).coalesce(1).sortWithinPartitions("period")
     if args.output:
         write_plain(report, args.output, "csv")
@@ -123,7 +123,7 @@ def _train(spark, args):
 
 
 def _score(spark, args):
-    """Store the newest period's accounts ranked by their risk of churning, and show the riskiest."""
+    """Store the newest period's accounts ranked by risk of churning, and show the riskiest."""
     events, periods = _events(spark, args.events)
     risks = score_newest_period(events, args.model, Table(spark, args.output), periods)
     return risks.orderBy("risk_rank").limit(RISKIEST_SHOWN)

@@ -46,7 +46,9 @@ def relevant(features: Iterable[AnyFeature]) -> str:
     return any_of(conditions)
 
 
-def _through_cells(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, Feature]) -> DataFrame:
+def _through_cells(
+    rows: DataFrame, keys: Sequence[str], columns: Mapping[str, Feature]
+) -> DataFrame:
     """Count distinct items in two steps, where Spark would copy every row for each such count."""
 
     def unsplit(feature: Feature) -> Feature:

@@ -63,14 +63,17 @@ class DailyScoring:
 
     def _start_history(self) -> None:
         self.history.write(local_table(self.spark, [], _HISTORY), notes=self._progress())
-        if self.training.periods and self.training.cases().select("retained").distinct().count() == 2:
-            model = Classifier.fit_to_all(Examples.pack(self.training.cases()), self.boosting)
+        if not self.training.periods:
+            return
+        cases = self.training.cases()
+        if cases.select("retained").distinct().count() == 2:
+            model = Classifier.fit_to_all(Examples.pack(cases), self.boosting)
             model.save(self.model_path, self.training.layout)
 
     def _extend_history(self) -> None:
         current, known = self.training.table.folders, dict(self.history.notes["labelled_from"])
         new = set(current).difference(known)
-        settled = {period for period in self.history.folders if current.get(period) != known[period]}
+        settled = {p for p in self.history.folders if current.get(p) != known[p]}
         if not new and not settled:
             return
         scores = self.history.read(settled).drop("retained")

@@ -115,7 +115,8 @@ class TrainingTable:
         self, events: DataFrame, columns: GrowingLayout, periods: list[int], wanted: Collection[int]
     ) -> tuple[DataFrame, dict]:
         """The rows of the ``wanted`` periods as they are stored, and the notes to go with them."""
-        columns = columns.updated(in_periods(events, wanted), set(periods) - set(wanted), self.rules)
+        unchanged = set(periods).difference(wanted)
+        columns = columns.updated(in_periods(events, wanted), unchanged, self.rules)
         pairs = pair_periods(periods)
         rows = labelled_table(events, columns.stored, {p: pairs.get(p) for p in wanted}, self.rules)
         return rows, {"periods": periods, "columns": columns.to_dict()}
@@ -166,8 +167,8 @@ def build_stacked_table(
     """Store and return the tables ``cases`` and ``rates`` in the legacy layout, for reconciling.
 
     A case has a row for each feature block that it is in, each with the profile. Features ignore
-    passive events. ``churn`` is 1 for accounts that *came back*, and ``churn_rate`` is its mean over
-    a period's rows, not its accounts.
+    passive events. ``churn`` is 1 for accounts that *came back*, and ``churn_rate`` is its mean
+    over a period's rows, not its accounts.
     """
     pairs = pair_periods(list_periods(events) if periods is None else periods)
     blocks = legacy_blocks(families, legacy_clock)

@@ -109,7 +109,7 @@ FROM counts"""
 
 
 def category_label_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The two numbers that trees see of a category: its frequency and an out-of-fold return rate."""
+    """What the trees see of a category: its frequency and an out-of-fold return rate."""
     return _described_profiles(spark, sf_dir).drop("at", "code")
 
 

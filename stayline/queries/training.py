@@ -110,7 +110,8 @@ def training_table_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     training = TrainingTable(spark, new_folder(spark, "training"), features)
     for complete in (periods[:-2], periods[:-1], periods, periods):
         training.extend(events, complete)
-    return training.read().select(*KEY, "CNT_total", "event_CNT_unique", "CNT_enter_room", "retained")
+    counts = ("CNT_total", "event_CNT_unique", "CNT_enter_room")
+    return training.read().select(*KEY, *counts, "retained")
 
 
 TRAINING_TABLE_INCREMENTAL_SQL = f"""{WITH_CASES}, features AS (

@@ -22,7 +22,7 @@ _BUCKET = f"int(pmod(xxhash64(account_id), {N_BUCKETS}))"
 
 
 def _in_bucket_order(cells: DataFrame) -> DataFrame:
-    """Sorted by a hash of the account, so that Parquet's page statistics can skip other accounts."""
+    """Sorted by a hash of the account, so that Parquet's page statistics can skip others."""
     bucketed = cells.withColumn("bucket", F.expr(_BUCKET))
     return bucketed.hint("rebalance", "period").sortWithinPartitions("period", "bucket")
 
@@ -101,11 +101,12 @@ class Features(StreamJob):
             ordered, layout = _in_bucket_order(added), self.layout.to_dict()
             append_once(self.partials, ordered, batch_id, rebalance=False, layout=layout)
             self.table.upsert(self.recompute(self.cells_near(added), added))
-        compact(self.partials, lambda cells: _in_bucket_order(Cells.combine(cells)), rebalance=False)
+        compact(self.partials, lambda rows: _in_bucket_order(Cells.combine(rows)), rebalance=False)
 
     def cells_near(self, touched: DataFrame) -> DataFrame:
         """The stored cells in the periods and buckets of the ``touched`` accounts."""
-        periods, buckets = touched.selectExpr("collect_set(period)", f"collect_set({_BUCKET})").first()
+        places = touched.selectExpr("collect_set(period)", f"collect_set({_BUCKET})")
+        periods, buckets = places.first()
         listed = ", ".join(map(str, buckets)) or "NULL"
         return self.partials.read(periods).where(f"bucket IN ({listed})").drop("bucket")
 

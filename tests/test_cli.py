@@ -112,7 +112,8 @@ def test_an_export_holds_only_the_current_rows(spark, run, tmp_path):
 def test_the_legacy_layout_takes_any_family(spark, run, awkward_dir, tmp_path):
     events = f"{awkward_dir}/app_log.parquet"
     run(f"features {events} {tmp_path} --stacked --legacy-clock --families ai cb vp vcr gm ir dur")
-    assert Table(spark, f"{tmp_path}/cases").read().select("block").dropna().distinct().count() == 47
+    blocks = Table(spark, f"{tmp_path}/cases").read().select("block")
+    assert blocks.dropna().distinct().count() == 47
 
 
 def test_an_unknown_family_is_refused(run):

@@ -23,7 +23,7 @@ def folder(data_dir) -> str:
 
 @pytest.fixture(scope="module")
 def visits(folder) -> dict:
-    """Every period's accounts, with their count of rows and, but in the last period, their label."""
+    """Every period's accounts, with their count of rows and their label, if it is known."""
     sql = f"""{WITH_CASES}
         SELECT period, account_id, retained, side, count(*) AS n_rows
         FROM profiles JOIN kept USING (period, account_id)
@@ -130,7 +130,8 @@ def test_the_backtest_scores_the_last_three_periods(spark, folder, visits):
     assert {(row["period"], row["n_train"]) for row in rows.values()} == {
         (period, sum(earlier < period for earlier, _ in cases)) for period in periods
     }
-    assert pair_auc([(row["retained"], row["score"]) for row in rows.values()]) >= _auc_floor(tested)
+    scores = [(row["retained"], row["score"]) for row in rows.values()]
+    assert pair_auc(scores) >= _auc_floor(tested)
 
 
 def test_ablation_has_a_row_for_each_family(spark, folder, visits):

@@ -86,7 +86,9 @@ def test_a_join_on_one_hot_key_is_shared_among_tasks(spark, as_if_large):
     assert max(sizes) < 10_000
 
 
-@pytest.mark.parametrize("query", [feed.room_flow_by_tab, feed.room_flow_totals, rooms.room_entries])
+@pytest.mark.parametrize(
+    "query", [feed.room_flow_by_tab, feed.room_flow_totals, rooms.room_entries]
+)
 def test_distinct_counts_do_not_copy_rows(spark, awkward_dir, plan_of, query):
     assert "Expand" not in plan_of(query(spark, awkward_dir))
 
