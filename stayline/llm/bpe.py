@@ -133,7 +133,7 @@ def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 class _CommonWords:
     """The broadcast head of the word table. Ranks count from 1, and 0 stands for a rare word."""
 
-    table: Broadcast
+    shipped: Broadcast
     is_common: str
 
     @classmethod
@@ -145,18 +145,24 @@ class _CommonWords:
         totals = accumulate(size for _, size in classes)
         fitting = [number for (number, _), total in zip(classes, totals) if total <= limit]
         is_common = f"{is_short} AND {level} >= {fitting[-1]}" if fitting else "false"
-        head = words.where(is_common).toArrow().sort_by([("n", "descending")])
-        hashes = hash_strings(head["word"])
-        order = np.argsort(hashes).astype(np.int32)
-        columns = {
-            name: pa.concat_arrays([pa.array([b""]), *head[name].cast(pa.binary()).chunks])
-            for name in ("word", "ids")
-        }
-        index = {"hashes": hashes[order], "ranks": order + 1}
-        return cls(words.sparkSession.sparkContext.broadcast(columns | index), is_common)
+        head = {"rows": words.where(is_common).toArrow()}
+        return cls(words.sparkSession.sparkContext.broadcast(head), is_common)
+
+    @property
+    def table(self) -> dict:
+        """The rows by rank and a hash index of them, made by each worker on first use."""
+        held = self.shipped.value
+        if "rows" in held:
+            head = held.pop("rows").sort_by([("n", "descending")])
+            hashes = hash_strings(head["word"])
+            order = np.argsort(hashes, kind="stable").astype(np.int32)
+            held.update(hashes=hashes[order], ranks=order + 1)
+            for name in ("word", "ids"):
+                held[name] = pa.concat_arrays([pa.array([b""]), *head[name].cast("binary").chunks])
+        return held
 
     def _ranks(self, words: pa.BinaryArray) -> np.ndarray:
-        table, coded = self.table.value, words.dictionary_encode()
+        table, coded = self.table, words.dictionary_encode()
         hashes, which = np.unique(hash_strings(coded.dictionary), return_inverse=True)
         ranks = look_up(table["hashes"], table["ranks"], hashes)[which]
         same_bytes = pc.equal(table["word"].take(ranks), coded.dictionary)
@@ -175,7 +181,7 @@ class _CommonWords:
 
     def fill_in(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Put every word's ids at its position in the ``outline``."""
-        common = self.table.value["ids"]
+        common = self.table["ids"]
         for batch in batches:
             known = pa.concat_arrays([common, batch["rare_ids"].flatten().cast(pa.binary())])
             next_rare = len(common)
