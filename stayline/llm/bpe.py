@@ -5,7 +5,6 @@ words, each distinct word is encoded once, and the ids are joined back by positi
 words would swamp a shuffle join, so a bounded number of them is broadcast; the rest are shuffled.
 """
 
-import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,6 +18,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from stayline.llm.arrays import (
     hash_strings,
@@ -82,17 +83,16 @@ def load_tokenizer(path: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    config = json.loads(tokenizer.to_str())
-    splitter, added = config["pre_tokenizer"] or {}, config["added_tokens"]
-    added_words, _ = split_words(pa.array([token["content"] for token in added], pa.string()))
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    added_words, _ = split_words(pa.array([token.content for token in added], pa.string()))
     if (
-        (config["model"]["type"], splitter.get("type")) != ("BPE", "ByteLevel")
-        or config["normalizer"]
-        or config["model"]["dropout"]
-        or splitter["add_prefix_space"]
-        or not splitter["use_regex"]
+        not (isinstance(tokenizer.model, BPE) and isinstance(splitter, ByteLevel))
+        or tokenizer.normalizer is not None
+        or tokenizer.model.dropout
+        or splitter.add_prefix_space
+        or not splitter.use_regex
         or len(added_words) != len(added)
-        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        or any(token.lstrip or token.rstrip or token.single_word for token in added)
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     return tokenizer

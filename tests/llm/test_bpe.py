@@ -4,6 +4,10 @@ import random
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import AddedToken, Tokenizer
+from tokenizers.models import BPE, WordLevel
+from tokenizers.normalizers import NFC
+from tokenizers.pre_tokenizers import ByteLevel
 
 from stayline.llm import bpe
 from stayline.llm.queries import corpus_tokenizer
@@ -56,3 +60,28 @@ def test_any_ids_decode_as_the_library_decodes_them(spark, tokenizer):
 def test_a_tokenizer_of_another_kind_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         bpe.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+@pytest.mark.parametrize(
+    ("parts", "added"),
+    [
+        ({"model": WordLevel({"a": 0}, unk_token="a")}, []),
+        ({"model": BPE(dropout=0.1)}, []),
+        ({"normalizer": NFC()}, []),
+        ({"pre_tokenizer": ByteLevel(add_prefix_space=True)}, []),
+        ({"pre_tokenizer": ByteLevel(add_prefix_space=False, use_regex=False)}, []),
+        ({}, ["two words"]),
+        ({}, [AddedToken("<mask>", lstrip=True)]),
+    ],
+)
+def test_any_setting_that_ties_words_to_their_text_is_refused(tmp_path, parts, added):
+    path, plain = str(tmp_path / "tokenizer.json"), Tokenizer(BPE())
+    plain.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    plain.save(path)
+    changed = bpe.load_tokenizer(path)
+    for name, part in parts.items():
+        setattr(changed, name, part)
+    changed.add_tokens(added)
+    changed.save(path)
+    with pytest.raises(ValueError, match="byte-level"):
+        bpe.load_tokenizer(path)
