@@ -297,23 +297,56 @@ def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The row of least id from each group of ``group_near_copies``, with all its columns."""
+    """The row of least id from each group of ``group_near_copies``, with all its columns.
+
+    Of rows with the same id and text only one stays, even if the text has no words.
+    """
     followers = materialize(_with_leaders(docs, similarity).where("doc != leader").select("doc"))
     rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
     return rows.dropDuplicates(["doc"]).join(followers, "doc", "left_anti").select("row.*")
 
 
+def _all_links(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    entries = _list_entries(_postings(nodes, similarity))
+    candidates = _scan_lists(entries.selectExpr("*", "node AS component", "true AS outsider"))
+    return _verify(candidates, nodes, similarity)
+
+
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every link between different shingle sets: ``doc_id``, ``other_id`` and ``jaccard``.
 
-    Documents with equal sets are stood for by the least of their ids. The result itself grows with
-    the square of a group of near copies; use ``group_near_copies`` where groups are enough.
+    Documents with equal sets are stood for by the least of their ids, which ``count_links`` gives
+    for each row. The result itself grows with the square of a group of near copies; use
+    ``group_near_copies`` where groups are enough.
     """
-    nodes = _nodes(_shingle_sets(docs, similarity))
-    entries = _list_entries(_postings(nodes, similarity))
-    candidates = _scan_lists(entries.selectExpr("*", "node AS component", "true AS outsider"))
-    return _verify(candidates, nodes, similarity).selectExpr(
+    return _all_links(_nodes(_shingle_sets(docs, similarity)), similarity).selectExpr(
         "least(x.first_doc, y.first_doc).doc_id AS doc_id",
         "greatest(x.first_doc, y.first_doc).doc_id AS other_id",
         "n_common / (x.n_shingles + y.n_shingles - n_common) AS jaccard",
     )
+
+
+def count_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Per row: ``doc_id``, its ``representative_id`` in ``similar_pairs``, and ``n_links``.
+
+    ``n_links`` counts the other rows that are similar enough, repeated ones included. A text
+    without words, null included, has none and stands for itself. Equal sets are counted rather than
+    paired, so this costs what ``similar_pairs`` does.
+    """
+    sets = _shingle_sets(docs, similarity)
+    nodes = _nodes(sets)
+    copies = sets.groupBy("identity").agg(F.count("*").alias("n_copies"))
+    weights = materialize(nodes.select("identity", "node", "first_doc").join(copies, "identity"))
+    partners = (
+        _all_links(nodes, similarity)
+        .selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
+        .join(weights.selectExpr("node AS other", "n_copies"), "other")
+        .groupBy("node")
+        .agg(F.sum("n_copies").alias("n_partners"))
+    )
+    totals = weights.join(partners, "node", "left")
+    return sets.join(totals, "identity", "left").selectExpr(
+        "doc.doc_id",
+        "coalesce(first_doc, doc).doc_id AS representative_id",
+        "zeroifnull(n_copies - 1) + zeroifnull(n_partners) AS n_links",
+    )

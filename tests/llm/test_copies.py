@@ -1,6 +1,7 @@
 """Exact and near copies, against comparing every pair in plain Python."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -105,6 +106,22 @@ def test_groups_are_the_components_of_all_links(spark, monkeypatch):
     assert_rows(jaccard.group_near_copies(documents(spark, rows)), expected)
 
 
+def test_links_are_counted_between_rows_and_equal_sets_share_a_representative(spark):
+    rows = _drifting_copies() + odd_rows()
+    sets = {at: _shingles(text) for at, (_, text) in enumerate(rows)}
+    n_links = Counter(end for a, b, _ in _links(sets, Fraction(3, 4)) for end in (a, b))
+    first_with = {_shingles(text): doc_id for doc_id, text in reversed(by_rank(rows))}
+    expected = [
+        (doc_id, first_with[sets[at]] if sets[at] else doc_id, n_links[at])
+        for at, (doc_id, _) in enumerate(rows)
+    ]
+    assert_rows(jaccard.count_links(documents(spark, rows)), expected)
+
+
+def test_no_documents_have_no_links(spark):
+    assert_rows(jaccard.count_links(documents(spark, [])), [])
+
+
 def test_small_sets_are_light_only_if_their_lists_are_long(spark):
     def boundary(longest_list: int) -> int:
         sets = [(size, list(range(size)), longest_list) for size in (4, 8, 400)]
