@@ -39,6 +39,12 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     )
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all the files under a folder."""
+    system, located = hadoop_path(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
 def first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of a UTF-8 file, or None if the file is empty."""
     system, located = hadoop_path(spark, path)

@@ -97,8 +97,13 @@ class Table:
         """The least and greatest ``seq`` in each folder, if the table has such a number."""
         return self._record()["seq_ranges"]
 
-    def read(self, periods: Collection[int | None] | None = None) -> DataFrame:
-        """The rows as of now. A column that is newer than a period's files is null there."""
+    def read(
+        self, periods: Collection[int | None] | None = None, leaving: Collection[str] = ()
+    ) -> DataFrame:
+        """The rows as of now, but for those in the folders named by ``leaving``.
+
+        A column that is newer than a period's files is null there.
+        """
         record = self._record()
         if not record["version"]:
             raise FileNotFoundError(f"no table has been written to {self.path}")
@@ -108,6 +113,7 @@ class Table:
             for period, folders in record["folders"]
             if periods is None or period in periods
             for folder in folders
+            if folder not in leaving
         ]
         if not paths:
             return local_table(self.spark, [], schema)
@@ -120,19 +126,21 @@ class Table:
         periods: Collection[int | None] | None = None,
         notes: dict | None = None,
         rebalance: bool = True,
+        leaving: Collection[str] = (),
     ) -> None:
         """Replace the given periods, or the whole table, with ``rows``.
 
         A listed period without rows is emptied. Pass ``rebalance=False`` if ``rows`` is already
-        laid out as the files should be.
+        laid out as the files should be. The folders named by ``leaving`` are not replaced.
         """
         record = self._record()
         version = record["version"] + 1
-        folders = {
-            period: held
-            for period, held in record["folders"]
-            if periods is not None and period not in periods
-        }
+        folders = {}
+        for period, held in record["folders"]:
+            if periods is None or period in periods:
+                held = [folder for folder in held if folder in leaving]
+            if held:
+                folders[period] = held
         kept = {folder for held in folders.values() for folder in held}
         seq_ranges = {name: ends for name, ends in record["seq_ranges"].items() if name in kept}
         written = dict(self._write_files(rows, Versions.data_folder(version), rebalance))

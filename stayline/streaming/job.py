@@ -10,21 +10,37 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stayline.sources import files
 from stayline.sources.store import Table
 
-# A period is rewritten as one folder once batches have added this many to it.
+# A period's recent folders are rewritten as one when it has this many.
 MAX_FOLDERS = 16
 
 
+def _settled(table: Table, folders: Sequence[str]) -> Sequence[str]:
+    """The oldest folders, under half of them, while each outweighs all later ones together."""
+    sizes = [files.size(table.spark, f"{table.path}/{folder}") for folder in folders]
+    n_settled = 0
+    while n_settled < len(folders) // 2 - 1 and sizes[n_settled] > sum(sizes[n_settled + 1 :]):
+        n_settled += 1
+    return folders[:n_settled]
+
+
 def compact(
     table: Table,
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     rebalance: bool = True,
 ) -> None:
-    """Rewrite the periods that many batches have added to, with ``merge`` applied to their rows."""
-    scattered = [period for period, held in table.folders.items() if len(held) >= MAX_FOLDERS]
+    """Gather the folders that many batches have added, with ``merge`` applied to their rows.
+
+    A large old folder is left alone until as much has been added after it, so small batches do not
+    keep rewriting a large table. ``merge`` must therefore be right for any part of a period's rows.
+    """
+    scattered = {period: held for period, held in table.folders.items() if len(held) >= MAX_FOLDERS}
     if scattered:
-        table.write(merge(table.read(scattered)), scattered, rebalance=rebalance)
+        settled = {folder for held in scattered.values() for folder in _settled(table, held)}
+        recent = table.read(scattered, leaving=settled)
+        table.write(merge(recent), scattered, rebalance=rebalance, leaving=settled)
 
 
 def append_once(

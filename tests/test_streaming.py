@@ -16,6 +16,7 @@ from stayline.sources.csv_export import Export
 from stayline.streaming import job as job_module
 from stayline.streaming.accounts import ActiveAccounts, Features, Profiles
 from stayline.streaming.ingest import ExportIngest, watch_export
+from stayline.streaming.job import KeyedTable
 from stayline.streaming.labels import RetentionLabels
 from stayline.streaming.matchmaking import HourlyMatchmaking
 from tests.samples import WORKED_LOG, awkward_events, export_of, write_files, write_log
@@ -153,3 +154,29 @@ def test_loading_at_once_and_watching_never_share_a_folder(spark, tmp_path):
     _catch_up(lambda: ExportIngest(spark, f"{tmp_path}/watched"), watch_export(spark, inbox))
     with pytest.raises(ValueError, match="streaming job"):
         ingest_export(export, f"{tmp_path}/watched")
+
+
+@pytest.mark.parametrize("keys", [["id"], ["period", "id"]])
+def test_a_large_folder_is_rewritten_only_when_as_much_follows(spark, tmp_path, monkeypatch, keys):
+    monkeypatch.setattr(job_module, "MAX_FOLDERS", 4)
+    keyed = KeyedTable(spark, str(tmp_path), keys)
+
+    def upsert(n_rows: int) -> list[str]:
+        keyed.upsert(spark.range(n_rows).selectExpr("1L AS period", "id", f"{n_rows} AS batch"))
+        (folders,) = keyed.table.folders.values()
+        return folders
+
+    def rows_by_batch() -> dict[int, int]:
+        return dict(keyed.read().groupBy("batch").count().collect())
+
+    (large,) = upsert(20_000)
+    upsert(30)
+    upsert(20)
+    oldest, _ = upsert(10)
+    assert oldest == large
+    assert large not in {path.removeprefix(f"{tmp_path}/") for path in keyed.table.superseded()}
+    assert rows_by_batch() == {10: 10, 20: 10, 30: 10, 20_000: 19_970}
+
+    upsert(30_000)
+    assert len(upsert(5)) == 1
+    assert rows_by_batch() == {5: 5, 30_000: 29_995}
