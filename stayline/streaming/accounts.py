@@ -11,7 +11,6 @@ from stayline.features.wide import BEHAVIOUR
 from stayline.functions.scalars import RECENCY
 from stayline.functions.sql import identifier
 from stayline.operators.cleaning import activity
-from stayline.operators.periods import list_periods
 from stayline.schema import KEY, SHUFFLE_KEY
 from stayline.sources.scratch import cached
 from stayline.sources.store import Table
@@ -21,17 +20,24 @@ N_BUCKETS = 1 << 16
 _BUCKET = f"int(pmod(xxhash64(account_id), {N_BUCKETS}))"
 
 
-def _in_bucket_order(cells: DataFrame) -> DataFrame:
+def _in_bucket_order(rows: DataFrame) -> DataFrame:
     """Sorted by a hash of the account, so that Parquet's page statistics can skip others."""
-    bucketed = cells.withColumn("bucket", F.expr(_BUCKET))
+    bucketed = rows.withColumn("bucket", F.expr(_BUCKET))
     return bucketed.hint("rebalance", "period").sortWithinPartitions("period", "bucket")
 
 
+def _rows_near(table: Table, touched: DataFrame) -> DataFrame:
+    """The rows of a table in bucket order that share periods and buckets with ``touched``."""
+    periods, buckets = touched.selectExpr("collect_set(period)", f"collect_set({_BUCKET})").first()
+    listed = ", ".join(map(str, buckets)) or "NULL"
+    return table.read(periods).where(f"bucket IN ({listed})").drop("bucket")
+
+
 class ActiveAccounts(StreamJob):
     """Appends each period and account when it is first seen.
 
     The stored table is the state. Unlike a streaming ``dropDuplicates``, that collapses a busy
-    account's events before the shuffle, and old periods cost nothing until an event names them.
+    account's events before the shuffle, and a batch reads only the buckets of its own accounts.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -43,14 +49,19 @@ class ActiveAccounts(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as present:
-            self.table.append(self._unseen(present) if self.table.version else present)
-        compact(self.table)
+            unseen = self._unseen(present) if self.table.version else present
+            self.table.append(_in_bucket_order(unseen), rebalance=False)
+        compact(self.table, _in_bucket_order, rebalance=False)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("bucket")
+
+    def accounts_near(self, touched: DataFrame) -> DataFrame:
+        """The stored rows in the periods and buckets of the ``touched`` accounts."""
+        return _rows_near(self.table, touched)
 
     def _unseen(self, present: DataFrame) -> DataFrame:
-        return present.join(self.table.read(list_periods(present)), list(KEY), "left_anti")
+        return present.join(self.accounts_near(present), list(KEY), "left_anti")
 
 
 class Profiles(StreamJob):
@@ -105,10 +116,7 @@ class Features(StreamJob):
 
     def cells_near(self, touched: DataFrame) -> DataFrame:
         """The stored cells in the periods and buckets of the ``touched`` accounts."""
-        places = touched.selectExpr("collect_set(period)", f"collect_set({_BUCKET})")
-        periods, buckets = places.first()
-        listed = ", ".join(map(str, buckets)) or "NULL"
-        return self.partials.read(periods).where(f"bucket IN ({listed})").drop("bucket")
+        return _rows_near(self.partials, touched)
 
     def recompute(self, partials: DataFrame, touched: DataFrame) -> DataFrame:
         """The feature rows of the periods and accounts in ``touched``.

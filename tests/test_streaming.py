@@ -66,6 +66,15 @@ def test_active_accounts(spark, tmp_path):
     assert_same_rows(stored, active_accounts(log(spark, EVENTS)))
 
 
+def test_a_small_batch_rereads_only_the_active_accounts_near_its_own(spark, tmp_path, capsys):
+    feed = Feed(spark, tmp_path, ActiveAccounts)
+    feed.deliver([event(period, f"A{n}", "click") for period in (1, 2) for n in range(200)])
+    reread = feed.job().accounts_near(log(spark, [event(1, "A7", "click")]))
+    assert [(row.period, row.account_id) for row in reread.collect()] == [(1, "A7")]
+    reread.explain()
+    assert "EqualTo(bucket" in capsys.readouterr().out
+
+
 def test_features_count_a_repeated_batch_once(spark, tmp_path):
     events = log(spark, EVENTS)
     layout = Layout.discover(events, choose(["cte", "vcr", "dur"], profile=False))
