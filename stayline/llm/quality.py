@@ -5,6 +5,7 @@ the mean probability that its lines are good, weighted by their lengths. Scoring
 the texts without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,6 +37,7 @@ _CLASSES = (r"[a-z\xc0-\xff]", "[A-Z]", "[0-9]", "[.,;:]", "[!?]", r"[ \t-\r]",
 _BYTE_CLASSES = byte_classes(*_CLASSES)
 _SYMBOL, _SMALL, _CAPITAL, _DIGIT, _STOP, _EXCLAMATION, _SPACE, _CONTINUATION = range(8)
 _N_MEASURES = 21
+_FITTED = ("weights", "transitions", "centre", "spread")
 
 
 @dataclass(frozen=True)
@@ -113,6 +115,21 @@ def _stretch_measures(texts: pa.Array) -> pa.Array:
     return lists_by_owner(stretches, owners_of(lines.offsets)[starts], len(texts))
 
 
+def _fit_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the numbers of a ``QualityModel``, from the whole sample of stretches."""
+    sample = pa.Table.from_batches(batches)
+    values, offsets = unpacked(sample["measures"], np.float32)
+    measures, offsets = values.reshape(-1, _N_MEASURES), offsets // _N_MEASURES
+    line_labels = np.repeat(sample["label"].to_numpy(), np.diff(offsets))
+    chains = np.append(offsets[:-1:STRETCHES_PER_CHAIN], offsets[-1])
+
+    centre, spread = measures.mean(axis=0), measures.std(axis=0) + 0.01
+    features = _with_neighbours((measures - centre) / spread, chains)
+    field = ChainCRF.fit(features, line_labels, chains)
+    fitted = (field.weights, field.transitions.ravel(), centre, spread)
+    yield pa.record_batch([[numbers.tolist()] for numbers in fitted], list(_FITTED))
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """A fitted field, with the ``centre`` and ``spread`` of the measures it was fitted on."""
@@ -127,26 +144,24 @@ class QualityModel:
 
         Lines take their document's label. Stretches of different documents are spliced into chains,
         so that the field sees quality change between lines. The sample has at most ``max_examples``
-        documents and as many stretches, which bounds the lines that are gathered for fitting.
+        documents and as many stretches, which bounds the one task that does the fitting.
         With no usable label, every line is as likely good as bad.
         """
         stretches = text_udf(_stretch_measures, "array<binary>")
-        sample = (
+        fitted = (
             labelled_sample(docs, labels, max_examples)
             .select("label", F.explode(stretches("text")).alias("measures"))
             .orderBy(F.xxhash64("measures"), "label")
             .limit(max_examples)
-            .toArrow()
+            .coalesce(1)
+            .mapInArrow(_fit_stretches, ", ".join(f"{name} array<double>" for name in _FITTED))
+            .collect()
         )
-        values, offsets = unpacked(sample["measures"], np.float32)
-        measures, offsets = values.reshape(-1, _N_MEASURES), offsets // _N_MEASURES
-        line_labels = np.repeat(sample["label"].to_numpy(), np.diff(offsets))
-        chains = np.append(offsets[:-1:STRETCHES_PER_CHAIN], offsets[-1])
-
-        known = measures if len(measures) else np.zeros((1, _N_MEASURES), np.float32)
-        centre, spread = known.mean(axis=0), known.std(axis=0) + 0.01
-        features = _with_neighbours((measures - centre) / spread, chains)
-        return cls(ChainCRF.fit(features, line_labels, chains), centre, spread)
+        if not fitted:
+            undecided = ChainCRF(np.zeros(1 + 3 * _N_MEASURES), np.zeros((2, 2)))
+            return cls(undecided, np.zeros(_N_MEASURES), np.ones(_N_MEASURES))
+        weights, transitions, centre, spread = map(np.array, fitted[0])
+        return cls(ChainCRF(weights, transitions.reshape(2, 2)), centre, spread)
 
     def _judge_lines(self, texts: pa.Array) -> pa.Array:
         lines = Lines.of(texts)
