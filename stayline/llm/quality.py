@@ -116,8 +116,11 @@ def _stretch_measures(texts: pa.Array) -> pa.Array:
 
 
 def _fit_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row with the numbers of a ``QualityModel``, from the whole sample of stretches."""
-    sample = pa.Table.from_batches(batches)
+    """One row with the numbers of a ``QualityModel``, or none if the sample is empty."""
+    parts = [batch for batch in batches if len(batch)]
+    if not parts:
+        return
+    sample = pa.Table.from_batches(parts)
     values, offsets = unpacked(sample["measures"], np.float32)
     measures, offsets = values.reshape(-1, _N_MEASURES), offsets // _N_MEASURES
     line_labels = np.repeat(sample["label"].to_numpy(), np.diff(offsets))
