@@ -5,14 +5,19 @@ same line, so two copies of a run of that many lines are sure to share one. Each
 a fingerprint is joined to an earlier one and the match is extended both ways. A fingerprint only
 carries the lines within a window's reach: the next one is never farther away, so the extended
 matches overlap and merge into the whole run, and no row grows with its document.
+
+A line can be a whole paragraph or document, so a run too short to fill a window may still be a
+copy. Such a run gets one fingerprint over all its lines.
 """
 
 from hashlib import blake2b
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayline.llm.arrays import structs
 from stayline.llm.groups import with_group_totals
 from stayline.llm.texts import document_key, text_udf, whole_text
 from stayline.llm.units import UNITS, cut_repeats
@@ -23,8 +28,14 @@ def _hash_lines(texts: pa.Array) -> pa.Array:
     def hash_of(line: str) -> int:
         return int.from_bytes(blake2b(line.strip().encode(), digest_size=8).digest(), signed=True)
 
-    hashes = [[*map(hash_of, UNITS["line"].findall(text))] for text in texts.to_pylist()]
-    return pa.array(hashes, pa.list_(pa.int64()))
+    hashes, words_before = [], []
+    for lines in map(UNITS["line"].findall, texts.to_pylist()):
+        hashes.append([*map(hash_of, lines)])
+        words_before.append([0, *accumulate(len(line.split()) for line in lines)])
+    return structs(
+        hashes=pa.array(hashes, pa.list_(pa.int64())),
+        words_before=pa.array(words_before, pa.list_(pa.int32())),
+    )
 
 
 def _place_of_minimum(hashes: str, start: str, window: int) -> str:
@@ -93,8 +104,35 @@ def _extend(matches: DataFrame, window: int) -> DataFrame:
     )
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Delete every run of at least ``min_lines`` lines that also starts somewhere earlier.
+def _short_repeats(lines: DataFrame, window: int, min_words: int) -> DataFrame:
+    """Later copies of the runs under ``window`` lines that have ``min_words`` or are a document."""
+    runs = f"""flatten(transform(hashes, (_, first) ->
+        transform(sequence(1, least({window}, size(hashes) - first)), n -> struct(first, n))))"""
+    n_words = "words_before[run.first + run.n] - words_before[run.first]"
+    counts = f"run.n < {window} AND (run.n = size(hashes) OR {n_words} >= {min_words})"
+    mark = """struct(xxhash64(slice(hashes, run.first + 1, run.n)) AS fingerprint,
+                     run.first AS first, run.first + run.n - 1 AS last)"""
+    marks = lines.selectExpr(
+        "doc", f"inline(transform(filter({runs}, run -> {counts}), run -> {mark}))"
+    )
+    # Most occur once, and a bare count sets them aside far more cheaply than ranking would.
+    recurring = materialize(marks.groupBy("fingerprint").count().where("count > 1"))
+    shared = materialize(marks.join(recurring, "fingerprint", "left_semi"))
+    earliest = F.min(F.struct("doc", "first")).alias("source")
+    return (
+        with_group_totals(shared, ["fingerprint"], ["doc", "first"], earliest)
+        .where("doc != source.doc OR first != source.first")
+        .selectExpr(
+            "doc", "first", "last", "source.doc.doc_id AS source_id", "source.first AS source_first"
+        )
+    )
+
+
+def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+    """Delete every run of ``min_lines`` lines or ``min_words`` words that also starts earlier.
+
+    Both are lower bounds, and a run is made of whole lines. A document with the same lines as an
+    earlier one loses them all, however short it is.
 
     Earlier means in a document of smaller id, or higher up in the same one, so the first occurrence
     of any line survives. Lines are compared without the white space around them, and blank lines
@@ -103,9 +141,11 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    hashes = text_udf(_hash_lines, "array<long>")(whole_text())
-    lines = materialize(docs.select(document_key().alias("doc"), hashes.alias("hashes")))
+    hash_lines = text_udf(_hash_lines, "struct<hashes: array<long>, words_before: array<int>>")
+    hashed = docs.select(document_key().alias("doc"), hash_lines(whole_text()).alias("lines"))
+    lines = materialize(hashed.select("doc", "lines.*"))
+    short = _short_repeats(lines, min_lines, min_words)
     marks = fingerprints(lines, min_lines)
     shared = materialize(with_group_totals(marks, ["fingerprint"], ["doc", "line"], min_size=2))
     repeats = _extend(_join_to_earlier(shared, min_lines), min_lines)
-    return cut_repeats(docs, document_key(), repeats, "line", min_lines)
+    return cut_repeats(docs, document_key(), repeats.unionByName(short), "line", min_units=1)

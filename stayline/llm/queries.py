@@ -69,7 +69,7 @@ _SPACED_WORDS = _words_sql(r"[^\x20\x09-\x0D]+")
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that were seen before."""
+    """Every document without repeated lines: runs from 3 lines or 50 words, and whole copies."""
     return remove_repeated_runs(table(spark, sf_dir, "documents"))
 
 

@@ -19,10 +19,12 @@ def _without_seen_runs(rows: list[tuple], n: int, fold=str) -> list[tuple]:
     seen, kept = set(), {}
     for row in by_rank(rows):
         lines, gone = _lines(row[1]), set()
-        for at in range(len(lines) - n + 1):
-            run = tuple(map(fold, lines[at : at + n]))
-            gone.update(range(at, at + n) if run in seen else ())
-            seen.add(run)
+        for size in range(1, n + 1):
+            for at in range(len(lines) - size + 1):
+                run = tuple(map(fold, lines[at : at + size]))
+                if size in (n, len(lines)) or len(" ".join(run).split()) >= 50:
+                    gone.update(range(at, at + size) if run in seen else ())
+                    seen.add(run)
         kept[row] = [line for at, line in enumerate(lines) if at not in gone]
     return sorted(((row[0], kept[row]) for row in rows), key=repr)
 
@@ -49,6 +51,30 @@ def test_a_long_run_is_reported_whole_with_its_source(spark):
     )
 
 
+def test_copies_of_one_and_two_line_documents_go(spark):
+    texts = [sentence(random.Random(4), 300), "Ba ce.", "Di fo.\n\nGu ha."]
+    result = remove_repeated_runs(documents(spark, list(enumerate([*texts, *texts, "Di fo."]))))
+    assert_rows(
+        result.select("doc_id", "text", "removed.source_id"),
+        [
+            *((n, text, []) for n, text in enumerate(texts)),
+            *((n + 3, "", [n]) for n in range(3)),
+            (6, "Di fo.", []),
+        ],
+    )
+
+
+def test_one_or_two_lines_go_from_fifty_words(spark):
+    rng = random.Random(5)
+    sizes = [(50,), (25, 25), (60, 2), (2, 60), (49,), (25, 24)]
+    runs = ["".join(f"{sentence(rng, n)}\n" for n in lines) for lines in sizes]
+    rows = [(n, f"top {n}\n{run}end {n}") for n, run in enumerate(runs * 2)]
+    line = sentence(rng, 50)
+    result = remove_repeated_runs(documents(spark, [*rows, (12, f"{line}\n{line}")]))
+    cut = {n: f"top {n}\nend {n}" for n in range(6, 10)} | {12: f"{line}\n"}
+    assert_rows(result.select("doc_id", "text"), (dict(rows) | cut).items())
+
+
 def test_only_the_earliest_of_each_normalised_line_stays(spark):
     rng = random.Random(2)
     pool = ["", "ﬁne  Straße", "FINE\tstrasse", "strasse fine", "é", "É", *words(rng, 60)]
