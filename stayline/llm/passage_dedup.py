@@ -3,19 +3,21 @@
 Digests are grouped, the earliest occurrence of each is kept, and the others are removed. A passage
 pasted into the middle of a line changes that line's digest, so overlapping *fragments* of the text
 are units too. They start where the words themselves say, hence at the same places in every copy.
+They seldom reach the very ends of a copy, so a second pass extends the repeats word by word.
 Digests have 64 bits: among 10^12 units, about one in twenty million is taken for another.
 """
 
 import unicodedata
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayline.llm.arrays import hash_strings, lists_by_owner, mix, places_of, structs
+from stayline.llm.arrays import hash_strings, lists_by_owner, mix, places_of, ranges, structs
 from stayline.llm.groups import with_group_totals
 from stayline.llm.texts import NON_SPACE, Words, document_key, ngram_hashes, text_udf, whole_text
 from stayline.llm.units import cut_repeats
@@ -23,6 +25,7 @@ from stayline.sources.scratch import materialize
 
 # How many line breaks between two words end a unit.
 LINE_BREAKS = {"line": 1, "paragraph": 2}
+_UNIT_FIELDS = "digest: long, first: int, last: int"
 
 
 def _normalised_hashes(words: Words) -> np.ndarray:
@@ -51,21 +54,122 @@ def _fragments(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarray,
     return digests[lasts], lasts - size + 1, lasts
 
 
-def _hash_units(unit: str, fragment_words: int | None, texts: pa.Array) -> pa.Array:
-    words = Words.split(texts, NON_SPACE)
-    hashes = _normalised_hashes(words)
-    kinds = [_whole_units(words, hashes, unit)]
-    if fragment_words:
-        kinds.append(_fragments(words, hashes, fragment_words))
-    digests, firsts, lasts = map(np.concatenate, zip(*kinds))
+def _by_text(
+    words: Words, digests: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, **more: np.ndarray
+) -> pa.Array:
     order = np.argsort(firsts, kind="stable")
     owners = words.text_of(firsts[order])
     units = structs(
         digest=digests[order].view(np.int64),
         first=firsts[order] - words.offsets[owners],
         last=lasts[order] - words.offsets[owners],
+        **{name: values[order] for name, values in more.items()},
     )
-    return lists_by_owner(units, owners, len(texts))
+    return lists_by_owner(units, owners, len(words.text_offsets) - 1)
+
+
+def _hash_units(unit: str, fragment_words: int | None, texts: pa.Array) -> pa.Array:
+    words = Words.split(texts, NON_SPACE)
+    hashes = _normalised_hashes(words)
+    kinds = [_whole_units(words, hashes, unit)]
+    if fragment_words:
+        kinds.append(_fragments(words, hashes, fragment_words))
+    return _by_text(words, *map(np.concatenate, zip(*kinds)))
+
+
+def _hash_overhangs(size: int, reach: int, texts: pa.Array, ends: pa.Array) -> pa.Array:
+    """The stretches of ``size`` words that stick out of a unit by up to ``reach`` words.
+
+    Those within the ``back`` words before it or the ``ahead`` words after it would add nothing.
+    A stretch is ``loose`` if one of its units is.
+    """
+    words = Words.split(texts, NON_SPACE)
+    owners = np.repeat(np.arange(len(texts)), ends.value_lengths().to_numpy())
+    first, last, back, ahead, loose = map(np.asarray, ends.flatten().flatten())
+    flush = last - size + 1
+    lowest = np.maximum([first - reach, flush + ahead + 1], 0)
+    highest = np.minimum([first - back - 1, flush + reach], np.diff(words.offsets)[owners] - size)
+    starts, counts = (words.offsets[owners] + lowest).ravel(), np.maximum(highest - lowest + 1, 0)
+    firsts = np.unique(ranges(starts, counts.ravel()))
+    lasts = firsts + size - 1
+    is_loose = np.isin(firsts, ranges(starts, (counts * loose).ravel()))
+
+    used = ranges(firsts, np.minimum(np.diff(firsts, append=len(words.starts)), size))
+    hashes = _normalised_hashes(replace(words, starts=words.starts[used], ends=words.ends[used]))
+    digests = ngram_hashes(hashes, np.array([0, len(used)]), size)
+    return _by_text(words, digests[np.searchsorted(used, lasts)], firsts, lasts, loose=is_loose)
+
+
+def _recurring(hashed: DataFrame, wanted: str = "true") -> DataFrame:
+    """A row for each of the ``units`` whose digest recurs and meets the aggregate ``wanted``."""
+    units = materialize(hashed).select("doc", F.inline("units"))
+    # Most digests occur once, and a bare count sets them aside far more cheaply than ranking would.
+    # Stored, it is shuffled afresh for the join, which lets adaptive execution split a hot digest.
+    counted = units.groupBy("digest").agg(F.expr(f"count(*) > 1 AND {wanted}").alias("recurs"))
+    recurring = materialize(counted.where("recurs").select("digest"))
+    return materialize(units.join(recurring, "digest", "left_semi"))
+
+
+def _all_but_earliest(occurrences: DataFrame) -> DataFrame:
+    earliest = F.min(F.struct("doc", "first")).alias("source")
+    return (
+        with_group_totals(occurrences, ["digest"], ["doc", "first"], earliest)
+        .where("doc != source.doc OR first != source.first")
+        .selectExpr("*", "source.doc.key.doc_id AS source_id", "source.first AS source_first")
+        .drop("source", "group_size")
+    )
+
+
+def _near_ends(repeats: DataFrame, reach: int) -> DataFrame:
+    """The repeat that ``opens`` each run, and those fewer than ``reach`` words from an end of it.
+
+    The run has ``back`` words before the repeat and ``ahead`` words after it.
+    """
+    in_order = Window.partitionBy("doc").orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    run_first = F.max(F.when(F.col("opens"), F.col("first"))).over(in_order)
+    run_last = F.max("last").over(Window.partitionBy("doc", "run_first"))
+    return (
+        repeats.withColumn("opens", F.coalesce(F.col("first") > reached + 1, F.lit(True)))
+        .withColumn("run_first", run_first)
+        .withColumns({"back": F.expr("first - run_first"), "ahead": run_last - F.col("last")})
+        .where(f"opens OR least(back, ahead) < {reach}")
+        .drop("run_first")
+    )
+
+
+def _extend(
+    texts: DataFrame, occurrences: DataFrame, repeats: DataFrame, size: int, reach: int
+) -> DataFrame:
+    """The runs of ``repeats``, and repeats of ``size`` words that add up to ``reach`` each way.
+
+    A unit may first have been seen in other company than the rest of the copy, so the words around
+    a run's ``loose`` units are compared with those around all their occurrences.
+    """
+    edges = materialize(_near_ends(repeats, reach))
+    # A run that begins its text has nothing before it to compare.
+    loose = edges.withColumn("back", F.expr(f"IF(back = first, {reach}, back)")).where(
+        f"least(back, ahead) < {reach}"
+    )
+    margins = loose.groupBy("digest").agg(*(F.min(side).alias(side) for side in ("back", "ahead")))
+    end = "struct(first, last, back, ahead, {} AS loose) AS unit"
+    ends = (
+        occurrences.join(materialize(margins), "digest")
+        .selectExpr("doc", end.format("false"))
+        .union(loose.selectExpr("doc", end.format("true")))
+        .groupBy("doc")
+        .agg(F.collect_set("unit").alias("ends"))
+    )
+    hash_overhangs = text_udf(
+        partial(_hash_overhangs, size, reach), f"array<struct<{_UNIT_FIELDS}, loose: boolean>>"
+    )
+    hashed = texts.join(materialize(ends), "doc").select(
+        "doc", hash_overhangs("text", "ends").alias("units")
+    )
+    added = _all_but_earliest(_recurring(hashed, "bool_or(loose)")).where("loose")
+    runs = edges.where("opens").withColumn("last", F.expr("last + ahead"))
+    columns = ["doc", "first", "last", "source_id", "source_first"]
+    return materialize(runs.select(columns).union(added.select(columns)))
 
 
 def remove_repeated_passages(
@@ -80,8 +184,9 @@ def remove_repeated_passages(
     Units are compared with Unicode form, case and ASCII spacing folded. Occurrences are ordered by
     ``rank`` (least first, nulls last), then by id and place in the text. Repeats that touch form a
     passage. One of fewer than ``min_words`` words, such as a heading, is no sign of copying and
-    stays. Fragments leave fewer than ``fragment_words`` words at either end of a copy, so by
-    default every repeat of 50 words is caught; None compares whole units only.
+    stays. Passages are extended at both ends before they are measured, so a copy of at least
+    ``2 * fragment_words - 1`` words, and of ``min_words``, goes from its first word to its last.
+    A shorter one must share a unit with its source to be found. None compares whole units only.
 
     Blank units are never repeats, and a null text comes back empty. Rows equal in id, text and rank
     are one document and get the same result. The columns are those of ``units.cut_repeats``, whose
@@ -91,21 +196,14 @@ def remove_repeated_passages(
         raise ValueError(f"unit must be one of {', '.join(LINE_BREAKS)}")
     ranking = [] if rank is None else [rank.isNull().alias("unranked"), rank.alias("rank")]
     key = F.struct(*ranking, document_key().alias("key"))
+    texts = docs.select(key.alias("doc"), whole_text().alias("text"))
     hash_units = text_udf(
-        partial(_hash_units, unit, fragment_words),
-        "array<struct<digest: long, first: int, last: int>>",
-    )
-    hashed = materialize(docs.select(key.alias("doc"), hash_units(whole_text()).alias("units")))
-    units = hashed.select("doc", F.inline("units"))
-
-    # Most digests occur once, and a bare count sets them aside far more cheaply than ranking would.
-    # Stored, it is shuffled afresh for the join, which lets adaptive execution split a hot digest.
-    recurring = materialize(units.groupBy("digest").count().where("count > 1").select("digest"))
-    occurrences = materialize(units.join(recurring, "digest", "left_semi"))
-    earliest = F.min(F.struct("doc", "first")).alias("source")
-    repeats = (
-        with_group_totals(occurrences, ["digest"], ["doc", "first"], earliest)
-        .where("doc != source.doc OR first != source.first")
-        .selectExpr("*", "source.doc.key.doc_id AS source_id", "source.first AS source_first")
+        partial(_hash_units, unit, fragment_words), f"array<struct<{_UNIT_FIELDS}>>"
     )
+    occurrences = _recurring(texts.select("doc", hash_units("text").alias("units")))
+    repeats = _all_but_earliest(occurrences)
+    if fragment_words:
+        # Shorter stretches would match by chance beside a common line, and eat into original text.
+        size = max(min_words, fragment_words)
+        repeats = _extend(texts, occurrences, repeats, size, reach=fragment_words - 1)
     return cut_repeats(docs, key, repeats, "word", min_words)

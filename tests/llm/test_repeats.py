@@ -103,6 +103,47 @@ def test_fifty_words_are_caught_inside_lines_and_clean_text_is_left_alone(spark)
         assert row.n_words_removed == len(text[span.start : span.end].split()) >= 20
 
 
+def _numbered(stem: str, n: int) -> str:
+    return " ".join(f"{stem}{at}" for at in range(n))
+
+
+def test_a_copy_inside_a_line_goes_from_its_first_word_to_its_last(spark):
+    rows, expected = [], []
+    for n in range(31, 71):
+        passage = _numbered(f"é{n}-", n)
+        rows += [(n, f"a{n} b{n} {passage} c{n}"), (100 + n, f"x{n} {passage.upper()} y{n}")]
+        expected.append((100 + n, f"x{n} y{n}", 4, 5 + len(passage), 1, n, n, 2))
+    result = remove_repeated_passages(documents(spark, rows))
+    assert_rows(result.selectExpr("doc_id", "text", "inline(removed)"), expected)
+
+
+def test_a_passage_is_extended_before_it_is_measured(spark):
+    twenty, nineteen = (f"a b c\n{_numbered(f'w{n}-', n - 6)}\nd e f" for n in (20, 19))
+    rows = [(n, f"x{n} {text} y{n}") for n, text in enumerate([twenty, nineteen] * 2)]
+    result = remove_repeated_passages(documents(spark, rows))
+    assert_rows(result.select("doc_id", "text"), (dict(rows) | {2: "x2 y2"}).items())
+
+
+def test_copies_go_whole_though_their_parts_were_first_seen_elsewhere(spark):
+    rng, pool = random.Random(6), _numbered("w", 1500).split()
+    pieces = [pool[at : at + rng.randint(10, 90)] for at in rng.choices(range(1500), k=150)]
+    rows = [(n, " ".join(piece)) for n, piece in enumerate(pieces)] + odd_rows()
+
+    def seen_before(size: int) -> set[tuple]:
+        seen, places = set(), set()
+        for doc_id, text in by_rank(rows):
+            found = (text or "").casefold().split()
+            for at in range(len(found) - size + 1):
+                stretch = tuple(found[at : at + size])
+                places.update((doc_id, at + n) for n in range(size * (stretch in seen)))
+                seen.add(stretch)
+        return places
+
+    runs = remove_repeated_passages(documents(spark, rows)).selectExpr("doc_id", "inline(removed)")
+    cut = {(run.doc_id, at) for run in runs.collect() for at in range(run.first, run.last + 1)}
+    assert seen_before(31) <= cut <= seen_before(16)
+
+
 def test_the_best_ranked_paragraph_stays(spark):
     docs = documents(spark, [(1, "a\nb\n\nc"), (2, "c d\n\na b"), (3, "a b\n\ne")])
     rank = F.expr("CASE doc_id WHEN 1 THEN 5 WHEN 2 THEN 4 END")
