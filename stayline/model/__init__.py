@@ -1 +1,8 @@
 """Training, evaluating and explaining models of who comes back."""
+
+from pyspark import cloudpickle
+
+import stayline
+
+# Tasks carry the code that they run, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(stayline)
