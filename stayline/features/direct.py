@@ -4,10 +4,10 @@ Every event is tested against every feature, which is the cheapest plan for a ha
 For hundreds, see ``cells``.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.features.cells import Cells
@@ -15,6 +15,13 @@ from stayline.features.spec import AnyFeature, Feature, FeatureColumn, Last, Sta
 from stayline.functions.scalars import RECENCY, measured
 from stayline.functions.sql import any_of, identifier
 
+# Orders the events of one day by time and then by arrival, as one number of fixed width.
+_TURN = """zeroifnull(CAST(event_time - CAST(date(event_time) AS TIMESTAMP_NTZ) AS DECIMAL(11, 6)))
+    * 1e26BD + coalesce(seq, -1e19BD)"""
+
+# Types whose values come out of a grouping exactly as they went in.
+_GROUPABLE = {"string", "boolean", "date", "tinyint", "smallint", "int", "bigint"}
+
 
 def statistic_sql(tally: Tally, kind: Statistic) -> str:
     """The aggregate for one statistic; null for a group with no event in the tally."""
@@ -65,6 +72,46 @@ def _through_cells(
     )
 
 
+def _can_merge_repeats(rows: DataFrame, features: Collection[AnyFeature]) -> bool:
+    """Whether all are values of a latest event that other events of the account may repeat."""
+    if not all(isinstance(feature, Last) and feature.value != "seq" for feature in features):
+        return False
+    kinds = {kind for _, kind in rows.selectExpr(*(f.value for f in features)).dtypes}
+    has_turns = {("event_time", "timestamp_ntz"), ("seq", "bigint")} <= set(rows.dtypes)
+    return has_turns and kinds <= _GROUPABLE
+
+
+def _latest_values(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, Last]) -> DataFrame:
+    """Search for the latest event among one row for each day and distinct set of values.
+
+    Spark sorts all of a task's rows to find the latest text. The latest turn of equal values is a
+    number, which it finds by hashing, so repeated values take no memory.
+    """
+    aliases = {f"_key{at}": key for at, key in enumerate(keys)}
+    conditions = list(dict.fromkeys(feature.condition for feature in columns.values()))
+    search_of = [conditions.index(feature.condition) for feature in columns.values()]
+    described = rows.selectExpr(
+        *(f"{key} AS {alias}" for alias, key in aliases.items()),
+        *(f"{condition} AS _in{search}" for search, condition in enumerate(conditions)),
+        *(f"IF({f.condition}, {f.value}, NULL) AS _{at}" for at, f in enumerate(columns.values())),
+        "date(event_time) AS _day",
+        f"{_TURN} AS _turn",
+    )
+    merged = described.groupBy(described.columns[:-1]).agg(F.max("_turn").alias("_turn"))
+
+    def latest(search: int) -> Column:
+        values = ", ".join(f"_{at}" for at, its in enumerate(search_of) if its == search)
+        found = f"max_by(struct({values}), struct(_day IS NULL, _day, _turn))"
+        return F.expr(f"{found} FILTER (WHERE _in{search}) AS _latest{search}")
+
+    outputs = (f"_latest{search_of[at]}._{at} AS {identifier(n)}" for at, n in enumerate(columns))
+    return (
+        merged.groupBy(*aliases)
+        .agg(*map(latest, range(len(conditions))))
+        .selectExpr(*(f"{alias} AS {key}" for alias, key in aliases.items()), *outputs)
+    )
+
+
 def aggregate(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, AnyFeature]) -> DataFrame:
     """Group activity by ``keys`` and compute each feature under its name in ``columns``.
 
@@ -75,6 +122,8 @@ def aggregate(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, AnyFea
         reads = {read for feature in columns.values() for read in feature.inputs}
         if sum(kind == "distinct_items" for _, kind in reads) > 1:
             return _through_cells(rows, keys, columns)
+    elif _can_merge_repeats(rows, columns.values()):
+        return _latest_values(rows, keys, columns)
     aggregates, outputs = [], []
     latest: dict[str, list[str]] = {}
     for index, (name, feature) in enumerate(columns.items()):

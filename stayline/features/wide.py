@@ -37,6 +37,9 @@ def _aggregated(rows: DataFrame, layout: Layout) -> tuple[DataFrame, list[str]]:
     use_cells = _needs_cells(layout.columns)
     in_cells = {c.name: c for c in layout.columns if use_cells and isinstance(c.feature, Feature)}
     direct = {c.name: c.feature for c in [*layout.columns, BEHAVIOUR] if c.name not in in_cells}
+    if layout.columns and all(isinstance(c.feature, Last) for c in layout.columns):
+        # With nothing else to count, events that repeat the same values can be merged early.
+        direct[BEHAVIOUR.name] = Last(BEHAVIOUR.name, "true")
 
     table = aggregate(rows.where(relevant(direct.values())), SHUFFLE_KEY, direct)
     table = table.where(f"{BEHAVIOUR.name} IS NOT NULL")
