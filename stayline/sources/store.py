@@ -13,7 +13,9 @@ one writer at a time.
 
 import json
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,33 @@ from pyspark.sql.types import StructType
 from stayline.operators.bounded import local_table
 from stayline.sources import files
 
+# A task writes to this many periods at once. If it meets more, Spark sorts its remaining rows.
+MAX_OPEN_FILES = 32
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_writing, _changed, _bookkeeping = [], set(), Lock()
+
+
+@contextmanager
+def _write_settings(spark: SparkSession, unsorted: bool) -> Iterator[None]:
+    """If ``unsorted``, let tasks keep a file open for each period instead of sorting by it.
+
+    A session's own bound is left alone. Spark reads the setting both to plan a write and to run it,
+    so it is taken back only once no table is being written.
+    """
+    with _bookkeeping:
+        if unsorted and not int(spark.conf.get(_OPEN_FILES)):
+            spark.conf.set(_OPEN_FILES, MAX_OPEN_FILES)
+            _changed.add(spark)
+        _writing.append(spark)
+    try:
+        yield
+    finally:
+        with _bookkeeping:
+            _writing.remove(spark)
+            if spark in _changed and spark not in _writing:
+                _changed.remove(spark)
+                spark.conf.unset(_OPEN_FILES)
+
 
 class Versions:
     """The numbered records under a path. The greatest is the current one."""
@@ -186,7 +215,8 @@ class Table:
         if rebalance:
             # Unlike a repartition, this splits a large period over as many tasks as it needs.
             rows = rows.hint("rebalance", *partition)
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition)
+        with _write_settings(rows.sparkSession, unsorted=self.by_period and not rebalance):
+            rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition)
         return self._period_folders(folder) if self.by_period else [(None, folder)]
 
     def _period_folders(self, folder: str) -> list[tuple]:
