@@ -1,4 +1,4 @@
-"""Joins on keys with few values, such as a period or a file name."""
+"""Joins of a large table to a much smaller one."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_SALTS = 256
 
+# Keys are marked in a bitmap of at most this many words of 64 bits.
+BITMAP_WORDS = 1 << 19
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
@@ -26,3 +29,18 @@ def lookup_join(
     copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     # Spark's size estimate overlooks the copying, so left to itself it might still broadcast.
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match one of ``keys``, and those that cannot, without shuffling either.
+
+    Only a bitmap of hashes is broadcast, whose size is bounded however many the keys are. The first
+    part still needs an exact join. ``on`` names a whole number in both tables.
+    """
+    hashed = F.xxhash64(F.col(on).cast("long"))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    may_match = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return tuple(marked.where(part).drop("_word", "_bits") for part in (may_match, ~may_match))

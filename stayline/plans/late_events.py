@@ -5,6 +5,7 @@ from bisect import bisect_left
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayline.operators.joins import split_by_keys
 from stayline.operators.periods import list_periods
 from stayline.sources.scratch import materialize
 from stayline.sources.store import Table
@@ -64,15 +65,17 @@ def merge_late_events(table: Table, late: DataFrame) -> list[int]:
         .select("event.*")
     )
     # A correction may move an event to another period, so its old row is looked for by seq alone.
-    replaced = stored.join(late.select("seq").distinct(), "seq", "left_semi").selectExpr(
+    candidates, _ = split_by_keys(stored, late, "seq")
+    replaced = candidates.join(late.select("seq").distinct(), "seq", "left_semi").selectExpr(
         "seq", "period AS old_period", "delivery AS old_delivery"
     )
     is_newer = "old_delivery IS NULL OR delivery > old_delivery"
     changes = materialize(newest.join(replaced, "seq", "left").where(is_newer))
     touched = list_periods(changes.selectExpr("explode(array(period, old_period)) period").dropna())
     if touched:
-        kept = with_delivery(table.read(touched)).join(changes.select("seq"), "seq", "left_anti")
-        added = changes.select(*stored.columns).hint("rebalance", "period")
-        # Kept rows are shuffled only if the changes are too many to broadcast, and never twice.
-        table.write(kept.unionByName(added), periods=touched, rebalance=False)
+        # Most rows stay in their task and order, which keeps an account's events together.
+        candidates, kept = split_by_keys(with_delivery(table.read(touched)), changes, "seq")
+        spared = candidates.join(changes.select("seq"), "seq", "left_anti")
+        moved = spared.unionByName(changes.select(*stored.columns)).hint("rebalance", "period")
+        table.write(moved.unionByName(kept), periods=touched, rebalance=False)
     return touched

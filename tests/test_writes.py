@@ -1,9 +1,14 @@
 """Events are stored and corrected where they are, without being sorted or shuffled as a whole."""
 
+from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrameWriter
 
+from stayline.operators import joins
+from stayline.plans.late_events import merge_late_events
 from stayline.sources.store import Table
 
 
@@ -23,3 +28,16 @@ def test_tasks_keep_files_open_until_the_last_running_write_ends(spark, tmp_path
     assert 0 < seen[0] < 40
     assert spark.conf.get(setting) == "0"
     assert sorted(table.read().collect()) == sorted(rows.collect())
+
+
+@pytest.mark.parametrize("n_words", [1, 1024])
+def test_a_merge_leaves_most_events_in_their_file(spark, tmp_path, as_if_large, n_words):
+    table = Table(spark, str(tmp_path))
+    table.write(spark.range(0, 1000, 1, 1).selectExpr("id AS seq", "1L AS period", "'old' AS kind"))
+    late = spark.range(995, 1003).selectExpr("id seq", "1L period", "'new' kind", "1 delivery")
+    with patch.object(joins, "BITMAP_WORDS", n_words, create=True):
+        assert merge_late_events(table, late) == [1]
+    merged = table.read().select("seq", "kind").collect()
+    assert sorted(merged) == [(seq, "old" if seq < 995 else "new") for seq in range(1003)]
+    written = Path(tmp_path, *table.folders[1]).glob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in written) > 800
