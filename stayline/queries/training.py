@@ -126,7 +126,7 @@ SELECT features.*, retained FROM features LEFT JOIN cases USING (period, account
 def training_table_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bring a stored training table up to date with late events; say what became of each case."""
     events = output_table(spark, "events")
-    events.write(app_log(spark, sf_dir))
+    events.write(app_log(spark, sf_dir), rebalance=False)
     features = choose([*MODEL_FAMILIES, "cte"])
     training = TrainingTable(spark, new_folder(spark, "training"), features)
     training.refresh(events)
@@ -155,7 +155,7 @@ FULL JOIN {_totals_sql(MERGED_LOG)} new USING (period, account_id)"""
 def stored_table_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main columns of a corrected training table, read from its export to plain files."""
     events = output_table(spark, "events")
-    events.write(app_log(spark, sf_dir))
+    events.write(app_log(spark, sf_dir), rebalance=False)
     training = TrainingTable(spark, new_folder(spark, "training"), choose())
     training.refresh(events)
     merge_late_events(events, late_events(spark, sf_dir))

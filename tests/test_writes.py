@@ -9,7 +9,9 @@ from pyspark.sql import DataFrameWriter
 
 from stayline.operators import joins
 from stayline.plans.late_events import merge_late_events
+from stayline.queries import training
 from stayline.sources.store import Table
+from tests.support import Stopped
 
 
 def test_tasks_keep_files_open_until_the_last_running_write_ends(spark, tmp_path):
@@ -41,3 +43,11 @@ def test_a_merge_leaves_most_events_in_their_file(spark, tmp_path, as_if_large,
     assert sorted(merged) == [(seq, "old" if seq < 995 else "new") for seq in range(1003)]
     written = Path(tmp_path, *table.folders[1]).glob("*.parquet")
     assert max(pq.read_metadata(file).num_rows for file in written) > 800
+
+
+@pytest.mark.parametrize("query", [training.stored_table_export, training.training_table_refresh])
+def test_the_log_is_stored_without_a_shuffle(spark, awkward_dir, query):
+    with patch.object(Table, "_write_files", side_effect=Stopped) as write, pytest.raises(Stopped):
+        query(spark, awkward_dir)
+    _, _, rebalance = write.call_args.args
+    assert not rebalance
