@@ -1,16 +1,17 @@
 """The daily job: load new files, extend the training table, score, and record the outcomes."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.features.families import MODEL_FAMILIES, choose
+from stayline.features.layout import Layout
 from stayline.features.wide import feature_table
 from stayline.model.classifier import Boosting, Classifier
 from stayline.model.inputs import Examples
 from stayline.operators.bounded import local_table
 from stayline.plans.training import TrainingTable
-from stayline.schema import KEY
+from stayline.schema import KEY, LABEL_COLUMNS
 from stayline.sources.store import Table, Versions
 from stayline.streaming.ingest import ExportIngest, watch_export
 
@@ -70,6 +71,12 @@ class DailyScoring:
             model = Classifier.fit_to_all(Examples.pack(cases), self.boosting)
             model.save(self.model_path, self.training.layout)
 
+    def _features(self, periods: Collection[int], layout: Layout) -> DataFrame:
+        """A model's inputs. Only a model from elsewhere needs them computed a second time."""
+        if self.training.holds(layout):
+            return self.training.read_as(layout, periods).drop(*LABEL_COLUMNS)
+        return feature_table(self.ingest.events.read(periods), layout)
+
     def _extend_history(self) -> None:
         current, known = self.training.table.folders, dict(self.history.notes["labelled_from"])
         new = set(current).difference(known)
@@ -79,7 +86,7 @@ class DailyScoring:
         scores = self.history.read(settled).drop("retained")
         if new:
             model, layout = Classifier.load(self.spark, self.model_path)
-            features = feature_table(self.ingest.events.read(new), layout)
+            features = self._features(new, layout)
             scores = scores.unionByName(model.score(Examples.pack(features, model.inputs)))
         outcomes = self.training.table.read(new | settled).select(*KEY, "retained")
         self.history.write(scores.join(outcomes, list(KEY)), new | settled, self._progress())

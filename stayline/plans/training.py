@@ -1,6 +1,7 @@
 """The stored training table, built at once or kept up to date period by period."""
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +86,17 @@ class TrainingTable:
         """The rows of the given periods; by default of all, the unlabelled newest included."""
         return self._columns.present(self.table.read(periods))
 
+    def holds(self, layout: Layout) -> bool:
+        """Whether ``layout`` has this table's features, and only categories that it ever had."""
+        columns = self._columns
+        stored = {(index, value) for index, value, _ in columns.stored.categories}
+        wanted = {(index, value) for index, value, _ in layout.categories}
+        return layout.features == columns.shown.features and wanted <= stored
+
+    def read_as(self, layout: Layout, periods: Collection[int] | None = None) -> DataFrame:
+        """Like ``read``, with the columns of a layout that the table ``holds``."""
+        return replace(self._columns, shown=layout).present(self.table.read(periods))
+
     def cases(self) -> DataFrame:
         """The labelled rows."""
         return self.read(self.periods[:-1])

@@ -1,10 +1,17 @@
+from unittest.mock import patch
+
 import pytest
 
+from stayline.features import wide
+from stayline.features.families import choose
+from stayline.features.layout import Layout
 from stayline.model.classifier import Boosting
 from stayline.plans.daily import DailyScoring
+from stayline.plans.training import TrainingTable
+from stayline.schema import LABEL_COLUMNS
 from tests.brute_force import pair_auc
 from tests.samples import export_of, planted_events, write_files
-from tests.support import Stopped, by_key, stop_before_publishing
+from tests.support import Stopped, assert_same_rows, by_key, event, log, stop_before_publishing
 
 
 def test_scores_are_kept_and_get_their_outcomes_across_a_stop(spark, tmp_path):
@@ -30,3 +37,31 @@ def test_scores_are_kept_and_get_their_outcomes_across_a_stop(spark, tmp_path):
     for (_, account), row in first.items():
         assert history[3, account] == row | {"retained": int((4, account) in present)}
     assert pair_auc([(history[key]["retained"], history[key]["score"]) for key in first]) > 0.8
+
+
+def test_a_new_period_has_its_features_computed_once(spark, tmp_path):
+    files = export_of(planted_events(n_periods=3))
+    job = DailyScoring(spark, f"{tmp_path}/daily", ["cte"], Boosting(1))
+    newest = {"3.csv": files.pop("3.csv")}
+    job.run(str(write_files(tmp_path / "export", files)))
+    with patch.object(wide, "aggregate", wraps=wide.aggregate) as aggregate:
+        assert job.run(str(write_files(tmp_path / "export", newest))).count()
+    assert aggregate.call_count == 1
+
+
+def test_stored_features_read_in_an_older_layout_as_if_computed_for_it(spark, tmp_path):
+    def period(number: int, *values: str) -> list[dict]:
+        names = ("click", "flow_exposure", "flow_click")
+        return [event(number, v, n, click_page=v, tab=v, rid="r") for v in values for n in names]
+
+    unclicked = event(2, "B", "flow_exposure", tab="gone", rid="r")
+    events = log(spark, [*period(1, "a.b", "gone"), *period(2, "a.b", "a_b", "new"), unclicked])
+    training = TrainingTable(spark, str(tmp_path), choose(["cb", "vcr"], profile=False))
+    training.extend(events, [1])
+    older = training.layout
+    assert not training.holds(Layout.discover(events, older.features))
+
+    training.extend(events, [2])
+    assert training.holds(older) and not training.holds(Layout.of(choose(["cte"])))
+    expected = wide.feature_table(events.where("period = 2"), older)
+    assert_same_rows(training.read_as(older, [2]).drop(*LABEL_COLUMNS), expected)
