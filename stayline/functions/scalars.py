@@ -1,7 +1,12 @@
 """Per-event expressions, as Spark SQL text."""
 
 # Orders an account's events: by time, a missing time after all others, then by arrival.
-RECENCY = "struct(event_time IS NULL AS untimed, event_time, seq)"
+RECENCY_FIELDS = {
+    "untimed": "event_time IS NULL AS untimed",
+    "event_time": "event_time",
+    "seq": "seq",
+}
+RECENCY = f"struct({', '.join(RECENCY_FIELDS.values())})"
 
 # Calendar days since registration; negative when a device's clock runs behind.
 REGISTER_DAYS = "datediff(CAST(event_time AS DATE), CAST(register_time AS DATE))"

@@ -8,9 +8,10 @@ from stayline.features.families import PROFILE
 from stayline.features.layout import Layout
 from stayline.features.spec import Last
 from stayline.features.wide import BEHAVIOUR
-from stayline.functions.scalars import RECENCY
+from stayline.functions.scalars import RECENCY, RECENCY_FIELDS
 from stayline.functions.sql import identifier
 from stayline.operators.cleaning import activity
+from stayline.operators.latest import drop_superseded
 from stayline.schema import KEY, SHUFFLE_KEY
 from stayline.sources.scratch import cached
 from stayline.sources.store import Table
@@ -72,10 +73,15 @@ class Profiles(StreamJob):
         self.table = KeyedTable(spark, f"{folder}/profiles", ["account_id"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        fields = ", ".join(f"{field.value} AS {field.name}" for field in PROFILE)
+        fields = ", ".join(field.name for field in PROFILE)
         latest = f"max_by(struct(period, seq, {fields}), struct(period, {RECENCY})) AS latest"
         behaviour = activity(stream).where("is_behaviour")
-        return behaviour.groupBy("account_id").agg(F.expr(latest)).select("account_id", "latest.*")
+        profiles = behaviour.selectExpr(
+            *(*KEY, *RECENCY_FIELDS.values()),
+            *(f"{field.value} AS {field.name}" for field in PROFILE),
+        )
+        recent = drop_superseded(profiles, ["account_id"], ["period", *RECENCY_FIELDS])
+        return recent.groupBy("account_id").agg(F.expr(latest)).select("account_id", "latest.*")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch)

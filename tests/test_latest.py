@@ -1,12 +1,14 @@
 """The search for the values of an account's latest event."""
 
 from datetime import datetime
-from itertools import combinations
+from itertools import combinations, product
 
 from stayline.features.families import PROFILE
 from stayline.features.layout import Layout
 from stayline.features.wide import feature_block, labelled_table
+from stayline.operators import latest
 from stayline.queries.tables import app_log
+from stayline.streaming.accounts import Profiles
 from tests.support import event, log
 
 
@@ -40,3 +42,29 @@ def test_the_later_event_wins_at_the_ends_of_time_and_arrival(spark, settings):
     ]
     cities = [row.city for row in feature_block(log(spark, events), PROFILE).collect()]
     assert cities == ["later"] * (len(events) // 2)
+
+
+def test_streamed_profiles_are_thinned_before_sorting(spark, awkward_dir, tmp_path, capsys):
+    Profiles(spark, str(tmp_path)).changes(app_log(spark, awkward_dir)).explain()
+    assert "MapInArrow" in capsys.readouterr().out.rpartition("Sort ")[2]
+
+
+def test_thinning_keeps_the_later_profile_whatever_is_missing(spark, tmp_path):
+    times = [datetime(1, 1, 1), datetime.max, None]
+    ascending = product((None, -1, 2), times, (None, -(2**63), 2**63 - 1))
+    events = [
+        event(period, str(account), "click", event_time=time, seq=seq, city=city)
+        for account, pair in enumerate(combinations(ascending, 2))
+        for (period, time, seq), city in zip(pair, ("earlier", "later"))
+    ]
+    profiles = Profiles(spark, str(tmp_path)).changes(log(spark, events[::-1]).coalesce(1))
+    assert [row.city for row in profiles.collect()] == ["later"] * (len(events) // 2)
+
+
+def test_thinning_loses_no_key_when_they_outnumber_the_rows_held(spark, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    monkeypatch.setattr(latest, "HELD_ROWS", 40)
+    rows = spark.range(2000, numPartitions=1).selectExpr("id DIV 20 AS k", "struct(-id AS n) AS at")
+    kept = latest.drop_superseded(rows, ["k"], ["at"]).select("k", "at.n").collect()
+    assert {(k, -20 * k) for k in range(100)} <= set(kept)
+    assert len(kept) < 120
