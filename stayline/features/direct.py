@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from stayline.features.cells import Cells
 from stayline.features.spec import AnyFeature, Feature, FeatureColumn, Last, Statistic, Tally
-from stayline.functions.scalars import RECENCY, measured
+from stayline.functions.scalars import RECENCY, RECENCY_FIELDS, measured
 from stayline.functions.sql import any_of, identifier
+from stayline.operators.latest import drop_superseded
 
 # Orders the events of one day by time and then by arrival, as one number of fixed width.
 _TURN = """zeroifnull(CAST(event_time - CAST(date(event_time) AS TIMESTAMP_NTZ) AS DECIMAL(11, 6)))
@@ -85,7 +86,8 @@ def _latest_values(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, L
     """Search for the latest event among one row for each day and distinct set of values.
 
     Spark sorts all of a task's rows to find the latest text. The latest turn of equal values is a
-    number, which it finds by hashing, so repeated values take no memory.
+    number, which it finds by hashing, so repeated values take no memory. Nor do values that a task
+    has already seen superseded.
     """
     aliases = {f"_key{at}": key for at, key in enumerate(keys)}
     conditions = list(dict.fromkeys(feature.condition for feature in columns.values()))
@@ -94,10 +96,13 @@ def _latest_values(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, L
         *(f"{key} AS {alias}" for alias, key in aliases.items()),
         *(f"{condition} AS _in{search}" for search, condition in enumerate(conditions)),
         *(f"IF({f.condition}, {f.value}, NULL) AS _{at}" for at, f in enumerate(columns.values())),
-        "date(event_time) AS _day",
-        f"{_TURN} AS _turn",
+        *RECENCY_FIELDS.values(),
     )
-    merged = described.groupBy(described.columns[:-1]).agg(F.max("_turn").alias("_turn"))
+    rivals = [*aliases, *(f"_in{search}" for search in range(len(conditions)))]
+    recent = drop_superseded(described, rivals, list(RECENCY_FIELDS)).selectExpr(
+        f"* EXCEPT ({', '.join(RECENCY_FIELDS)})", "date(event_time) AS _day", f"{_TURN} AS _turn"
+    )
+    merged = recent.groupBy(recent.columns[:-1]).agg(F.max("_turn").alias("_turn"))
 
     def latest(search: int) -> Column:
         values = ", ".join(f"_{at}" for at, its in enumerate(search_of) if its == search)

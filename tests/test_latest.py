@@ -68,3 +68,11 @@ def test_thinning_loses_no_key_when_they_outnumber_the_rows_held(spark, settings
     kept = latest.drop_superseded(rows, ["k"], ["at"]).select("k", "at.n").collect()
     assert {(k, -20 * k) for k in range(100)} <= set(kept)
     assert len(kept) < 120
+
+
+def test_changing_profiles_are_thinned_before_merging(spark, capsys):
+    events = log(spark, [event(1, "A", "click", city=f"c{n}") for n in range(50)])
+    profiles = feature_block(events, PROFILE)
+    profiles.explain()
+    assert "MapInArrow" in capsys.readouterr().out.rpartition("HashAggregate")[2]
+    assert [row.city for row in profiles.collect()] == ["c49"]
